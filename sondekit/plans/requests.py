@@ -74,17 +74,8 @@ def rejected_requests(requests: DataFrame, stations: DataFrame, user_files: Data
     return invalid.unionByName(first)
 
 
-def site_labels(requests: DataFrame, stations: DataFrame, user_files: DataFrame, as_of=None) -> DataFrame:
-    """A unique site id and the file-name site prefix of each resolved request.
-
-    site_id is the station code, the signed coordinates of an unmatched
-    point, or the file path; a code shared by several stations gets the
-    station's file ordinal appended.  site_prefix follows the original
-    file-name rule: requested id, else code, else both coordinates to one
-    decimal without '.' or '-', else 'site'.
-    """
-    res = resolved(requests, stations, user_files, as_of)
-    cat = station_catalog(stations)
+def with_site_ids(res: DataFrame, cat: DataFrame) -> DataFrame:
+    """Adds ``site_id`` and ``site_prefix`` to resolved requests (see ``site_labels``)."""
     shared = (cat.groupBy("code_upper").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
               .select(F.col("code_upper").alias("_shared_code")))
     res = res.join(F.broadcast(shared), res.station_code == F.col("_shared_code"), "left")
@@ -100,7 +91,20 @@ def site_labels(requests: DataFrame, stations: DataFrame, user_files: DataFrame,
     prefix = F.coalesce(requested_id, F.when(F.length("code") > 0, F.col("code")),
                         F.when(F.col("res_lat").isNotNull() & F.col("res_lon").isNotNull(),
                                F.concat(strip("res_lat"), strip("res_lon"))), F.lit("site"))
-    return res.select("request_id", site_id.alias("site_id"), prefix.alias("site_prefix"), "match_type", "code")
+    return res.withColumn("site_id", site_id).withColumn("site_prefix", prefix).drop("_shared_code")
+
+
+def site_labels(requests: DataFrame, stations: DataFrame, user_files: DataFrame, as_of=None) -> DataFrame:
+    """A unique site id and the file-name site prefix of each resolved request.
+
+    site_id is the station code, the signed coordinates of an unmatched
+    point, or the file path; a code shared by several stations gets the
+    station's file ordinal appended.  site_prefix follows the original
+    file-name rule: requested id, else code, else both coordinates to one
+    decimal without '.' or '-', else 'site'.
+    """
+    res = with_site_ids(resolved(requests, stations, user_files, as_of), station_catalog(stations))
+    return res.select("request_id", "site_id", "site_prefix", "match_type", "code")
 
 
 def sample_box_pixels(requests: DataFrame) -> DataFrame:
