@@ -317,7 +317,7 @@ def point_values(responses: DataFrame) -> DataFrame:
     lines = F.transform(F.split(F.col("body"), "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
     def candidate(line: Column) -> Column:
         low = F.lower(line)
-        tail = F.regexp_replace(F.trim(F.substring_index(line, "=", -1)), r"""^['"]+|['"]+$""", "")
+        tail = F.trim(F.regexp_replace(F.trim(F.substring_index(line, "=", -1)), r"""^['"]+|['"]+$""", ""))
         ok = line.contains("=") & (low.contains("value") | low.contains("band"))
         return F.when(ok & tail.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), tail.cast("double"))
     values = F.filter(F.transform(lines, candidate), lambda v: v.isNotNull())
