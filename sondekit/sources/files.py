@@ -77,9 +77,10 @@ def _cell(cells: Column, header: Column, name: str) -> Column:
 def _data_lines(files: DataFrame, header_line: int, first_data_line: int, keep: list[str],
                 strip_bom: bool = False) -> DataFrame:
     """One row per non-empty data line: ``line_pos`` (0-based line number), ``cells`` and ``header``."""
-    lines = _lines()
-    staged = files.select(*keep, _header(F.get(lines, header_line), strip_bom).alias("header"),
-                          F.posexplode(lines).alias("line_pos", "line"))
+    # Split once and read the header once per file, below the explode, so neither is recomputed per line.
+    split = files.select(*keep, _lines().alias("_lines"))
+    split = split.select(*keep, "_lines", _header(F.get(F.col("_lines"), header_line), strip_bom).alias("header"))
+    staged = split.select(*keep, "header", F.posexplode("_lines").alias("line_pos", "line"))
     return (staged.where((F.col("line_pos") >= first_data_line) & (F.length(F.trim("line")) > 0))
             .withColumn("cells", F.split(F.col("line"), ",", -1)))
 
