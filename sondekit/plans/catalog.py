@@ -403,3 +403,11 @@ def run_point_value_extraction(spark, base_dir):
 
 def run_response_freshness(spark, base_dir):
     return response_freshness(read_table(spark, base_dir, "responses"))
+
+
+def run_catalog_parse_errors(spark, base_dir):
+    return catalogs.catalog_errors(parsed_from(spark, base_dir))
+
+
+def run_time_axis_errors(spark, base_dir):
+    return time_axis_errors(layers_from(spark, base_dir))

@@ -378,3 +378,7 @@ def run_level_quality_control(spark, base_dir):
 
 def run_surface_elevation_attach(spark, base_dir):
     return surface_elevation_attach(read_table(spark, base_dir, "model_samples"))
+
+
+def run_level_rejects(spark, base_dir):
+    return level_rejects(read_table(spark, base_dir, "model_samples"))

@@ -109,3 +109,15 @@ def run_station_forecast_summary(spark, base_dir):
 
 def run_user_profile_ingest(spark, base_dir):
     return files.user_profiles(read_table(spark, base_dir, "user_files"))
+
+
+def run_observed_drop_counts(spark, base_dir):
+    return files.observed_drop_counts(read_table(spark, base_dir, "obs_files"))
+
+
+def run_station_forecast_duplicates(spark, base_dir):
+    return files.forecast_duplicate_cells(read_table(spark, base_dir, "fx_files"))
+
+
+def run_rejected_user_files(spark, base_dir):
+    return files.rejected_user_files(read_table(spark, base_dir, "user_files"))
