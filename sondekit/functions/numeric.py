@@ -51,7 +51,8 @@ def raster_value(c) -> Column:
 
 def sample_value(c) -> Column:
     """Point-sample rule: NULL, NaN and values at or below the floor are missing."""
-    return cube_value(c)
+    x = _col(c)
+    return F.when(~F.isnan(x) & (x > F.lit(NODATA_FLOOR)), x)
 
 
 def half_even_long(c) -> Column:

@@ -28,7 +28,7 @@ def _nonempty(c: Column) -> Column:
 
 def location_mode() -> Column:
     """file, else station, else point (both coordinates), else none."""
-    return (F.when(_nonempty(F.col("input_file")), F.lit("file"))
+    return (F.when(F.length(F.col("input_file")) > 0, F.lit("file"))
             .when(_nonempty(F.col("station_id")), F.lit("station"))
             .when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.lit("point"))
             .otherwise(F.lit("none")))
@@ -59,7 +59,7 @@ def validate(requests: DataFrame, user_files: DataFrame, as_of: Column | None =
     as_of_date = F.to_date(as_of)
     kind = kind_norm()
     reason = (F.when(~F.coalesce(kind.isin("obs", "fx"), F.lit(False)), "bad_kind")
-              .when(~F.coalesce(F.trim("hour").isin(*REQUEST_HOURS), F.lit(False)), "bad_hour")
+              .when(~F.coalesce(F.col("hour").isin(*REQUEST_HOURS), F.lit(False)), "bad_hour")
               .when(~F.coalesce(model_norm().isin(*MODELS, "ALL"), F.lit(False)), "bad_model")
               .when((F.col("mode") == "file") & F.col("_known_path").isNull(), "file_not_found")
               .when((F.col("mode") == "station") & ~F.trim("station_id").rlike(STATION_ID_PATTERN), "bad_station_id")
