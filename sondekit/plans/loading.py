@@ -45,48 +45,58 @@ def routed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFr
             .withColumn("req_time", request_time()))
 
 
-def _canonical(df: DataFrame, source: str) -> DataFrame:
-    return df.withColumn("source", F.lit(source)).select(*SOUNDING_COLUMNS)
+LEVEL_COLUMNS = ("pressure_hpa", "temp_c", "dewpoint_c", "wind_dir_deg", "wind_speed_ms", "height_m")
+
+# Epoch instant standing in for "no time" in the join key of uploads.
+NO_TIME = "1970-01-01 00:00:00"
+
+
+def _source_levels(user_levels: DataFrame, observed: DataFrame, station_fx: DataFrame,
+                   profiles: DataFrame) -> DataFrame:
+    """Levels of all four sources in one table, keyed by (source, key text, key time)."""
+    no_time = F.lit(NO_TIME).cast("timestamp")
+    kmh = lambda c: F.col(c) / F.lit(MS_KMH)
+    up = user_levels.select(F.lit("user_file").alias("source"), F.col("file_path").alias("_k"),
+                            no_time.alias("_t"), F.lit(None).cast("timestamp").alias("_init"),
+                            F.lit(None).cast("timestamp").alias("_valid"), "forecast_hour", "pressure_hpa", "temp_c",
+                            "dewpoint_c", "wind_dir_deg", kmh("wind_speed_kmh").alias("wind_speed_ms"), "height_m")
+    ob = observed.select(F.lit("observed").alias("source"), F.col("wmo_id").cast("string").alias("_k"),
+                         F.col("valid_time").alias("_t"), F.col("valid_time").alias("_init"),
+                         F.col("valid_time").alias("_valid"), F.lit(0).alias("forecast_hour"), *LEVEL_COLUMNS)
+    sf = station_fx.select(F.lit("station_forecast").alias("source"), F.col("station_code").alias("_k"),
+                           F.col("init_time").alias("_t"), F.col("init_time").alias("_init"),
+                           F.col("valid_time").alias("_valid"), "forecast_hour", "pressure_hpa", "temp_c",
+                           "dewpoint_c", "wind_dir_deg", kmh("wind_speed_kmh").alias("wind_speed_ms"), "height_m")
+    gr = profiles.select(F.lit("gridded").alias("source"), F.concat_ws("|", "site_id", "model").alias("_k"),
+                         F.col("init_time").alias("_t"), F.col("init_time").alias("_init"),
+                         F.col("valid_time").alias("_valid"), "forecast_hour",
+                         F.col("pressure_hpa").cast("double").alias("pressure_hpa"), "temp_c", "dewpoint_c",
+                         "wind_dir_deg", "wind_speed_ms", "height_m")
+    return up.unionByName(ob).unionByName(sf).unionByName(gr)
 
 
 def load_soundings(routed: DataFrame, user_levels: DataFrame, observed: DataFrame, station_fx: DataFrame,
                    profiles: DataFrame) -> DataFrame:
-    """Canonical levels of every routed request, from the source its route names."""
-    r = routed.select("request_id", "source", "site_id", F.col("req_model").alias("model"), "req_time", "input_file",
-                      "wmo_id", "station_code")
-    up = (r.where(F.col("source") == "user_file")
-          .join(user_levels, F.col("input_file") == F.col("file_path"))
-          .select("request_id", "site_id", "model", F.col("req_time").alias("init_time"),
-                  (F.col("req_time") + F.make_dt_interval(F.lit(0), F.col("forecast_hour"))).alias("valid_time"),
-                  "forecast_hour", "pressure_hpa", "temp_c", "dewpoint_c", "wind_dir_deg",
-                  (F.col("wind_speed_kmh") / F.lit(MS_KMH)).alias("wind_speed_ms"), "height_m"))
-    obs_levels = observed.select(F.col("wmo_id").alias("_wmo"), F.col("valid_time").alias("_vt"), "pressure_hpa",
-                                 "temp_c", "dewpoint_c", "wind_dir_deg", "wind_speed_ms", "height_m")
-    ob = (r.where(F.col("source") == "observed")
-          .join(obs_levels, (F.col("wmo_id") == F.col("_wmo")) & (F.col("req_time") == F.col("_vt")))
-          .select("request_id", "site_id", "model", F.col("req_time").alias("init_time"),
-                  F.col("req_time").alias("valid_time"), F.lit(0).alias("forecast_hour"), "pressure_hpa", "temp_c",
-                  "dewpoint_c", "wind_dir_deg", "wind_speed_ms", "height_m"))
-    fx_levels = station_fx.select(F.col("station_code").alias("_code"), F.col("init_time").alias("_init"),
-                                  "valid_time", "forecast_hour", "pressure_hpa", "temp_c", "dewpoint_c",
-                                  "wind_dir_deg", "wind_speed_kmh", "height_m")
-    sf = (r.where(F.col("source") == "station_forecast")
-          .join(fx_levels, (F.col("station_code") == F.col("_code")) & (F.col("req_time") == F.col("_init")))
-          .select("request_id", "site_id", "model", F.col("req_time").alias("init_time"), "valid_time",
-                  "forecast_hour", "pressure_hpa", "temp_c", "dewpoint_c", "wind_dir_deg",
-                  (F.col("wind_speed_kmh") / F.lit(MS_KMH)).alias("wind_speed_ms"), "height_m"))
-    grid_levels = profiles.select(F.col("site_id").alias("_site"), F.col("model").alias("_model"),
-                                  F.col("init_time").alias("_init"), "valid_time", "forecast_hour",
-                                  F.col("pressure_hpa").cast("double").alias("pressure_hpa"), "temp_c", "dewpoint_c",
-                                  "wind_dir_deg", "wind_speed_ms", "height_m")
-    gr = (r.where(F.col("source") == "gridded")
-          .join(grid_levels, (F.col("site_id") == F.col("_site")) & (F.col("model") == F.col("_model"))
-                & (F.col("req_time") == F.col("_init")))
-          .select("request_id", "site_id", "model", F.col("req_time").alias("init_time"), "valid_time",
-                  "forecast_hour", "pressure_hpa", "temp_c", "dewpoint_c", "wind_dir_deg", "wind_speed_ms",
-                  "height_m"))
-    return (_canonical(up, "user_file").unionByName(_canonical(ob, "observed"))
-            .unionByName(_canonical(sf, "station_forecast")).unionByName(_canonical(gr, "gridded")))
+    """Canonical levels of every routed request, from the source its route names.
+
+    All sources are stacked under one key (source, key text, key time), so the
+    requests meet their levels in a single equi-join: the routed requests are
+    computed once, and a hot key is split by adaptive skew-join handling.
+    """
+    src = F.col("source")
+    key = (F.when(src == "user_file", F.col("input_file"))
+           .when(src == "observed", F.col("wmo_id").cast("string"))
+           .when(src == "station_forecast", F.col("station_code"))
+           .when(src == "gridded", F.concat_ws("|", "site_id", "req_model")))
+    key_time = F.when(src == "user_file", F.lit(NO_TIME).cast("timestamp")).otherwise(F.col("req_time"))
+    r = (routed.where(src.isin("user_file", "observed", "station_forecast", "gridded"))
+         .select("request_id", "source", "site_id", F.col("req_model").alias("model"), "req_time",
+                 key.alias("_k"), key_time.alias("_t")))
+    joined = r.join(_source_levels(user_levels, observed, station_fx, profiles), ["source", "_k", "_t"])
+    init = F.coalesce(F.col("_init"), F.col("req_time"))
+    valid = F.coalesce(F.col("_valid"), F.col("req_time") + F.make_dt_interval(F.lit(0), F.col("forecast_hour")))
+    return joined.select("request_id", "source", "site_id", "model", init.alias("init_time"),
+                         valid.alias("valid_time"), "forecast_hour", *LEVEL_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
