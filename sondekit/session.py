@@ -16,12 +16,21 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sondekit") -> SparkSession:
-    """A session with the library's settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app: str = "sondekit") -> SparkSession:
+    """A session with the library's settings.
+
+    ``master`` is left to ``spark-submit`` when not given; pass ``local[*]``
+    for a local run.  ``shuffle_partitions`` is set only when given, so a
+    cluster keeps its own sizing.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
