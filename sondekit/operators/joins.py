@@ -1,0 +1,28 @@
+"""Join helpers: broadcast a side only when its size is known to be small.
+
+A broadcast copies one side of a join to every task.  That is the fastest plan
+for a small dimension (stations, catalog layers, a model's time axis), but a
+side that grows with the data must be shuffled instead.  ``broadcast_if_small``
+counts at most ``max_rows + 1`` rows of the side (one short job), hints a
+broadcast when the count is within the bound, and otherwise leaves the join to
+the optimizer, which plans a shuffle (sort-merge or shuffled hash) join on the
+keys; adaptive execution may still switch it at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold: a few MB of narrow dimension rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (stops counting past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if fits_in_broadcast(df, max_rows) else df

@@ -1,7 +1,9 @@
 """Sounding requests: validation, location matching, domain check, model expansion and routing.
 
 Each rule is a column expression evaluated on every request; the station
-dimension is broadcast (it is a fixed list of a few hundred rows).
+dimension is broadcast: it is a list of a few hundred rows, and
+``station_catalog`` refuses a list beyond its size bound, so every lookup
+table derived from it (at most one row per station) is bounded too.
 """
 
 from __future__ import annotations
@@ -85,15 +87,14 @@ def match_by_id(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     req = (requests
            .withColumn("_id_wmo", F.when(digits, sid.try_cast("long")))
            .withColumn("_id_code", F.when(~digits & (F.length(sid) > 0), F.upper(sid))))
+    # At most one row per station, and station_catalog bounds the list: both sides broadcast.
     req = req.join(F.broadcast(by_wmo), F.col("_id_wmo") == F.col("_wmo_key"), "left")
     req = req.join(F.broadcast(by_code), F.col("_id_code") == F.col("_code_key"), "left")
     hit_w = F.col("w_line_no").isNotNull()
     hit_c = F.col("c_line_no").isNotNull()
-    out = req.withColumn("match_type", F.when(hit_w, "wmo").when(hit_c, "code").otherwise("none"))
-    for c in catalog.columns:
-        out = out.withColumn(f"stn_{c}", F.when(hit_w, F.col(f"w_{c}")).when(hit_c, F.col(f"c_{c}")))
-    drop = [c for c in out.columns if c.startswith(("w_", "c_"))] + ["_id_wmo", "_id_code", "_wmo_key", "_code_key"]
-    return out.drop(*drop)
+    matched = [F.when(hit_w, F.col(f"w_{c}")).when(hit_c, F.col(f"c_{c}")).alias(f"stn_{c}") for c in catalog.columns]
+    return req.select(*requests.columns, F.when(hit_w, "wmo").when(hit_c, "code").otherwise("none").alias("match_type"),
+                      *matched)
 
 
 def match_by_point(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -134,9 +135,7 @@ def resolve(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     by_pt = match_by_point(valid.where(F.col("mode") == "point"), catalog)
     by_pt = by_pt.withColumn("match_type", F.when(F.col("stn_line_no").isNotNull(), "cell").otherwise("point"))
     files = valid.where(F.col("mode") == "file").withColumn("match_type", F.lit("file"))
-    stn_cols = [f"stn_{c}" for c in catalog.columns]
-    for c in stn_cols:
-        files = files.withColumn(c, F.lit(None))
+    files = files.select("*", *[F.lit(None).alias(f"stn_{c}") for c in catalog.columns])
     both = by_id.unionByName(by_pt, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
     matched = F.col("stn_line_no").isNotNull()
     point_unmatched = (F.col("mode") == "point") & ~matched

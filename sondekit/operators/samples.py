@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.constants import FORECAST_KEY
-from sondekit.functions.numeric import is_finite, sample_value
+from sondekit.functions.numeric import is_finite, latest_first_order, sample_value
 
 # Sample variables folded into one row per sounding level; GZ is the terrain sample.
 WIDE_VARIABLES = {"tt": "TT", "depr": "DEPR", "wspd": "WSPD", "wdir": "WDIR", "gz": "GZ"}
@@ -24,10 +24,10 @@ def latest_samples_wide(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:
     """One row per sounding and pressure (NULL pressure holds terrain), one column per variable.
 
     ``max_by`` with an ordering that is NULL for other variables picks the
-    latest fetch of each variable in a single aggregate; it is partially
+    latest fetch of each variable in a single hash aggregate; it is partially
     aggregated before the shuffle.
     """
-    order = F.struct(F.col("fetched_at"), (-F.col("sample_id")).alias("neg_id"))
+    order = latest_first_order("fetched_at", "sample_id")
     value = sample_value("value")
     aggs = [F.max_by(F.when(F.col("variable") == code, value), F.when(F.col("variable") == code, order)).alias(name)
             for name, code in WIDE_VARIABLES.items()]

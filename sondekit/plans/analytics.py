@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.constants import FORECAST_KEY, STEP_H, WINDOW_H
-from sondekit.functions.numeric import sample_value
+from sondekit.functions.numeric import latest_first_order, sample_value
 from sondekit.plans import forecast
 from sondekit.sources.landed import latest_landing
 from sondekit.sources.tables import read_table
@@ -126,7 +126,7 @@ def coverage_report(samples: DataFrame, window_h: int = WINDOW_H, step_h: int =
     latest fetch holds a usable value.  Empty steps are the run's 0..48 h
     steps without any row.
     """
-    order = F.struct(F.col("fetched_at"), (-F.col("sample_id")).alias("neg_id"))
+    order = latest_first_order("fetched_at", "sample_id")
     per_sample = (samples.groupBy("model", "run_id", "init_time", "valid_time", "variable", "pressure_hpa")
                   .agg(F.max_by(sample_value("value").isNotNull(), order).alias("hit")))
     lead_s = F.unix_seconds("valid_time") - F.unix_seconds("init_time")

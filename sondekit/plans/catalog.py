@@ -1,7 +1,7 @@
 """Service catalogs: layers, time axes, layer choice and naming, and the point-sample work list.
 
-Catalog rows are small (a few thousand layers per document), so every join
-against them is a broadcast; the work list grows only with the number of
+Catalog rows are small (a few thousand layers per document), so joins
+against them are broadcasts, behind a size check; the work list grows only with the number of
 sites, and it is produced by joins against those small dimensions, never by
 pairing sites with each other.
 """
@@ -15,8 +15,10 @@ from sondekit.constants import (CANVAS_PX, DEFAULT_BOX_HALF_DEG, LAYER_VARIABLES
                                 REQUIRED_LAYER_VARIABLES, SAMPLE_BOX_HALF_DEG, STANDARD_LEVELS, STEP_H,
                                 TERRAIN_LAYERS, WINDOW_H)
 from sondekit.operators import requests as rq
+from sondekit.operators.joins import broadcast_if_small
 from sondekit.plans import requests as request_plans
 from sondekit.sources import catalogs
+from sondekit.session import checkpoint_root
 from sondekit.sources.stations import station_catalog
 from sondekit.sources.tables import read_table
 
@@ -274,7 +276,9 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
     """Every point-value request: per site, model and selected time, 11 levels × 4 variables plus terrain.
 
     The newest usable catalog per model gives the times and layer names;
-    both are bounded by the catalog, so they are broadcast to the sites.
+    both are bounded by that catalog, so they are broadcast to the sites
+    once their size check passes.  ``newest`` has at most one row per model
+    and ``var_map`` four rows, so they are broadcast as they are.
     """
     spark = layers.sparkSession
     newest = newest_catalog_per_model(layers)
@@ -292,8 +296,8 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
                                     "level_dim string")
     terrain = terrain.join(newest, "model").select("catalog_id", *terrain.columns)
     requests_per_time = naming.unionByName(terrain)
-    planned = (sites.join(F.broadcast(times), "model")
-               .join(F.broadcast(requests_per_time), ["catalog_id", "model"]))
+    planned = (sites.join(broadcast_if_small(times), "model")
+               .join(broadcast_if_small(requests_per_time), ["catalog_id", "model"]))
     time_iso = F.date_format("valid_time", "yyyy-MM-dd'T'HH:mm:ss'Z'")
     box = _box(F.col("model"), F.col("lat"), F.col("lon"))
     staged = planned.select("site_id", "model", "catalog_id", "valid_time", time_iso.alias("time_iso"), "variable",
@@ -349,6 +353,17 @@ def layers_from(spark, base_dir) -> DataFrame:
     return catalogs.layer_catalog(parsed_from(spark, base_dir))
 
 
+def materialized_layers(spark, base_dir) -> DataFrame:
+    """Parsed layers written once to the shared checkpoint folder.
+
+    The work list reads the layers several times (time axes, layer choice,
+    naming, size checks); checkpointing parses each document once and cuts
+    the lineage back to the XML.
+    """
+    checkpoint_root(spark)
+    return layers_from(spark, base_dir).checkpoint()
+
+
 def run_layer_catalog_build(spark, base_dir):
     return layers_from(spark, base_dir).select("catalog_id", "layer_ord", "name", "dims")
 
@@ -389,7 +404,7 @@ def run_catalog_freshness(spark, base_dir):
 
 def run_sample_request_plan(spark, base_dir):
     r, st, uf = (read_table(spark, base_dir, n) for n in ("sounding_requests", "stations", "user_files"))
-    return sample_request_plan(layers_from(spark, base_dir), gridded_sites(r, st, uf))
+    return sample_request_plan(materialized_layers(spark, base_dir), gridded_sites(r, st, uf))
 
 
 def run_request_cache_keys(spark, base_dir):

@@ -253,7 +253,9 @@ def product_catalog(profiles: DataFrame, stations: DataFrame) -> DataFrame:
     """Index row per sounding: valid time, elevation labels and product name.
 
     ``stations`` is the typed station dimension; the first station (by file
-    line) whose upper-cased code equals the site id labels the sounding.
+    line) whose upper-cased code equals the site id labels the sounding; the
+    lookup has one row per code, bounded by the size-checked station list,
+    so it is broadcast.
     """
     first_by_code = (stations.groupBy("code_upper")
                      .agg(F.min_by(F.col("elev_m"), F.col("line_no")).alias("station_elev_m")))

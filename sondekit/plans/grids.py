@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondekit.constants import NEAREST_SAMPLING_LEVELS
-from sondekit.functions.numeric import cube_value, raster_value, sample_value
+from sondekit.functions.numeric import cube_value, latest_first_order, raster_value, sample_value
 from sondekit.sources.stations import station_catalog
 from sondekit.sources.tables import read_table
 
@@ -109,12 +109,15 @@ def grid_station_sampling(cells: DataFrame, stations: DataFrame) -> DataFrame:
 def level_nearest_sampling(cells: DataFrame, levels=NEAREST_SAMPLING_LEVELS) -> DataFrame:
     """For each cube cell and requested level, the value of the nearest available level (ties: larger).
 
-    A cell's levels are gathered once (a cube has a fixed, small vertical
-    axis) and every requested level picks from that array; the missing-value
-    rule runs afterwards, so a bad nearest value leaves a gap.
+    Copies of a cell level are removed first (a partial aggregate, so they
+    collapse before the shuffle however many there are); a cell's distinct
+    levels are then gathered once (a cube has a fixed, small vertical axis)
+    and every requested level picks from that array.  The missing-value rule
+    runs afterwards, so a bad nearest value leaves a gap.
     """
-    per_cell = (cells.groupBy("cube_id", "lat", "lon")
-                .agg(F.array_distinct(F.collect_list(F.struct("pressure_hpa", "value"))).alias("_levels")))
+    distinct_levels = cells.select("cube_id", "lat", "lon", "pressure_hpa", "value").distinct()
+    per_cell = (distinct_levels.groupBy("cube_id", "lat", "lon")
+                .agg(F.collect_list(F.struct("pressure_hpa", "value")).alias("_levels")))
     req = F.explode(F.array(*[F.lit(int(p)) for p in levels])).alias("requested_hpa")
     staged = per_cell.select("cube_id", "lat", "lon", "_levels", req)
     ranked = F.transform(F.col("_levels"), lambda l: F.struct(
@@ -131,7 +134,10 @@ def station_codes(stations: DataFrame) -> DataFrame:
 
 
 def column_samples(cells: DataFrame, stations: DataFrame) -> DataFrame:
-    """Whole-column samples at stations, keyed like point samples (site, model, init, valid, variable, level)."""
+    """Whole-column samples at stations, keyed like point samples (site, model, init, valid, variable, level).
+
+    The code lookup has one row per station (size-checked by ``station_catalog``), so it is broadcast.
+    """
     sampled = sample_grid_nearest(station_catalog(stations).select("line_no", "lat", "lon"), cells, ["line_no"])
     return (sampled.join(F.broadcast(station_codes(stations)), "line_no")
             .select("site_id", "model", "init_time", "valid_time", "variable",
@@ -140,7 +146,7 @@ def column_samples(cells: DataFrame, stations: DataFrame) -> DataFrame:
 
 def level_samples(samples: DataFrame) -> DataFrame:
     """Latest point sample per site, model, init, valid time, variable and level (terrain excluded)."""
-    order = F.struct(F.col("fetched_at"), (-F.col("sample_id")).alias("neg_id"))
+    order = latest_first_order("fetched_at", "sample_id")
     return (samples.where(F.col("pressure_hpa").isNotNull())
             .groupBy("site_id", "model", "init_time", "valid_time", "variable", "pressure_hpa")
             .agg(F.max_by(sample_value("value"), order).alias("value")))

@@ -177,7 +177,9 @@ def forecast_verification(profiles: DataFrame, observed: DataFrame, stations: Da
     """Temperature bias, mean absolute and root-mean-square error per model and lead hour.
 
     Observed soundings are matched to station forecasts through the first
-    station carrying the file's WMO id; both sides meet at standard levels.
+    station carrying the file's WMO id (a lookup of at most one row per
+    station, size-checked by ``station_catalog``, so broadcast); both sides
+    meet at standard levels.
     """
     cat = station_catalog(stations)
     by_wmo = first_station_by(cat, "wmo_id", "_wmo").select(F.col("_wmo").alias("wmo_id"),

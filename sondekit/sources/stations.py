@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.functions.numeric import half_even_long
+from sondekit.operators.joins import fits_in_broadcast
+
+# Largest station list the library numbers in one task.  The list is a fixed
+# dimension (a few hundred stations); numbering it in file order takes one
+# un-partitioned window, which is only sound while the list stays this small.
+STATION_LIST_MAX_ROWS = 100_000
 
 STATION_COLUMNS = ("station_ord", "line_no", "lat", "lon", "elev_m", "rdps_elev_m", "name", "country", "prov",
                    "upperair", "iata_code", "code_upper", "wmo_id", "cell_lat", "cell_lon")
@@ -15,8 +21,12 @@ def station_catalog(stations: DataFrame) -> DataFrame:
     """Typed stations with file order, upper-cased code and 0.1 degree cell.
 
     The station list is a fixed, small dimension, so numbering it with one
-    un-partitioned window is cheap; every lookup broadcasts it.
+    un-partitioned window is cheap; the size is checked first (a count that
+    stops past the bound), and a list beyond ``STATION_LIST_MAX_ROWS`` is
+    refused rather than gathered into one task.  Lookups broadcast it.
     """
+    if not fits_in_broadcast(stations, STATION_LIST_MAX_ROWS):
+        raise ValueError(f"station list holds more than {STATION_LIST_MAX_ROWS} rows; it is numbered in one task")
     order = Window.orderBy("line_no")
     return stations.select(
         F.row_number().over(order).cast("long").alias("station_ord"),
