@@ -216,37 +216,77 @@ def band_filter(profiles: DataFrame, low_hpa: float = 500.0) -> DataFrame:
             .select(*K, "pressure_hpa", "temp_c", "dewpoint_c", "height_m"))
 
 
+def _nearest_levels(levels, targets) -> "F.Column":
+    """The level nearest each target pressure (ties: larger pressure), each level once, from a level array."""
+    def nearest(t):
+        ranked = F.transform(levels, lambda l: F.struct(F.abs(l["pressure_hpa"].cast("double") - t).alias("d"),
+                                                         (-l["pressure_hpa"].cast("double")).alias("neg_p"),
+                                                         l.alias("level")))
+        return F.array_min(ranked)["level"]
+    return F.array_distinct(F.transform(F.array(*[F.lit(float(t)) for t in targets]), nearest))
+
+
+def _heights_at(levels, targets) -> "F.Column":
+    """Height at each target pressure from a level array ordered by pressure descending.
+
+    Same rule as ``interpolate_heights``: each level brackets with the next one
+    up, half-open at the upper end except the top bracket; a target equal to a
+    level takes its height; no extrapolation.
+    """
+    n = F.size(levels)
+    def at(x):
+        def bracket(i):
+            p0, p1 = F.get(levels, i)["pressure_hpa"], F.get(levels, i + 1)["pressure_hpa"]
+            return (x <= p0) & ((x > p1) | ((i == n - 2) & (x >= p1)))
+        hits = F.filter(F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))), bracket)
+        i = F.get(hits, 0)
+        lo, hi = F.get(levels, i), F.get(levels, i + 1)
+        p0, z0, p1, z1 = lo["pressure_hpa"], lo["height_m"], hi["pressure_hpa"], hi["height_m"]
+        h = (F.when(x == p0, z0).when(x == p1, z1)
+             .otherwise(z0 + F.try_divide(p0 - x, p0 - p1) * (z1 - z0)))
+        return F.when((n >= 2) & (F.size(hits) > 0), F.struct(x.cast("int").alias("target_hpa"), h.alias("height_m")))
+    labels = F.transform(F.array(*[F.lit(float(t)) for t in targets]), at)
+    return F.array_sort(F.filter(labels, lambda v: v.isNotNull()))
+
+
 def sounding_products(profiles: DataFrame, zoom: bool = False) -> DataFrame:
     """Every number behind a sounding chart, one nested row per sounding.
 
     Levels at ground height are dropped first (and, zoomed, levels above
     500 hPa); the parcel, LCL, barbs and height labels come from what is left.
     A zoomed product has no hodograph.
+
+    The parcel and LCL are window columns over the sounding; one aggregate on
+    the same key then gathers the sounding's levels (a bounded array: one
+    entry per level), and barbs, height labels and the hodograph are
+    higher-order functions of that array.  The samples are read once and the
+    plan has no joins.
     """
     levels = profiles.where(F.col("height_m") > 0)
     if zoom:
         levels = levels.where(F.col("pressure_hpa") >= 500)
-    with_p = with_parcel(levels)
-    barbs = resample_winds(levels).withColumn("_barb", F.lit(True)).select(*K, "pressure_hpa", "_barb")
-    lv = with_p.join(barbs, [*K, "pressure_hpa"], "left")
     level_struct = F.struct("pressure_hpa", "temp_c", "dewpoint_c", "wind_speed_ms", "wind_dir_deg", "height_m",
                             "parcel_temp_c")
-    kmh = F.col("wind_speed_ms") * F.lit(3.6)
-    barb_struct = F.struct("pressure_hpa", kmh.alias("wind_speed_kmh"), "wind_dir_deg")
-    hodo_struct = F.struct("pressure_hpa", "height_m", wind.wind_u(kmh, F.col("wind_dir_deg")).alias("u_kmh"),
-                           wind.wind_v(kmh, F.col("wind_dir_deg")).alias("v_kmh"))
     by_p_desc = lambda arr: F.array_sort(arr, lambda a, b: F.when(a.pressure_hpa > b.pressure_hpa, -1)
                                          .when(a.pressure_hpa < b.pressure_hpa, 1).otherwise(0))
-    aggs = [by_p_desc(F.collect_list(level_struct)).alias("levels"),
-            by_p_desc(F.collect_list(F.when(F.col("_barb"), barb_struct))).alias("barbs"),
-            F.first("lcl_pressure_hpa").alias("lcl_pressure_hpa"), F.first("lcl_temp_c").alias("lcl_temp_c")]
+    per_sounding = (with_parcel(levels).groupBy(*K)
+                    .agg(by_p_desc(F.collect_list(level_struct)).alias("levels"),
+                         F.first("lcl_pressure_hpa").alias("lcl_pressure_hpa"),
+                         F.first("lcl_temp_c").alias("lcl_temp_c")))
+    lv = F.col("levels")
+    kmh = lambda l: l["wind_speed_ms"] * F.lit(3.6)
+    barbs = F.transform(by_p_desc(_nearest_levels(lv, BARB_TARGET_LEVELS)),
+                        lambda l: F.struct(l["pressure_hpa"].alias("pressure_hpa"), kmh(l).alias("wind_speed_kmh"),
+                                           l["wind_dir_deg"].alias("wind_dir_deg")))
+    cols = [*K, "levels", barbs.alias("barbs"), "lcl_pressure_hpa", "lcl_temp_c"]
     if not zoom:
-        in_hodo = F.col("height_m") < 12000.0
-        aggs.append(by_p_desc(F.collect_list(F.when(in_hodo, hodo_struct))).alias("hodograph"))
-    per_sounding = lv.groupBy(*K).agg(*aggs)
-    heights = (interpolate_heights(levels, K, HEIGHT_TARGET_LEVELS)
-               .groupBy(*K).agg(F.array_sort(F.collect_list(F.struct("target_hpa", "height_m"))).alias("height_labels")))
-    return per_sounding.join(heights, K, "left").withColumn("zoom", F.lit(zoom))
+        hodo = F.transform(F.filter(lv, lambda l: l["height_m"] < 12000.0), lambda l: F.struct(
+            l["pressure_hpa"].alias("pressure_hpa"), l["height_m"].alias("height_m"),
+            wind.wind_u(kmh(l), l["wind_dir_deg"]).alias("u_kmh"),
+            wind.wind_v(kmh(l), l["wind_dir_deg"]).alias("v_kmh")))
+        cols.append(hodo.alias("hodograph"))
+    return per_sounding.select(*cols, _heights_at(lv, HEIGHT_TARGET_LEVELS).alias("height_labels"),
+                               F.lit(zoom).alias("zoom"))
 
 
 def product_catalog(profiles: DataFrame, stations: DataFrame) -> DataFrame:

@@ -143,3 +143,39 @@ def test_site_ids_keep_timestamps_utc(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     now = datetime(2024, 1, 1, tzinfo=timezone.utc)
     assert spark.createDataFrame([(now,)], "t timestamp").select(F.hour("t")).first()[0] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_products_agree_with_row_level_operators(spark, data_root, folder):
+    """The nested barbs, height labels and hodograph equal the row-level jobs over the same levels."""
+    profiles = forecast.profiles_from(spark, str(data_root / folder))
+    levels = profiles.where(F.col("height_m") > 0)
+    K = list(FORECAST_KEY)
+    key = lambda r: tuple(r[c] for c in K)
+    products = {key(r): r for r in forecast.sounding_products(profiles).collect()}
+    assert len(products) == levels.select(*K).distinct().count()
+
+    barbs = {}
+    for r in forecast.resample_winds(levels).collect():
+        barbs.setdefault(key(r), []).append((r["pressure_hpa"], r["wind_speed_kmh"], r["wind_dir_deg"]))
+    heights = {}
+    for r in forecast.interpolate_heights(levels, K, forecast.HEIGHT_TARGET_LEVELS).collect():
+        heights.setdefault(key(r), []).append((r["target_hpa"], r["height_m"]))
+    hodo = {}
+    for r in forecast.hodograph(levels).collect():
+        hodo.setdefault(key(r), []).append((r["pressure_hpa"], r["height_m"], r["u_kmh"], r["v_kmh"]))
+
+    def same(a, b):
+        assert len(a) == len(b), (a, b)
+        for x, y in zip(a, b):
+            assert all(close(u, v) for u, v in zip(x, y)), (x, y)
+
+    for k, row in products.items():
+        got_barbs = sorted(((b["pressure_hpa"], b["wind_speed_kmh"], b["wind_dir_deg"]) for b in row["barbs"]),
+                           key=lambda t: -t[0])
+        same(got_barbs, sorted(barbs.get(k, []), key=lambda t: -t[0]))
+        same([(h["target_hpa"], h["height_m"]) for h in row["height_labels"]], sorted(heights.get(k, [])))
+        got_hodo = [(h["pressure_hpa"], h["height_m"], h["u_kmh"], h["v_kmh"]) for h in row["hodograph"]]
+        same(got_hodo, sorted(hodo.get(k, []), key=lambda t: -t[0]))
+        assert [lv["pressure_hpa"] for lv in row["levels"]] == sorted((lv["pressure_hpa"] for lv in row["levels"]),
+                                                                      reverse=True)
