@@ -74,24 +74,50 @@ def validate(requests: DataFrame, user_files: DataFrame, as_of: Column | None =
     return req.withColumn("reject_reason", reason).drop("_known_path")
 
 
+def _id_keys(sid) -> tuple[Column, Column]:
+    """Lookup keys of a station id: a WMO number when all digits, else an upper-cased code."""
+    digits = sid.rlike(r"^[0-9]+$")
+    return F.when(digits, sid.try_cast("long")), F.when(~digits & (F.length(sid) > 0), F.upper(sid))
+
+
+def _cell_key(lat: Column, lon: Column) -> Column:
+    return F.when(lat.isNotNull() & lon.isNotNull(),
+                  F.struct(F.rint(lat * 10).cast("long").alias("cell_lat"), F.rint(lon * 10).cast("long").alias("cell_lon")))
+
+
+def _with_lookups(requests: DataFrame, catalog: DataFrame, wmo: Column | None = None, code: Column | None = None,
+                  cell: Column | None = None) -> DataFrame:
+    """Left-joins the first station by WMO id (``w_``), by code (``c_``) and by 0.1 degree cell (``p_``).
+
+    Only the lookups whose key is given are joined.  Each lookup has at most
+    one row per station, and ``station_catalog`` bounds the list, so they are
+    broadcast; a request whose key is NULL meets no station.
+    """
+    req = requests
+    if wmo is not None:
+        by_wmo = _prefixed(first_station_by(catalog, "wmo_id", "_wmo_key"), "_wmo_key", "w_")
+        req = req.withColumn("_id_wmo", wmo).join(F.broadcast(by_wmo), F.col("_id_wmo") == F.col("_wmo_key"), "left")
+    if code is not None:
+        by_code = _prefixed(first_station_by(catalog, "code_upper", "_code_key"), "_code_key", "c_")
+        req = (req.withColumn("_id_code", code)
+               .join(F.broadcast(by_code), F.col("_id_code") == F.col("_code_key"), "left"))
+    if cell is not None:
+        cells = catalog.withColumn("_cell", F.struct("cell_lat", "cell_lon"))
+        by_cell = _prefixed(first_station_by(cells, "_cell", "_cell_key"), "_cell_key", "p_").drop("p__cell")
+        req = (req.withColumn("_req_cell", cell)
+               .join(F.broadcast(by_cell), F.col("_req_cell") == F.col("_cell_key"), "left"))
+    return req
+
+
 def match_by_id(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """First station by WMO number (all-digit ids) or by code, ignoring case.
 
     Adds match_type ('wmo', 'code' or 'none') and the matched station's
     columns prefixed ``stn_``.
     """
-    sid = F.trim("station_id")
-    digits = sid.rlike(r"^[0-9]+$")
-    by_wmo = _prefixed(first_station_by(catalog, "wmo_id", "_wmo_key"), "_wmo_key", "w_")
-    by_code = _prefixed(first_station_by(catalog, "code_upper", "_code_key"), "_code_key", "c_")
-    req = (requests
-           .withColumn("_id_wmo", F.when(digits, sid.try_cast("long")))
-           .withColumn("_id_code", F.when(~digits & (F.length(sid) > 0), F.upper(sid))))
-    # At most one row per station, and station_catalog bounds the list: both sides broadcast.
-    req = req.join(F.broadcast(by_wmo), F.col("_id_wmo") == F.col("_wmo_key"), "left")
-    req = req.join(F.broadcast(by_code), F.col("_id_code") == F.col("_code_key"), "left")
-    hit_w = F.col("w_line_no").isNotNull()
-    hit_c = F.col("c_line_no").isNotNull()
+    wmo, code = _id_keys(F.trim("station_id"))
+    req = _with_lookups(requests, catalog, wmo=wmo, code=code)
+    hit_w, hit_c = F.col("w_line_no").isNotNull(), F.col("c_line_no").isNotNull()
     matched = [F.when(hit_w, F.col(f"w_{c}")).when(hit_c, F.col(f"c_{c}")).alias(f"stn_{c}") for c in catalog.columns]
     return req.select(*requests.columns, F.when(hit_w, "wmo").when(hit_c, "code").otherwise("none").alias("match_type"),
                       *matched)
@@ -99,13 +125,8 @@ def match_by_id(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def match_by_point(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """First station (by file line) in the request's 0.1 degree cell; columns prefixed ``stn_``."""
-    cells = catalog.withColumn("_cell", F.struct("cell_lat", "cell_lon"))
-    first = _prefixed(first_station_by(cells, "_cell", "_cell_key"), "_cell_key", "stn_").drop("stn__cell")
-    req = requests.withColumn("_req_cell", F.when(
-        F.col("lat").isNotNull() & F.col("lon").isNotNull(),
-        F.struct(F.rint(F.col("lat") * 10).cast("long").alias("cell_lat"),
-                 F.rint(F.col("lon") * 10).cast("long").alias("cell_lon"))))
-    return req.join(F.broadcast(first), F.col("_req_cell") == F.col("_cell_key"), "left").drop("_req_cell", "_cell_key")
+    req = _with_lookups(requests, catalog, cell=_cell_key(F.col("lat"), F.col("lon")))
+    return req.select(*requests.columns, *[F.col(f"p_{c}").alias(f"stn_{c}") for c in catalog.columns])
 
 
 def _prefixed(df: DataFrame, keep: str, prefix: str) -> DataFrame:
@@ -130,13 +151,22 @@ def requested_models() -> Column:
 
 
 def resolve(valid: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Location of each valid request: a station, an unmatched point label, or a user file."""
-    by_id = match_by_id(valid.where(F.col("mode") == "station"), catalog)
-    by_pt = match_by_point(valid.where(F.col("mode") == "point"), catalog)
-    by_pt = by_pt.withColumn("match_type", F.when(F.col("stn_line_no").isNotNull(), "cell").otherwise("point"))
-    files = valid.where(F.col("mode") == "file").withColumn("match_type", F.lit("file"))
-    files = files.select("*", *[F.lit(None).alias(f"stn_{c}") for c in catalog.columns])
-    both = by_id.unionByName(by_pt, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
+    """Location of each valid request: a station, an unmatched point label, or a user file.
+
+    One pass over the requests: each is left-joined to the three station
+    lookups, with the lookup keys set only for the mode that uses them.
+    """
+    mode = F.col("mode")
+    wmo, code = _id_keys(F.trim("station_id"))
+    req = _with_lookups(valid, catalog, wmo=F.when(mode == "station", wmo), code=F.when(mode == "station", code),
+                        cell=F.when(mode == "point", _cell_key(F.col("lat"), F.col("lon"))))
+    hit_w, hit_c, hit_p = (F.col(f"{x}_line_no").isNotNull() for x in ("w", "c", "p"))
+    match_type = (F.when(mode == "station", F.when(hit_w, "wmo").when(hit_c, "code").otherwise("none"))
+                  .when(mode == "point", F.when(hit_p, "cell").otherwise("point"))
+                  .when(mode == "file", "file"))
+    stn = [F.when(hit_w, F.col(f"w_{c}")).when(hit_c, F.col(f"c_{c}")).when(hit_p, F.col(f"p_{c}")).alias(f"stn_{c}")
+           for c in catalog.columns]
+    both = req.select(*valid.columns, match_type.alias("match_type"), *stn)
     matched = F.col("stn_line_no").isNotNull()
     point_unmatched = (F.col("mode") == "point") & ~matched
     is_file = F.col("mode") == "file"
