@@ -222,8 +222,9 @@ def catalog_freshness(layers: DataFrame, as_of=None, ttl_h: int = CATALOG_TTL_H,
               .select("model", "_c.*"))
     spark = layers.sparkSession
     all_models = spark.createDataFrame([(m,) for m in models], "model string")
-    age_s = F.unix_seconds("_as_of") - F.unix_seconds("fetched_at")
-    status = F.when(F.col("catalog_id").isNotNull() & (age_s <= ttl_h * 3600), F.lit("fresh")).otherwise("pending")
+    age_us = F.unix_micros("_as_of") - F.unix_micros("fetched_at")
+    status = (F.when(F.col("catalog_id").isNotNull() & (age_us <= F.lit(ttl_h * 3_600_000_000)), F.lit("fresh"))
+              .otherwise("pending"))
     return (all_models.join(newest, "model", "left")
             .select("model", "catalog_id", "fetched_at", status.alias("status")))
 
@@ -333,10 +334,11 @@ def response_freshness(responses: DataFrame, as_of=None, ttl_h: int = VALUE_TTL_
     """Per request key: served from a fresh successful response, or still to fetch."""
     valued = _with_as_of(point_values(responses), as_of, "fetched_at")
     ok = (F.col("status") == 200) & (F.col("fetched_at") <= F.col("_as_of"))
-    latest = F.max_by(F.when(ok, F.struct("fetched_at", "value")), F.when(ok, F.col("fetched_at")))
+    # Latest usable fetch; copies landed at the same instant resolve to the larger value, so the pick is stable.
+    latest = F.max(F.when(ok, F.struct("fetched_at", "value")))
     per_key = valued.groupBy("request_key").agg(latest.alias("_l"), F.first("_as_of").alias("_as_of"))
-    age_s = F.unix_seconds("_as_of") - F.unix_seconds(F.col("_l.fetched_at"))
-    fresh = F.col("_l").isNotNull() & (age_s <= ttl_h * 3600)
+    age_us = F.unix_micros("_as_of") - F.unix_micros(F.col("_l.fetched_at"))
+    fresh = F.col("_l").isNotNull() & (age_us <= F.lit(ttl_h * 3_600_000_000))
     return per_key.select("request_key", F.col("_l.fetched_at").alias("latest_fetched_at"),
                           F.when(fresh, F.lit("fresh")).otherwise(F.lit("pending")).alias("state"),
                           F.when(fresh, F.col("_l.value")).alias("value"))
