@@ -264,13 +264,16 @@ def _box(model: Column, lat: Column, lon: Column) -> list[Column]:
             pix_i.alias("pix_i"), pix_j.alias("pix_j")]
 
 
+def point_text(lat: Column, lon: Column, box: list[Column]) -> Column:
+    """Point (4 decimals) and box of a request key, joined by '|' (the box's corners by ',')."""
+    fmt = lambda c: F.format_string("%.4f", c)
+    return F.concat_ws("|", fmt(lat), fmt(lon), F.concat_ws(",", *[fmt(c) for c in box]))
+
+
 def request_key(layer: Column, time_iso: Column, lat: Column, lon: Column, box: list[Column],
                 level: Column) -> Column:
     """MD5 of layer, time, point (4 decimals), box and, for a level passed as a dimension, the level."""
-    fmt = lambda c: F.format_string("%.4f", c)
-    box_text = F.concat_ws(",", *[fmt(c) for c in box])
-    parts = F.concat_ws("|", layer, time_iso, fmt(lat), fmt(lon), box_text, level.cast("string"))
-    return F.md5(parts)
+    return F.md5(F.concat_ws("|", layer, time_iso, point_text(lat, lon, box), level.cast("string")))
 
 
 def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
@@ -297,16 +300,19 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
                                     "level_dim string")
     terrain = terrain.join(newest, "model").select("catalog_id", *terrain.columns)
     requests_per_time = naming.unionByName(terrain)
-    planned = (sites.join(broadcast_if_small(times), "model")
+    # The box and point text depend on the site only, and the ISO time on the time only: they are
+    # formatted once per site and once per time, before the joins multiply the rows.
+    boxed = (sites.select("site_id", "model", "lat", "lon", *_box(F.col("model"), F.col("lat"), F.col("lon")))
+             .withColumn("_point_text", point_text(F.col("lat"), F.col("lon"),
+                                                   [F.col(c) for c in ("south", "west", "north", "east")])))
+    timed = times.withColumn("time_iso", F.date_format("valid_time", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    planned = (boxed.join(broadcast_if_small(timed), "model")
                .join(broadcast_if_small(requests_per_time), ["catalog_id", "model"]))
-    time_iso = F.date_format("valid_time", "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    box = _box(F.col("model"), F.col("lat"), F.col("lon"))
-    staged = planned.select("site_id", "model", "catalog_id", "valid_time", time_iso.alias("time_iso"), "variable",
-                            "pressure_hpa", "layer_name", "level_dim", "lat", "lon", *box)
     level_in_key = F.when(F.col("level_dim").isNotNull(), F.col("pressure_hpa"))
-    key = request_key(F.col("layer_name"), F.col("time_iso"), F.col("lat"), F.col("lon"),
-                      [F.col(c) for c in ("south", "west", "north", "east")], level_in_key)
-    return staged.withColumn("request_key", key)
+    key = F.md5(F.concat_ws("|", "layer_name", "time_iso", "_point_text", level_in_key.cast("string")))
+    return planned.select("site_id", "model", "catalog_id", "valid_time", "time_iso", "variable", "pressure_hpa",
+                          "layer_name", "level_dim", "lat", "lon", "south", "west", "north", "east", "pix_i", "pix_j",
+                          key.alias("request_key"))
 
 
 # ---------------------------------------------------------------------------
