@@ -62,13 +62,16 @@ def half_even_long(c) -> Column:
     return F.rint(_col(c)).cast("long")
 
 
-def latest_first_order(time_col: str = "fetched_at", id_col: str = "sample_id") -> Column:
-    """One fixed-width ordering key: later ``time_col`` ranks higher, then smaller ``id_col``.
-
-    Microseconds since the epoch times 10^20, minus the id, as decimal(38,0):
-    the same order as ``struct(time, -id)`` for any long id, but a fixed-width
-    value, so ``max_by`` over it plans as a hash aggregate (combined on the
-    map side) instead of a sort-based one.
+def latest_first_order(time_col: str = "fetched_at", id_col: str = "sample_id", smaller_id_first: bool = True) -> Column:
+    """One fixed-width ordering key: later ``time_col`` ranks higher, then the smaller (or larger) ``id_col``.
+
+    Microseconds since the epoch times 10^20, minus (or plus) the id, as
+    decimal(38,0): the same order as ``struct(time, -id)`` (or
+    ``struct(time, id)``) for any long id, but a fixed-width value, so
+    ``max_by`` over it plans as a hash aggregate (combined on the map side)
+    instead of a sort-based one.
     """
     micros = F.unix_micros(F.col(time_col)).cast("decimal(38,0)")
-    return micros * F.lit(Decimal(10) ** 20).cast("decimal(21,0)") - F.col(id_col).cast("decimal(20,0)")
+    scaled = micros * F.lit(Decimal(10) ** 20).cast("decimal(21,0)")
+    ident = F.col(id_col).cast("decimal(20,0)")
+    return scaled - ident if smaller_id_first else scaled + ident

@@ -43,11 +43,13 @@ def latest_run_per_valid_time(summary: DataFrame, cols: list[str]) -> DataFrame:
 
     An aggregate with ``max_by`` rather than a rank window: it combines on the
     map side, so a hot site does not gather all its rows before reducing.
+    (init_time, run_id) is unique per site, model and valid time, so one
+    ``max_by`` per column over the same fixed-width key picks every column
+    from the same sounding, and numeric columns stay in a hash aggregate.
     """
-    order = F.struct("init_time", "run_id")
-    picked = F.max_by(F.struct(*cols), order)
-    return (summary.groupBy("site_id", "model", "valid_time").agg(picked.alias("_p"))
-            .select("site_id", "model", "valid_time", "_p.*"))
+    order = latest_first_order("init_time", "run_id", smaller_id_first=False)
+    return (summary.groupBy("site_id", "model", "valid_time")
+            .agg(*[F.max_by(c, order).alias(c) for c in cols]))
 
 
 def site_daily_ventilation(summary: DataFrame) -> DataFrame:
