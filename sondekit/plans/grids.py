@@ -8,7 +8,7 @@ values), and only then joins the cells on the exact grid point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.constants import NEAREST_SAMPLING_LEVELS
@@ -77,11 +77,25 @@ def covering_cubes(points: DataFrame, cells: DataFrame, keys: list[str]) -> Data
 
 
 def _nearest_axis(pairs: DataFrame, cells: DataFrame, keys: list[str], axis: str) -> DataFrame:
-    """The cube's axis value nearest the point's coordinate; a tie goes to the larger value."""
-    values = cells.select("cube_id", F.col(axis).alias("_v")).distinct()
-    dist = F.struct(F.abs(F.col("_v") - F.col(axis)).alias("d"), (-F.col("_v")).alias("neg"))
-    return (pairs.select(*keys, "cube_id", axis).join(values, "cube_id")
-            .groupBy(*keys, "cube_id").agg(F.min_by("_v", dist).alias(f"grid_{axis}")))
+    """The cube's axis value nearest the point's coordinate; a tie goes to the larger value.
+
+    The cube's distinct axis values (copies collapse in a partial aggregate)
+    are stacked with the points it covers and ordered along the axis; the
+    nearest value is the closer of the largest one at or below the point and
+    the smallest one at or above it, both window results.  No point is paired
+    with every value of the axis.
+    """
+    values = (cells.select("cube_id", F.col(axis).alias("_c")).distinct()
+              .select(*[F.lit(None).alias(k) for k in keys], "cube_id", "_c", F.lit(True).alias("_is_axis")))
+    pts = pairs.select(*keys, "cube_id", F.col(axis).alias("_c"), F.lit(False).alias("_is_axis"))
+    axis_value = F.when(F.col("_is_axis"), F.col("_c"))
+    below = F.max(axis_value).over(Window.partitionBy("cube_id").orderBy(F.asc("_c")))
+    above = F.min(axis_value).over(Window.partitionBy("cube_id").orderBy(F.desc("_c")))
+    stacked = (pts.unionByName(values.select(*pts.columns)).withColumn("_below", below).withColumn("_above", above)
+               .where(~F.col("_is_axis")))
+    x, lo, hi = F.col("_c"), F.col("_below"), F.col("_above")
+    nearest = F.when(lo.isNull(), hi).when(hi.isNull(), lo).when(hi - x <= x - lo, hi).otherwise(lo)
+    return stacked.select(*keys, "cube_id", nearest.alias(f"grid_{axis}"))
 
 
 def sample_grid_nearest(points: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 from sondekit.plans import grids
@@ -35,6 +36,42 @@ def test_station_sampling_snaps_each_axis_with_ties_to_larger(spark):
     assert got[(3, 1000.0)][:2] == (50.0, -100.0)
 
 
+
+def test_station_sampling_matches_brute_force_nearest(spark):
+    """Random made-up cubes with uneven axes, overlapping extents, copies, and points on midpoints and edges."""
+    rng = random.Random(7)
+    rows, cubes = [], {}
+    for cube_id in range(1, 6):
+        lat0, lon0 = rng.choice([45.0, 45.5, 46.0]), rng.choice([-76.0, -75.5, -75.0])
+        lats = sorted({round(lat0 + rng.choice([0.0, 0.25, 0.5, 0.75, 1.0, 1.5]), 2) for _ in range(5)})
+        lons = sorted({round(lon0 + rng.choice([0.0, 0.25, 0.5, 1.0, 1.25]), 2) for _ in range(5)})
+        levels = [1000, 850, 500][: rng.randint(1, 3)]
+        cubes[cube_id] = (lats, lons, levels)
+        rows += _cube(cube_id, lats, lons, levels, lambda p, la, lo: round(p + 10 * la + lo, 6))
+    rows += rows[:7]  # exact copies of some cells
+    cells = spark.createDataFrame(rows, CELLS)
+    points = []
+    for line_no in range(1, 120):
+        lats, lons, _ = cubes[rng.randint(1, 5)]
+        pick = lambda axis: rng.choice([rng.choice(axis), (axis[0] + axis[-1]) / 2,
+                                        rng.uniform(axis[0] - 0.3, axis[-1] + 0.3)])
+        points.append((line_no, pick(lats), pick(lons), 1, 1, "p", "ca", "ON", None, f"S{line_no:03d}", None))
+    stations = spark.createDataFrame(points, STATIONS)
+
+    def nearest(axis, x):
+        return min(axis, key=lambda v: (abs(v - x), -v))
+
+    want = set()
+    for line_no, lat, lon, *_ in points:
+        for cube_id, (lats, lons, levels) in cubes.items():
+            if lats[0] <= lat <= lats[-1] and lons[0] <= lon <= lons[-1]:
+                gl, gn = nearest(lats, lat), nearest(lons, lon)
+                for p in levels:
+                    want.add((line_no, cube_id, float(p), gl, gn, round(p + 10 * gl + gn, 6)))
+    got = {(r.line_no, r.cube_id, r.pressure_hpa, r.grid_lat, r.grid_lon, r.value)
+           for r in grids.grid_station_sampling(cells, stations).collect()}
+    assert want and got == want
+
 def test_level_nearest_leaves_gap_on_bad_value(spark):
     rows = [(1, "GDPS", T, T, "TT", 1000.0, 1.0, 2.0, 5.0), (1, "GDPS", T, T, "TT", 950.0, 1.0, 2.0, -9999.0),
             (1, "GDPS", T, T, "TT", 900.0, 1.0, 2.0, 7.0)]
