@@ -62,7 +62,8 @@ def half_even_long(c) -> Column:
     return F.rint(_col(c)).cast("long")
 
 
-def latest_first_order(time_col: str = "fetched_at", id_col: str = "sample_id", smaller_id_first: bool = True) -> Column:
+def latest_first_order(time_col: str = "fetched_at", id_col: str = "sample_id",
+                       smaller_id_first: bool = True) -> Column:
     """One fixed-width ordering key: later ``time_col`` ranks higher, then the smaller (or larger) ``id_col``.
 
     Microseconds since the epoch times 10^20, minus (or plus) the id, as

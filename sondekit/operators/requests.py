@@ -81,8 +81,9 @@ def _id_keys(sid) -> tuple[Column, Column]:
 
 
 def _cell_key(lat: Column, lon: Column) -> Column:
-    return F.when(lat.isNotNull() & lon.isNotNull(),
-                  F.struct(F.rint(lat * 10).cast("long").alias("cell_lat"), F.rint(lon * 10).cast("long").alias("cell_lon")))
+    """The 0.1 degree cell of a point (coordinates times 10, rounded half to even); NULL without both."""
+    cell = F.struct(F.rint(lat * 10).cast("long").alias("cell_lat"), F.rint(lon * 10).cast("long").alias("cell_lon"))
+    return F.when(lat.isNotNull() & lon.isNotNull(), cell)
 
 
 def _with_lookups(requests: DataFrame, catalog: DataFrame, wmo: Column | None = None, code: Column | None = None,
