@@ -25,8 +25,8 @@ STRONG_MIN_WARMING_C = 5.0
 CROSSOVER_RH = (50, 30)
 
 # Text of the diagnostics report.
-INVERSION_TEXT = ("Inversion: base ~%.0f m, top ~%.0f m; strength ΔT ≈ %.1f °C. "
-                  "Estimated surface warming to break to top ≈ %.1f °C.")
+INVERSION_TEXT = ("Inversion: base ~%s m, top ~%s m; strength ΔT ≈ %s °C. "
+                  "Estimated surface warming to break to top ≈ %s °C.")
 NO_INVERSION_TEXT = "No inversion detected within 2 km AGL."
 
 DIAGNOSTIC_COLUMNS = ("inv_base_m", "inv_top_m", "inv_strength_c", "warming_c", "mixing_height_m",
@@ -109,10 +109,20 @@ def mixdown_class(has_850, warming, wind_850):
             .otherwise(F.lit("limited")))
 
 
+def fixed_text(c, digits: int):
+    """A number as fixed-point text: rounded half to even on its exact binary value, no digit grouping.
+
+    ``format_number`` rounds the double itself, so 0.35 (stored just below
+    0.35) gives 0.3 and 2.5 gives 2, as printf-style formatting of the value
+    does; rounding the decimal form first (``bround``) would give 0.4.
+    """
+    return F.regexp_replace(F.format_number(F.col(c) if isinstance(c, str) else c, digits), ",", "")
+
+
 def inversion_text():
-    """Report line; values are rounded half to even before formatting."""
-    text = F.format_string(INVERSION_TEXT, F.bround("inv_base_m", 0), F.bround("inv_top_m", 0),
-                           F.bround("inv_strength_c", 1), F.bround("warming_c", 1))
+    """Report line with heights to whole metres and temperatures to a tenth of a degree."""
+    text = F.format_string(INVERSION_TEXT, fixed_text("inv_base_m", 0), fixed_text("inv_top_m", 0),
+                           fixed_text("inv_strength_c", 1), fixed_text("warming_c", 1))
     return F.when(F.col("inv_base_m").isNotNull(), text).otherwise(F.lit(NO_INVERSION_TEXT))
 
 

@@ -179,3 +179,14 @@ def test_products_agree_with_row_level_operators(spark, data_root, folder):
         same(got_hodo, sorted(hodo.get(k, []), key=lambda t: -t[0]))
         assert [lv["pressure_hpa"] for lv in row["levels"]] == sorted((lv["pressure_hpa"] for lv in row["levels"]),
                                                                       reverse=True)
+
+
+def test_inversion_text_rounds_the_stored_value(spark):
+    """Values whose decimal form ends in 5 round by their stored binary value, like printf-style formatting."""
+    from sondekit.operators.diagnostics import NO_INVERSION_TEXT, inversion_text
+    rows = [(1234.5, 1999.96, 0.35, -0.04), (2.5, 12345.65, 0.15, 0.05), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "inv_base_m double, inv_top_m double, inv_strength_c double, warming_c double")
+    got = [r[0] for r in df.select(inversion_text()).collect()]
+    want = [("Inversion: base ~{:.0f} m, top ~{:.0f} m; strength ΔT ≈ {:.1f} °C. "
+             "Estimated surface warming to break to top ≈ {:.1f} °C.").format(*r) for r in rows[:2]]
+    assert got == want + [NO_INVERSION_TEXT]
