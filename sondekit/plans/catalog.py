@@ -242,14 +242,19 @@ def newest_catalog_per_model(layers: DataFrame, models=MODELS) -> DataFrame:
 
 
 def gridded_sites(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
-    """Distinct (site, model, point) of valid forecast requests served from gridded models."""
+    """One (site, model, point) per site and model of valid forecast requests served from gridded models.
+
+    Point sites share an id at 0.01 degree, so several requests may carry
+    slightly different coordinates; the request with the smallest id gives
+    the point, so the work list does not depend on row order.
+    """
     cat = station_catalog(stations)
     routed = rq.route(rq.expand_models(request_plans.resolved(requests, stations, user_files)))
     labelled = request_plans.with_site_ids(routed, cat)
+    point = F.min_by(F.struct(F.col("res_lat").alias("lat"), F.col("res_lon").alias("lon")), F.col("request_id"))
     return (labelled.where(F.col("source") == "gridded")
-            .select("site_id", F.col("req_model").alias("model"), F.col("res_lat").alias("lat"),
-                    F.col("res_lon").alias("lon"))
-            .dropDuplicates(["site_id", "model"]))
+            .groupBy("site_id", F.col("req_model").alias("model")).agg(point.alias("_p"))
+            .select("site_id", "model", "_p.lat", "_p.lon"))
 
 
 def _box(model: Column, lat: Column, lon: Column) -> list[Column]:
