@@ -1,0 +1,48 @@
+"""Size-checked broadcasts and the station list bound."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+
+import pytest
+from pyspark.sql import functions as F
+
+from sondekit.operators.joins import broadcast_if_small, fits_in_broadcast
+from sondekit.sources.stations import STATION_LIST_MAX_ROWS, station_catalog
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_broadcast_only_within_the_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        facts = spark.range(1000).withColumn("k", F.col("id") % 50)
+        dim = spark.range(50).withColumnRenamed("id", "k")
+        assert fits_in_broadcast(dim, 50) and not fits_in_broadcast(dim, 49)
+        small = facts.join(broadcast_if_small(dim, max_rows=50), "k")
+        large = facts.join(broadcast_if_small(dim, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.count() == large.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_station_list_beyond_the_bound_is_refused(spark):
+    # A made-up station list one row longer than the bound.
+    rows = spark.range(STATION_LIST_MAX_ROWS + 1).select(
+        F.col("id").alias("line_no"), F.lit(45.0).alias("lat"), F.lit(-75.0).alias("lon"),
+        F.lit(100).cast("int").alias("elev_m"), F.lit(100).cast("int").alias("rdps_elev_m"), F.lit("x").alias("name"),
+        F.lit("CA").alias("country"), F.lit("ON").alias("prov"), F.lit("n").alias("upperair_obs"),
+        F.lit("XXXX").alias("iata_code"), F.lit(None).cast("int").alias("wmo_id"))
+    with pytest.raises(ValueError, match="station list"):
+        station_catalog(rows)
+    assert station_catalog(rows.limit(10)).count() == 10
