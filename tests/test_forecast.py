@@ -190,3 +190,48 @@ def test_inversion_text_rounds_the_stored_value(spark):
     want = [("Inversion: base ~{:.0f} m, top ~{:.0f} m; strength ΔT ≈ {:.1f} °C. "
              "Estimated surface warming to break to top ≈ {:.1f} °C.").format(*r) for r in rows[:2]]
     assert got == want + [NO_INVERSION_TEXT]
+
+
+def _moist_rate(t_k, p_hpa):
+    t_c = t_k - 273.15
+    es = 6.1094 * math.exp(17.625 * t_c / (243.04 + t_c))
+    rs = 0.622 * es / (p_hpa - es)
+    return (287.05 * t_k + 2.501e6 * rs) / (1005.7 + 0.622 * 2.501e6 ** 2 * rs / (287.05 * t_k * t_k))
+
+
+def _fine_moist_adiabat(p0, t0_k, p1, steps=1000):
+    """Saturated ascent from (p0, t0) to p1: RK4 in ln p with many more steps than the job uses."""
+    x, t = math.log(p0), t0_k
+    h = (math.log(p1) - x) / steps
+    for _ in range(steps):
+        k1 = _moist_rate(t, math.exp(x))
+        k2 = _moist_rate(t + h / 2 * k1, math.exp(x + h / 2))
+        k3 = _moist_rate(t + h / 2 * k2, math.exp(x + h / 2))
+        k4 = _moist_rate(t + h * k3, math.exp(x + h))
+        t += h / 6 * (k1 + 2 * k2 + 2 * k3 + k4)
+        x += h
+    return t
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parcel_within_a_millikelvin_of_a_fine_integration(spark, data_root, folder):
+    profiles = forecast.profiles_from(spark, str(data_root / folder))
+    key = lambda r: tuple(r[c] for c in FORECAST_KEY)
+    surface = {}
+    for r in profiles.collect():
+        k = key(r)
+        if k not in surface or r.pressure_hpa > surface[k][0]:
+            surface[k] = (r.pressure_hpa, r.temp_c + 273.15)
+    lcl = {key(r): (r.lcl_pressure_hpa, r.lcl_temp_c + 273.15) for r in forecast.lifting_condensation(profiles).collect()}
+    worst, moist = 0.0, 0
+    for r in forecast.parcel_profile(profiles).collect():
+        k = key(r)
+        p_s, t_s = surface[k]
+        p_lcl, t_lcl = lcl[k]
+        if r.pressure_hpa >= p_lcl:
+            want = t_s * (r.pressure_hpa / p_s) ** 0.2854
+        else:
+            want = _fine_moist_adiabat(p_lcl, t_lcl, float(r.pressure_hpa))
+            moist += 1
+        worst = max(worst, abs(r.parcel_temp_c + 273.15 - want))
+    assert moist > 0 and worst < 1e-3, (moist, worst)
