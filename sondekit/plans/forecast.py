@@ -10,7 +10,7 @@ aggregate reuses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.constants import BARB_TARGET_LEVELS, FORECAST_KEY, HEIGHT_TARGET_LEVELS, KELVIN, RUN_KEY
@@ -216,7 +216,7 @@ def band_filter(profiles: DataFrame, low_hpa: float = 500.0) -> DataFrame:
             .select(*K, "pressure_hpa", "temp_c", "dewpoint_c", "height_m"))
 
 
-def _nearest_levels(levels, targets) -> "F.Column":
+def _nearest_levels(levels, targets) -> Column:
     """The level nearest each target pressure (ties: larger pressure), each level once, from a level array."""
     def nearest(t):
         ranked = F.transform(levels, lambda l: F.struct(F.abs(l["pressure_hpa"].cast("double") - t).alias("d"),
@@ -226,7 +226,7 @@ def _nearest_levels(levels, targets) -> "F.Column":
     return F.array_distinct(F.transform(F.array(*[F.lit(float(t)) for t in targets]), nearest))
 
 
-def _heights_at(levels, targets) -> "F.Column":
+def _heights_at(levels, targets) -> Column:
     """Height at each target pressure from a level array ordered by pressure descending.
 
     Same rule as ``interpolate_heights``: each level brackets with the next one
