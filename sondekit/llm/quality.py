@@ -169,6 +169,11 @@ def score_documents(documents: DataFrame, model: PassageModel, into: str = "scor
     return documents.withColumn(into, scored(F.col("text").cast("string")))
 
 
+def keep_accepted(documents: DataFrame, model: PassageModel, least: float = ACCEPTED) -> DataFrame:
+    """The ``documents`` that score ``least`` or more, in the same columns."""
+    return score_documents(documents, model, "_score").where(F.col("_score") >= least).select(documents.columns)
+
+
 def held_out() -> Column:
     """One document in five, by its id, that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
