@@ -57,7 +57,8 @@ def validate(requests: DataFrame, user_files: DataFrame, as_of: Column | None =
     as_of = as_of if as_of is not None else F.col("submitted_at")
     known = user_files.select(F.col("file_path").alias("_known_path")).distinct()
     req = (requests.withColumn("mode", location_mode())
-           .join(known, F.col("input_file") == F.col("_known_path"), "left"))
+           # Most requests name no file; a key of their own keeps them from meeting in one task.
+           .join(known, F.coalesce("input_file", F.concat(F.lit("\0"), "request_id")) == F.col("_known_path"), "left"))
     as_of_date = F.to_date(as_of)
     kind = kind_norm()
     reason = (F.when(~F.coalesce(kind.isin("obs", "fx"), F.lit(False)), "bad_kind")
@@ -90,23 +91,22 @@ def _with_lookups(requests: DataFrame, catalog: DataFrame, wmo: Column | None =
                   cell: Column | None = None) -> DataFrame:
     """Left-joins the first station by WMO id (``w_``), by code (``c_``) and by 0.1 degree cell (``p_``).
 
-    Only the lookups whose key is given are joined.  Each lookup has at most
-    one row per station, and ``station_catalog`` bounds the list, so they are
-    broadcast; a request whose key is NULL meets no station.
+    Only the lookups whose key is given are joined.  A request whose key is
+    NULL meets no station.
     """
     req = requests
     if wmo is not None:
         by_wmo = _prefixed(first_station_by(catalog, "wmo_id", "_wmo_key"), "_wmo_key", "w_")
-        req = req.withColumn("_id_wmo", wmo).join(F.broadcast(by_wmo), F.col("_id_wmo") == F.col("_wmo_key"), "left")
+        req = req.withColumn("_id_wmo", wmo).join(by_wmo, F.col("_id_wmo") == F.col("_wmo_key"), "left")
     if code is not None:
         by_code = _prefixed(first_station_by(catalog, "code_upper", "_code_key"), "_code_key", "c_")
         req = (req.withColumn("_id_code", code)
-               .join(F.broadcast(by_code), F.col("_id_code") == F.col("_code_key"), "left"))
+               .join(by_code, F.col("_id_code") == F.col("_code_key"), "left"))
     if cell is not None:
         cells = catalog.withColumn("_cell", F.struct("cell_lat", "cell_lon"))
         by_cell = _prefixed(first_station_by(cells, "_cell", "_cell_key"), "_cell_key", "p_").drop("p__cell")
         req = (req.withColumn("_req_cell", cell)
-               .join(F.broadcast(by_cell), F.col("_req_cell") == F.col("_cell_key"), "left"))
+               .join(by_cell, F.col("_req_cell") == F.col("_cell_key"), "left"))
     return req
 
 

@@ -15,7 +15,6 @@ from sondekit.constants import (CANVAS_PX, DEFAULT_BOX_HALF_DEG, LAYER_VARIABLES
                                 REQUIRED_LAYER_VARIABLES, SAMPLE_BOX_HALF_DEG, STANDARD_LEVELS, STEP_H,
                                 TERRAIN_LAYERS, WINDOW_H)
 from sondekit.operators import requests as rq
-from sondekit.operators.joins import broadcast_if_small
 from sondekit.plans import requests as request_plans
 from sondekit.sources import catalogs
 from sondekit.session import checkpoint_root
@@ -284,20 +283,17 @@ def request_key(layer: Column, time_iso: Column, lat: Column, lon: Column, box:
 def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
     """Every point-value request: per site, model and selected time, 11 levels × 4 variables plus terrain.
 
-    The newest usable catalog per model gives the times and layer names;
-    both are bounded by that catalog, so they are broadcast to the sites
-    once their size check passes.  ``newest`` has at most one row per model
-    and ``var_map`` four rows, so they are broadcast as they are.
+    The newest usable catalog per model gives the times and layer names.
     """
     spark = layers.sparkSession
     newest = newest_catalog_per_model(layers)
-    layers_newest = layers.join(F.broadcast(newest.select("catalog_id").distinct()), "catalog_id", "left_semi")
+    layers_newest = layers.join(newest.select("catalog_id").distinct(), "catalog_id", "left_semi")
     times = select_valid_times(model_time_axis(layers_newest)).join(newest, ["catalog_id", "model"], "left_semi")
     choice = choose_layers(variable_layers(isobaric_layers(layers_newest))).join(newest, ["catalog_id", "model"],
                                                                                  "left_semi")
     var_map = spark.createDataFrame(list(PLAN_VARIABLES.items()), "variable string, layer_variable string")
     naming = (level_layer_names(choice).withColumnRenamed("variable", "layer_variable")
-              .join(F.broadcast(var_map), "layer_variable")
+              .join(var_map, "layer_variable")
               .select("catalog_id", "model", "variable", F.col("pressure_hpa").cast("int").alias("pressure_hpa"),
                       "layer_name", "level_dim"))
     terrain = spark.createDataFrame([(m, "GZ", None, layer, None) for m, layer in TERRAIN_LAYERS.items()],
@@ -311,8 +307,8 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
              .withColumn("_point_text", point_text(F.col("lat"), F.col("lon"),
                                                    [F.col(c) for c in ("south", "west", "north", "east")])))
     timed = times.withColumn("time_iso", F.date_format("valid_time", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    planned = (boxed.join(broadcast_if_small(timed), "model")
-               .join(broadcast_if_small(requests_per_time), ["catalog_id", "model"]))
+    planned = (boxed.join(timed, "model")
+               .join(requests_per_time, ["catalog_id", "model"]))
     level_in_key = F.when(F.col("level_dim").isNotNull(), F.col("pressure_hpa"))
     key = F.md5(F.concat_ws("|", "layer_name", "time_iso", "_point_text", level_in_key.cast("string")))
     return planned.select("site_id", "model", "catalog_id", "valid_time", "time_iso", "variable", "pressure_hpa",

@@ -301,7 +301,7 @@ def product_catalog(profiles: DataFrame, stations: DataFrame) -> DataFrame:
                      .agg(F.min_by(F.col("elev_m"), F.col("line_no")).alias("station_elev_m")))
     per = (profiles.groupBy(*K).agg(F.first("forecast_hour").alias("forecast_hour"),
                                     F.min_by(F.col("surface_elev_m"), F.col("pressure_hpa") * -1).alias("_terrain")))
-    joined = per.join(F.broadcast(first_by_code), per.site_id == first_by_code.code_upper, "left")
+    joined = per.join(first_by_code, per.site_id == first_by_code.code_upper, "left")
     model_elev = F.col("_terrain").cast("int")
     model_elev = (F.when((model_elev < 0) & (F.col("station_elev_m") > 0), model_elev + F.col("station_elev_m"))
                   .otherwise(model_elev))

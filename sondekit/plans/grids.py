@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sondekit.constants import NEAREST_SAMPLING_LEVELS
 from sondekit.functions.numeric import cube_value, latest_first_order, raster_value, sample_value
-from sondekit.sources.stations import station_catalog
+from sondekit.sources.stations import first_station_by, station_catalog
 from sondekit.sources.tables import read_table
 
 CANVAS_SIZE = 50
@@ -123,15 +123,13 @@ def grid_station_sampling(cells: DataFrame, stations: DataFrame) -> DataFrame:
 def level_nearest_sampling(cells: DataFrame, levels=NEAREST_SAMPLING_LEVELS) -> DataFrame:
     """For each cube cell and requested level, the value of the nearest available level (ties: larger).
 
-    Copies of a cell level are removed first (a partial aggregate, so they
-    collapse before the shuffle however many there are); a cell's distinct
-    levels are then gathered once (a cube has a fixed, small vertical axis)
-    and every requested level picks from that array.  The missing-value rule
+    A cell's distinct levels are gathered in one aggregate (a cube has a
+    fixed, small vertical axis; copies collapse before the shuffle) and every
+    requested level picks from that array.  The missing-value rule
     runs afterwards, so a bad nearest value leaves a gap.
     """
-    distinct_levels = cells.select("cube_id", "lat", "lon", "pressure_hpa", "value").distinct()
-    per_cell = (distinct_levels.groupBy("cube_id", "lat", "lon")
-                .agg(F.collect_list(F.struct("pressure_hpa", "value")).alias("_levels")))
+    per_cell = (cells.groupBy("cube_id", "lat", "lon")
+                .agg(F.collect_set(F.struct("pressure_hpa", "value")).alias("_levels")))
     req = F.explode(F.array(*[F.lit(int(p)) for p in levels])).alias("requested_hpa")
     staged = per_cell.select("cube_id", "lat", "lon", "_levels", req)
     ranked = F.transform(F.col("_levels"), lambda l: F.struct(
@@ -142,18 +140,17 @@ def level_nearest_sampling(cells: DataFrame, levels=NEAREST_SAMPLING_LEVELS) ->
                          cube_value(best["v"]).alias("value"))
 
 
-def station_codes(stations: DataFrame) -> DataFrame:
-    """Station file line to upper-cased code, the site id of station samples."""
-    return station_catalog(stations).select("line_no", F.col("code_upper").alias("site_id"))
+def sampled_stations(stations: DataFrame) -> DataFrame:
+    """The first station of each code, which is the site id of station samples."""
+    return first_station_by(station_catalog(stations), "code_upper", "site_id").select("site_id", "lat", "lon")
 
 
 def column_samples(cells: DataFrame, stations: DataFrame) -> DataFrame:
     """Whole-column samples at stations, keyed like point samples (site, model, init, valid, variable, level).
 
-    The code lookup has one row per station (size-checked by ``station_catalog``), so it is broadcast.
+    Of several stations with one code, the first in the list is sampled.
     """
-    sampled = sample_grid_nearest(station_catalog(stations).select("line_no", "lat", "lon"), cells, ["line_no"])
-    return (sampled.join(F.broadcast(station_codes(stations)), "line_no")
+    return (sample_grid_nearest(sampled_stations(stations), cells, ["site_id"])
             .select("site_id", "model", "init_time", "valid_time", "variable",
                     F.col("pressure_hpa").cast("int").alias("pressure_hpa"), "value"))
 

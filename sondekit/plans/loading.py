@@ -27,9 +27,6 @@ OBSERVED_URL = "https://weather.uwyo.edu/wsgi/sounding?datetime=%s%%20%s:00:00&i
 STATION_FORECAST_URL = "https://dd.weather.gc.ca/%s/WXO-DD/vertical_profile/forecast/csv/ProgTephi_%s_%s.csv"
 MAP_SERVICE_URL = "https://geo.weather.gc.ca/geomet"
 
-SOUNDING_COLUMNS = ("request_id", "source", "site_id", "model", "init_time", "valid_time", "forecast_hour",
-                    "pressure_hpa", "temp_c", "dewpoint_c", "wind_dir_deg", "wind_speed_ms", "height_m")
-
 
 def request_time(date_col: str = "date", hour_col: str = "hour") -> Column:
     """The requested date and hour as a UTC timestamp."""
@@ -75,28 +72,37 @@ def _source_levels(user_levels: DataFrame, observed: DataFrame, station_fx: Data
     return up.unionByName(ob).unionByName(sf).unionByName(gr)
 
 
-def load_soundings(routed: DataFrame, user_levels: DataFrame, observed: DataFrame, station_fx: DataFrame,
-                   profiles: DataFrame) -> DataFrame:
-    """Canonical levels of every routed request, from the source its route names.
+def load_soundings(routed: DataFrame, rejected: DataFrame, user_levels: DataFrame, observed: DataFrame,
+                   station_fx: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Canonical levels of every request from the source its route names, and what became of the others.
 
-    All sources are stacked under one key (source, key text, key time), so the
-    requests meet their levels in a single equi-join: the routed requests are
-    computed once, and a hot key is split by adaptive skew-join handling.
+    ``status`` is ``loaded`` on level rows.  A request whose source has not landed yet has one row ``waiting``, a
+    rejected one (``request_id``, ``reason``) one row ``rejected``; their level columns are NULL.  All sources are
+    stacked under one key (source, key text, key time), so requests meet their levels in a single equi-join, and a
+    hot key is split by adaptive skew-join handling.  Of several runs for one sounding the latest run id counts.
     """
     src = F.col("source")
+    # Samples carry the plain station code, or the coordinates of a point; site_id may add the station's number.
     key = (F.when(src == "user_file", F.col("input_file"))
            .when(src == "observed", F.col("wmo_id").cast("string"))
            .when(src == "station_forecast", F.col("station_code"))
-           .when(src == "gridded", F.concat_ws("|", "site_id", "req_model")))
+           .when(src == "gridded", F.concat_ws("|", F.coalesce("station_code", "site_id"), "req_model")))
     key_time = F.when(src == "user_file", F.lit(NO_TIME).cast("timestamp")).otherwise(F.col("req_time"))
     r = (routed.where(src.isin("user_file", "observed", "station_forecast", "gridded"))
          .select("request_id", "source", "site_id", F.col("req_model").alias("model"), "req_time",
                  key.alias("_k"), key_time.alias("_t")))
-    joined = r.join(_source_levels(user_levels, observed, station_fx, profiles), ["source", "_k", "_t"])
+    newest = F.max("run_id").over(Window.partitionBy("site_id", "model", "init_time"))
+    profiles = profiles.withColumn("_newest", newest).where("run_id = _newest")
+    joined = r.join(_source_levels(user_levels, observed, station_fx, profiles), ["source", "_k", "_t"], "left")
+    landed = F.col("pressure_hpa").isNotNull()
     init = F.coalesce(F.col("_init"), F.col("req_time"))
-    valid = F.coalesce(F.col("_valid"), F.col("req_time") + F.make_dt_interval(F.lit(0), F.col("forecast_hour")))
-    return joined.select("request_id", "source", "site_id", "model", init.alias("init_time"),
-                         valid.alias("valid_time"), "forecast_hour", *LEVEL_COLUMNS)
+    lead = F.make_dt_interval(F.lit(0), F.coalesce("forecast_hour", F.lit(0)))
+    valid = F.coalesce(F.col("_valid"), F.col("req_time") + lead)
+    served = joined.select("request_id", F.when(landed, "loaded").otherwise("waiting").alias("status"),
+                           F.lit(None).cast("string").alias("reason"), "source", "site_id", "model",
+                           init.alias("init_time"), valid.alias("valid_time"), "forecast_hour", *LEVEL_COLUMNS)
+    refused = rejected.select("request_id", F.lit("rejected").alias("status"), "reason")
+    return served.unionByName(refused, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------------------
@@ -163,10 +169,12 @@ def observed_at_levels(levels: DataFrame, targets=STANDARD_LEVELS) -> DataFrame:
     staged = (levels.select("file_path", "wmo_id", "valid_time", "level_ord", "pressure_hpa", "temp_c")
               .withColumn("_p1", F.lead("pressure_hpa").over(w))
               .withColumn("_t1", F.lead("temp_c").over(w))
+              .withColumn("_last", F.min("pressure_hpa").over(Window.partitionBy("file_path")))
               .where(F.col("_p1").isNotNull() & (F.col("_p1") < F.col("pressure_hpa"))))
     p0, p1 = F.col("pressure_hpa"), F.col("_p1")
-    inside = F.filter(tarr, lambda x: (x <= p0) & (x > p1))
-    rows = staged.select("file_path", "wmo_id", "valid_time", "pressure_hpa", "temp_c", "_p1", "_t1",
+    last = F.col("_last") == p1
+    inside = F.filter(tarr, lambda x: (x <= p0) & ((x > p1) | last & (x == p1)))
+    rows = staged.select("file_path", "wmo_id", "valid_time", "pressure_hpa", "temp_c", "_p1", "_t1", "_last",
                          F.explode(inside).alias("target_hpa"))
     frac = F.log(F.col("pressure_hpa") / F.col("target_hpa")) / F.log(F.col("pressure_hpa") / F.col("_p1"))
     return rows.select("file_path", "wmo_id", "valid_time", F.col("target_hpa").cast("int").alias("pressure_hpa"),
@@ -177,14 +185,13 @@ def forecast_verification(profiles: DataFrame, observed: DataFrame, stations: Da
     """Temperature bias, mean absolute and root-mean-square error per model and lead hour.
 
     Observed soundings are matched to station forecasts through the first
-    station carrying the file's WMO id (a lookup of at most one row per
-    station, size-checked by ``station_catalog``, so broadcast); both sides
+    station carrying the file's WMO id; both sides
     meet at standard levels.
     """
     cat = station_catalog(stations)
     by_wmo = first_station_by(cat, "wmo_id", "_wmo").select(F.col("_wmo").alias("wmo_id"),
                                                             F.col("code_upper").alias("site_id"))
-    obs = (observed_at_levels(observed).join(F.broadcast(by_wmo), "wmo_id")
+    obs = (observed_at_levels(observed).join(by_wmo, "wmo_id")
            .groupBy("site_id", "valid_time", "pressure_hpa").agg(F.avg("obs_temp_c").alias("obs_temp_c")))
     fc = profiles.select("site_id", "model", "init_time", "valid_time", "pressure_hpa", "temp_c")
     err = (fc.join(obs, ["site_id", "valid_time", "pressure_hpa"])
@@ -206,8 +213,9 @@ def _routed_from(spark, base_dir) -> DataFrame:
 
 
 def run_load_soundings(spark, base_dir):
+    requests = [read_table(spark, base_dir, n) for n in ("sounding_requests", "stations", "user_files")]
     return load_soundings(
-        _routed_from(spark, base_dir),
+        _routed_from(spark, base_dir), request_plans.rejected_requests(*requests),
         files.user_profiles(read_table(spark, base_dir, "user_files")),
         files.observed_levels(read_table(spark, base_dir, "obs_files")),
         files.forecast_levels(read_table(spark, base_dir, "fx_files")),

@@ -76,10 +76,9 @@ def rejected_requests(requests: DataFrame, stations: DataFrame, user_files: Data
 
 def with_site_ids(res: DataFrame, cat: DataFrame) -> DataFrame:
     """Adds ``site_id`` and ``site_prefix`` to resolved requests (see ``site_labels``)."""
-    # Codes held by several stations: bounded by the station list, so broadcast.
     shared = (cat.groupBy("code_upper").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
               .select(F.col("code_upper").alias("_shared_code")))
-    res = res.join(F.broadcast(shared), res.station_code == F.col("_shared_code"), "left")
+    res = res.join(shared, res.station_code == F.col("_shared_code"), "left")
     coord = F.format_string("%.2f,%.2f", F.bround("res_lat", 2), F.bround("res_lon", 2))
     site_id = (F.when(F.col("mode") == "file", F.col("input_file"))
                .when(F.col("station_code").isNotNull() & F.col("_shared_code").isNotNull(),

@@ -40,6 +40,6 @@ WITH latest AS (
 )
 SELECT file_path, forecast_hour, pressure_hpa, variable, count(*) AS copies, count(DISTINCT value) AS "values"
 FROM banded
-WHERE variable IN ('TT', 'ES', 'UV', 'WD', 'GZ')
+WHERE variable IS NOT NULL
 GROUP BY file_path, forecast_hour, pressure_hpa, variable
 HAVING count(*) > 1

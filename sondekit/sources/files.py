@@ -161,23 +161,22 @@ def _forecast_cells_in_band(fx_files: DataFrame, hours) -> DataFrame:
 
 
 def _forecast_wide(fx_files: DataFrame, hours) -> DataFrame:
-    """Cells pivoted to one row per file, hour and level, with the number of copies of each variable.
+    """Cells pivoted to one row per file, hour and level; ``repeated`` says that some variable, read or not, came twice.
 
     A conditional aggregate with the variable list fixed up front: one
     hash aggregate, partially applied before the shuffle.
     """
     cells = _forecast_cells_in_band(fx_files, hours)
-    aggs = []
+    aggs = [(F.count("variable") > F.size(F.collect_set("variable"))).alias("repeated")]
     for v in FORECAST_VARIABLES:
         is_v = F.col("variable") == v
         aggs.append(F.max(F.when(is_v, F.col("value"))).alias(v.lower()))
-        aggs.append(F.count_if(is_v).alias(f"n_{v.lower()}"))
     return cells.groupBy("file_path", "station_code", "init_time", "forecast_hour", "pressure_hpa").agg(*aggs)
 
 
 def forecast_duplicate_cells(fx_files: DataFrame, hours=STATION_FORECAST_HOURS) -> DataFrame:
     """Cells (file, hour, level, variable) given more than once, with their copies and distinct values."""
-    cells = _forecast_cells_in_band(fx_files, hours).where(F.col("variable").isin(*FORECAST_VARIABLES))
+    cells = _forecast_cells_in_band(fx_files, hours).where(F.col("variable").isNotNull())
     return (cells.groupBy("file_path", "forecast_hour", "pressure_hpa", "variable")
             .agg(F.count("*").alias("copies"), F.count_distinct("value").alias("values"))
             .where(F.col("copies") > 1))
@@ -186,10 +185,7 @@ def forecast_duplicate_cells(fx_files: DataFrame, hours=STATION_FORECAST_HOURS)
 def forecast_levels(fx_files: DataFrame, hours=STATION_FORECAST_HOURS) -> DataFrame:
     """Wide typed forecast levels per lead hour; cells with copies drop their whole level."""
     wide = _forecast_wide(fx_files, hours)
-    single = F.lit(True)
-    for v in FORECAST_VARIABLES:
-        single = single & (F.col(f"n_{v.lower()}") <= 1)
-    kept = wide.where(single & F.col("tt").isNotNull() & F.col("es").isNotNull())
+    kept = wide.where(~F.col("repeated") & F.col("tt").isNotNull() & F.col("es").isNotNull())
     valid = F.col("init_time") + F.make_dt_interval(F.lit(0), F.col("forecast_hour"))
     return kept.select(
         "file_path", "station_code", "init_time", "forecast_hour", valid.alias("valid_time"), "pressure_hpa",

@@ -6,30 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.functions.numeric import half_even_long
-from sondekit.operators.joins import fits_in_broadcast
 
-# Largest station list the library numbers in one task.  The list is a fixed
-# dimension (a few hundred stations); numbering it in file order takes one
-# un-partitioned window, which is only sound while the list stays this small.
-STATION_LIST_MAX_ROWS = 100_000
+# File lines that one task numbers.
+LINES_PER_RANGE = 10_000
 
 STATION_COLUMNS = ("station_ord", "line_no", "lat", "lon", "elev_m", "rdps_elev_m", "name", "country", "prov",
                    "upperair", "iata_code", "code_upper", "wmo_id", "cell_lat", "cell_lon")
 
 
-def station_catalog(stations: DataFrame) -> DataFrame:
-    """Typed stations with file order, upper-cased code and 0.1 degree cell.
+def in_file_order(stations: DataFrame) -> DataFrame:
+    """Adds ``station_ord``, the place of each station in the file, from 1.
 
-    The station list is a fixed, small dimension, so numbering it with one
-    un-partitioned window is cheap; the size is checked first (a count that
-    stops past the bound), and a list beyond ``STATION_LIST_MAX_ROWS`` is
-    refused rather than gathered into one task.  Lookups broadcast it.
+    Lines are numbered within ranges of the file, and a range starts after all the stations before it.
     """
-    if not fits_in_broadcast(stations, STATION_LIST_MAX_ROWS):
-        raise ValueError(f"station list holds more than {STATION_LIST_MAX_ROWS} rows; it is numbered in one task")
-    order = Window.orderBy("line_no")
-    return stations.select(
-        F.row_number().over(order).cast("long").alias("station_ord"),
+    ranged = stations.withColumn("_range", F.floor(F.col("line_no") / LINES_PER_RANGE))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("line_no"))
+    return (ranged.withColumn("_place", place).join(starts, "_range")
+            .withColumn("station_ord", F.col("_before") + F.col("_place")).select(*stations.columns, "station_ord"))
+
+
+def station_catalog(stations: DataFrame) -> DataFrame:
+    """Typed stations with file order, upper-cased code and 0.1 degree cell."""
+    return in_file_order(stations).select(
+        F.col("station_ord").cast("long").alias("station_ord"),
         F.col("line_no").cast("long").alias("line_no"), "lat", "lon",
         F.col("elev_m").cast("int").alias("elev_m"), F.col("rdps_elev_m").cast("int").alias("rdps_elev_m"),
         "name", "country", "prov",
