@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sondekit.sources import files
 from sondekit.sources.landed import latest_landing
+from sondekit.streaming.tables import FILES_PER_BATCH, run_folder, stream_path
 
 LANDED_FILE_SCHEMA = "file_path string, landed_at timestamp, content string"
 
@@ -37,8 +38,8 @@ def apply_observed_batch(batch: DataFrame, batch_id: int, table_dir: str) -> Non
 
 
 def start_observed_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over a folder where landed-file Parquet batches arrive."""
+                          files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over a folder where Parquet files of landed soundings arrive."""
     stream = (spark.readStream.schema(LANDED_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -58,7 +59,13 @@ def current_observed_levels(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_observed_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Process everything that has landed so far, then return the current table."""
     start_observed_ingest(spark, source_dir, table_dir, checkpoint_dir, files_per_batch).awaitTermination()
     return current_observed_levels(spark, table_dir)
+
+
+def run_observed_ingest_streaming(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``obs_files`` table read as a stream, as the table of levels it leaves."""
+    run = run_folder(spark, "observed-ingest")
+    return run_observed_ingest(spark, stream_path(base_dir, "obs_files"), f"{run}/table", f"{run}/checkpoint")
