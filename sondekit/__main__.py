@@ -15,7 +15,7 @@ import importlib
 
 from sondekit.session import build_session
 
-PLAN_MODULES = ("forecast", "observed", "requests", "catalog", "grids", "loading", "analytics")
+PLAN_MODULES = ("forecast", "observed", "requests", "catalog", "grids", "loading", "responses", "analytics")
 
 
 def jobs() -> dict:

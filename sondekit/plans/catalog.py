@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from sondekit.constants import (CANVAS_PX, DEFAULT_BOX_HALF_DEG, LAYER_VARIABLES, LEVEL_VARIABLES, MODELS,
                                 REQUIRED_LAYER_VARIABLES, SAMPLE_BOX_HALF_DEG, STANDARD_LEVELS, STEP_H,
                                 TERRAIN_LAYERS, WINDOW_H)
-from sondekit.operators import requests as rq
 from sondekit.plans import requests as request_plans
 from sondekit.sources import catalogs
 from sondekit.session import checkpoint_root
-from sondekit.sources.stations import station_catalog
 from sondekit.sources.tables import read_table
 
 # Name fragments of layers that are not on pressure levels.
@@ -143,24 +141,33 @@ def expand_time_token(token: Column) -> Column:
             .otherwise(empty))
 
 
+def _instants(dims: Column) -> Column:
+    """All instants of a layer's ``time`` dimension in one array; empty without one."""
+    tokens = F.coalesce(F.try_element_at(dims, F.lit("time")), F.array().cast("array<string>"))
+    return F.flatten(F.transform(tokens, expand_time_token))
+
+
 def expand_time_extents(layers: DataFrame, keys=("catalog_id", "layer_ord")) -> DataFrame:
     """Every instant of each layer's ``time`` dimension, numbered in token then step order.
 
     The instants of a layer are built as one array and numbered with
     ``posexplode``, so no window or shuffle is needed.
     """
-    tokens = F.coalesce(F.try_element_at(F.col("dims"), F.lit("time")), F.array().cast("array<string>"))
-    instants = F.flatten(F.transform(tokens, expand_time_token))
-    return (layers.select(*keys, F.posexplode(instants).alias("time_ord", "valid_time"))
+    return (layers.select(*keys, F.posexplode(_instants(F.col("dims"))).alias("time_ord", "valid_time"))
             .select(*keys, F.col("time_ord").cast("int").alias("time_ord"), "valid_time"))
 
 
+def _layers_by_model(layers: DataFrame, models) -> DataFrame:
+    """Each layer once per model; ``_hit`` where it can give the model's times."""
+    hit = F.array_contains(name_tokens(F.col("name")), F.col("model")) & F.col("name").contains("PRES_")
+    return (layers.select("catalog_id", "layer_ord", "name", "dims",
+                          F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+            .withColumn("_hit", F.coalesce(hit, F.lit(False))))
+
+
 def time_axis_layers(layers: DataFrame, models=MODELS) -> DataFrame:
     """Per catalog and model, the first layer whose name has the model as a token and contains ``PRES_``."""
-    with_model = layers.select("catalog_id", "layer_ord", "name", "dims",
-                               F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
-    hit = F.array_contains(name_tokens(F.col("name")), F.col("model")) & F.col("name").contains("PRES_")
-    return (with_model.where(hit).groupBy("catalog_id", "model")
+    return (_layers_by_model(layers, models).where("_hit").groupBy("catalog_id", "model")
             .agg(F.min_by(F.struct("layer_ord", "dims"), F.col("layer_ord")).alias("_l"))
             .select("catalog_id", "model", F.col("_l.layer_ord").alias("layer_ord"), F.col("_l.dims").alias("dims")))
 
@@ -172,25 +179,21 @@ def model_time_axis(layers: DataFrame, models=MODELS) -> DataFrame:
 
 def time_axis_errors(layers: DataFrame, models=MODELS) -> DataFrame:
     """Catalog and model pairs without a pressure layer, or whose layer offers no time."""
-    cats = layers.select("catalog_id").distinct()
-    pairs = cats.select("catalog_id", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
-    axis = time_axis_layers(layers, models)
-    counts = (model_time_axis(layers, models).groupBy("catalog_id", "model").agg(F.count("*").alias("times")))
-    out = pairs.join(axis, ["catalog_id", "model"], "left").join(counts, ["catalog_id", "model"], "left")
-    reason = (F.when(F.col("layer_ord").isNull(), F.lit("no pressure-level layer for model"))
-              .when(F.coalesce(F.col("times"), F.lit(0)) == 0, F.lit("no time dimension")))
-    return out.select("catalog_id", "model", reason.alias("error")).where(F.col("error").isNotNull())
+    first = (_layers_by_model(layers, models).groupBy("catalog_id", "model")
+             .agg(F.min_by(F.struct("layer_ord", "dims"), F.when(F.col("_hit"), F.col("layer_ord"))).alias("_l")))
+    reason = (F.when(F.col("_l").isNull(), F.lit("no pressure-level layer for model"))
+              .when(F.size(_instants(F.col("_l.dims"))) == 0, F.lit("no time dimension")))
+    return first.select("catalog_id", "model", reason.alias("error")).where(F.col("error").isNotNull())
 
 
 def select_valid_times(axis: DataFrame, window_h: int = WINDOW_H, step_h: int = STEP_H) -> DataFrame:
     """From the first offered time t0, keep t0, t0 + step, ..., t0 + window that are offered, each once."""
     if window_h < 0 or step_h <= 0:
         raise ValueError("window_h must be >= 0 and step_h > 0")
-    t0 = (axis.where(F.col("time_ord") == 0)
-          .select("catalog_id", "model", F.col("valid_time").alias("_t0")))
+    first = F.max(F.when(F.col("time_ord") == 0, F.col("valid_time"))).over(Window.partitionBy("catalog_id", "model"))
     lead_s = F.unix_seconds("valid_time") - F.unix_seconds("_t0")
     on_stride = (lead_s >= 0) & (lead_s <= window_h * 3600) & (lead_s % (step_h * 3600) == 0)
-    return (axis.join(t0, ["catalog_id", "model"]).where(on_stride)
+    return (axis.withColumn("_t0", first).where(on_stride)
             .select("catalog_id", "model", "valid_time").distinct())
 
 
@@ -198,23 +201,27 @@ def select_valid_times(axis: DataFrame, window_h: int = WINDOW_H, step_h: int =
 # Freshness of landed catalogs and responses.
 
 
-def _with_as_of(df: DataFrame, as_of, time_col: str) -> DataFrame:
-    """Adds ``_as_of``: the given instant, or the table's latest ``time_col`` when none is given.
+def _with_as_of(df: DataFrame, as_of, landed: DataFrame) -> DataFrame:
+    """Adds ``_as_of``: the given instant, or the latest ``fetched_at`` of ``landed`` when none is given.
 
     The latest instant is a one-row aggregate joined on a constant key, which
     plans as a broadcast hash join rather than a driver round trip.
     """
     if as_of is not None:
         return df.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
-    latest = df.agg(F.max(time_col).alias("_as_of")).withColumn("_one", F.lit(1))
+    latest = landed.agg(F.max("fetched_at").alias("_as_of")).withColumn("_one", F.lit(1))
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").drop("_one")
 
 
-def catalog_freshness(layers: DataFrame, as_of=None, ttl_h: int = CATALOG_TTL_H, models=MODELS) -> DataFrame:
-    """Per model, the newest parsed catalog fetched at or before ``as_of``; fresh within ``ttl_h`` hours."""
+def catalog_freshness(layers: DataFrame, landed: DataFrame, as_of=None, ttl_h: int = CATALOG_TTL_H,
+                      models=MODELS) -> DataFrame:
+    """Per model, the newest parsed catalog fetched at or before ``as_of``; fresh within ``ttl_h`` hours.
+
+    ``as_of`` defaults to the latest fetch of all ``landed`` catalogs, whether it parses or not, so a newest
+    catalog that was cut off does not make an old one look fresh."""
     per_catalog = (layers.select("catalog_id", "fetched_at", F.explode(
         F.filter(name_tokens(F.col("name")), lambda t: t.isin(*models))).alias("model")).distinct())
-    staged = _with_as_of(per_catalog, as_of, "fetched_at")
+    staged = _with_as_of(per_catalog, as_of, landed)
     newest = (staged.where(F.col("fetched_at") <= F.col("_as_of"))
               .groupBy("model").agg(F.max_by(F.struct("catalog_id", "fetched_at", "_as_of"),
                                              F.struct("fetched_at", "catalog_id")).alias("_c"))
@@ -240,18 +247,15 @@ def newest_catalog_per_model(layers: DataFrame, models=MODELS) -> DataFrame:
 # The point-sample work list.
 
 
-def gridded_sites(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
+def gridded_sites(routed: DataFrame) -> DataFrame:
     """One (site, model, point) per site and model of valid forecast requests served from gridded models.
 
     Point sites share an id at 0.01 degree, so several requests may carry
     slightly different coordinates; the request with the smallest id gives
     the point, so the work list does not depend on row order.
     """
-    cat = station_catalog(stations)
-    routed = rq.route(rq.expand_models(request_plans.resolved(requests, stations, user_files)))
-    labelled = request_plans.with_site_ids(routed, cat)
     point = F.min_by(F.struct(F.col("res_lat").alias("lat"), F.col("res_lon").alias("lon")), F.col("request_id"))
-    return (labelled.where(F.col("source") == "gridded")
+    return (routed.where(F.col("source") == "gridded")
             .groupBy("site_id", F.col("req_model").alias("model")).agg(point.alias("_p"))
             .select("site_id", "model", "_p.lat", "_p.lon"))
 
@@ -274,10 +278,9 @@ def point_text(lat: Column, lon: Column, box: list[Column]) -> Column:
     return F.concat_ws("|", fmt(lat), fmt(lon), F.concat_ws(",", *[fmt(c) for c in box]))
 
 
-def request_key(layer: Column, time_iso: Column, lat: Column, lon: Column, box: list[Column],
-                level: Column) -> Column:
-    """MD5 of layer, time, point (4 decimals), box and, for a level passed as a dimension, the level."""
-    return F.md5(F.concat_ws("|", layer, time_iso, point_text(lat, lon, box), level.cast("string")))
+def request_key(layer: Column, time_iso: Column, place: Column, level: Column) -> Column:
+    """MD5 of layer, time, point and box (``point_text``) and, for a level passed as a dimension, the level."""
+    return F.md5(F.concat_ws("|", layer, time_iso, place, level.cast("string")))
 
 
 def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
@@ -310,7 +313,7 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
     planned = (boxed.join(timed, "model")
                .join(requests_per_time, ["catalog_id", "model"]))
     level_in_key = F.when(F.col("level_dim").isNotNull(), F.col("pressure_hpa"))
-    key = F.md5(F.concat_ws("|", "layer_name", "time_iso", "_point_text", level_in_key.cast("string")))
+    key = request_key(F.col("layer_name"), F.col("time_iso"), F.col("_point_text"), level_in_key)
     return planned.select("site_id", "model", "catalog_id", "valid_time", "time_iso", "variable", "pressure_hpa",
                           "layer_name", "level_dim", "lat", "lon", "south", "west", "north", "east", "pix_i", "pix_j",
                           key.alias("request_key"))
@@ -339,7 +342,7 @@ def point_values(responses: DataFrame) -> DataFrame:
 
 def response_freshness(responses: DataFrame, as_of=None, ttl_h: int = VALUE_TTL_H) -> DataFrame:
     """Per request key: served from a fresh successful response, or still to fetch."""
-    valued = _with_as_of(point_values(responses), as_of, "fetched_at")
+    valued = _with_as_of(point_values(responses), as_of, responses)
     ok = (F.col("status") == 200) & (F.col("fetched_at") <= F.col("_as_of"))
     # Latest usable fetch; copies landed at the same instant resolve to the larger value, so the pick is stable.
     latest = F.max(F.when(ok, F.struct("fetched_at", "value")))
@@ -408,12 +411,12 @@ def run_level_layer_naming(spark, base_dir):
 
 
 def run_catalog_freshness(spark, base_dir):
-    return catalog_freshness(layers_from(spark, base_dir))
+    return catalog_freshness(layers_from(spark, base_dir), read_table(spark, base_dir, "capabilities"))
 
 
 def run_sample_request_plan(spark, base_dir):
-    r, st, uf = (read_table(spark, base_dir, n) for n in ("sounding_requests", "stations", "user_files"))
-    return sample_request_plan(materialized_layers(spark, base_dir), gridded_sites(r, st, uf))
+    return sample_request_plan(materialized_layers(spark, base_dir),
+                               gridded_sites(request_plans.routed_from(spark, base_dir)))
 
 
 def run_request_cache_keys(spark, base_dir):

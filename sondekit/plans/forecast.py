@@ -170,19 +170,11 @@ def standard_level_heights(profiles: DataFrame, targets=HEIGHT_TARGET_LEVELS) ->
 def resample_winds(levels: DataFrame, keys=K, targets=BARB_TARGET_LEVELS) -> DataFrame:
     """The level nearest each barb target (ties: larger pressure), each chosen level once.
 
-    Levels of one sounding are exploded against the fixed target list and
-    reduced per (sounding, target); both steps stay inside the sounding
-    partitioning, so no extra exchange is planned when the input is already
-    partitioned by the sounding or run key.
+    A sounding's levels are gathered once, a bounded array, and the targets are looked up in it.
     """
-    tarr = F.array(*[F.lit(int(t)) for t in targets])
-    p = F.col("pressure_hpa")
-    rows = levels.select(*keys, p.alias("pressure_hpa"), "wind_speed_ms", "wind_dir_deg",
-                         F.explode(tarr).alias("_target"))
-    dist = F.struct(F.abs(p.cast("double") - F.col("_target")).alias("d"), (-p.cast("double")).alias("neg_p"))
-    chosen = (rows.groupBy(*keys, "_target")
-              .agg(F.min_by(F.struct("pressure_hpa", "wind_speed_ms", "wind_dir_deg"), dist).alias("_c")))
-    return (chosen.select(*keys, "_c.*").dropDuplicates([*keys, "pressure_hpa"])
+    gathered = levels.groupBy(*keys).agg(
+        F.collect_list(F.struct("pressure_hpa", "wind_speed_ms", "wind_dir_deg")).alias("_levels"))
+    return (gathered.select(*keys, F.inline(_nearest_levels(F.col("_levels"), targets)))
             .select(*keys, "pressure_hpa", (F.col("wind_speed_ms") * F.lit(3.6)).alias("wind_speed_kmh"),
                     "wind_dir_deg"))
 

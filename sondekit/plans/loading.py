@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.constants import CANVAS_PX, MS_KMH, STANDARD_LEVELS
-from sondekit.operators import requests as rq
 from sondekit.plans import catalog, forecast
 from sondekit.plans import requests as request_plans
 from sondekit.sources import files
@@ -28,20 +27,6 @@ STATION_FORECAST_URL = "https://dd.weather.gc.ca/%s/WXO-DD/vertical_profile/fore
 MAP_SERVICE_URL = "https://geo.weather.gc.ca/geomet"
 
 
-def request_time(date_col: str = "date", hour_col: str = "hour") -> Column:
-    """The requested date and hour as a UTC timestamp."""
-    text = F.concat(F.regexp_replace(F.trim(date_col), "-", ""), F.lpad(F.trim(hour_col), 2, "0"))
-    return F.try_to_timestamp(text, F.lit("yyyyMMddHH"))
-
-
-def routed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
-    """Valid requests, one row per model, with location, site id, source and requested time."""
-    cat = station_catalog(stations)
-    routed = rq.route(rq.expand_models(request_plans.resolved(requests, stations, user_files)))
-    return (request_plans.with_site_ids(routed, cat)
-            .withColumn("req_time", request_time()))
-
-
 LEVEL_COLUMNS = ("pressure_hpa", "temp_c", "dewpoint_c", "wind_dir_deg", "wind_speed_ms", "height_m")
 
 # Epoch instant standing in for "no time" in the join key of uploads.
@@ -109,53 +94,58 @@ def load_soundings(routed: DataFrame, rejected: DataFrame, user_levels: DataFram
 # Download list.
 
 
+def planned_addresses(plan: DataFrame, service_url: str = MAP_SERVICE_URL) -> DataFrame:
+    """Addresses (``kind``, ``url``) of planned point values, from one pass over the plan.
+
+    Each row asks for its point value.  Terrain can also come as a raster, and the levels of a variable as one
+    column, which only the row of the lowest level asks for.  Coordinates have four decimals; boxes are written
+    latitude first.
+    """
+    width, height = CANVAS_PX
+    top, *_, bottom = sorted(STANDARD_LEVELS)
+    rows = plan.select(
+        "variable", "pressure_hpa", "level_dim", "pix_i", "pix_j", F.url_encode("layer_name").alias("layer"),
+        F.url_encode(F.regexp_replace("layer_name", r"([.]\d+(\.3h)?|_\d+(mb)?)$", "")).alias("column_layer"),
+        F.url_encode("time_iso").alias("time"),
+        *[F.format_string("%.4f", c).alias(c) for c in ("south", "west", "north", "east")])
+    level = F.when(F.col("level_dim").isNotNull(), F.concat(F.lit("&"), "level_dim", F.lit("="), F.col("pressure_hpa")))
+    point = F.concat(
+        F.lit(f"{service_url}?service=WMS&version=1.3.0&request=GetFeatureInfo&layers="), "layer",
+        F.lit("&query_layers="), "layer", F.lit("&crs=EPSG:4326&bbox="), F.concat_ws(",", "south", "west", "north", "east"),
+        F.lit(f"&width={width}&height={height}&info_format=text/plain&time="), "time",
+        F.lit("&i="), F.col("pix_i"), F.lit("&j="), F.col("pix_j"), F.coalesce(level, F.lit("")))
+
+    def coverage(layer: str, form: str) -> Column:
+        return F.concat(F.lit(f"{service_url}?service=WCS&version=2.0.1&request=GetCoverage&coverageId="), layer,
+                        F.format_string("&subset=Lat(%s,%s)&subset=Long(%s,%s)", "south", "north", "west", "east"),
+                        F.lit("&subset=time(%22"), "time", F.lit(f"%22){form}"))
+
+    def address(kind: str, url: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), url.alias("url"))
+
+    raster = coverage("layer", f"&format=image/tiff&size=x({width}),y({height})")
+    column = coverage("column_layer", f"&format=application/x-netcdf&subset=pressure({top},{bottom})")
+    terrain = F.col("variable") == "GZ"
+    wanted = F.array(address("point_value", point), F.when(terrain, address("raster", raster)),
+                     F.when(~terrain & (F.col("pressure_hpa") == bottom), address("column", column)))
+    return rows.select(F.inline(F.array_compact(wanted)))
+
+
 def fetch_manifest(routed: DataFrame, plan: DataFrame, service_url: str = MAP_SERVICE_URL) -> DataFrame:
     """Distinct addresses a downloader must fetch, by kind.
 
     Observed files by (date, hour, WMO id); station forecasts by (date, hour,
-    code); point values for every planned level sample; rasters for terrain;
-    and one column request per site, time and variable over all levels.
-    Boxes are written latitude first.
+    code); and what the planned gridded samples need (``planned_addresses``).
     """
     t = F.col("req_time")
-    obs = (routed.where(F.col("source") == "observed")
-           .select(F.lit("observed").alias("kind"),
-                   F.format_string(OBSERVED_URL, F.date_format(t, "yyyy-MM-dd"), F.date_format(t, "HH"),
-                                   F.col("wmo_id").cast("string")).alias("url")))
-    sfx = (routed.where(F.col("source") == "station_forecast")
-           .select(F.lit("station_forecast").alias("kind"),
-                   F.format_string(STATION_FORECAST_URL, F.date_format(t, "yyyyMMdd"), F.date_format(t, "HH"),
-                                   F.upper("station_code")).alias("url")))
-    w, h = CANVAS_PX
-    bbox = F.concat_ws(",", *[F.col(c).cast("string") for c in ("south", "west", "north", "east")])
-    time_q = F.url_encode(F.col("time_iso"))
-    layer_q = F.url_encode(F.col("layer_name"))
-    level_q = F.when(F.col("level_dim").isNotNull(),
-                     F.concat(F.lit("&"), F.col("level_dim"), F.lit("="), F.col("pressure_hpa").cast("string"))) \
-        .otherwise(F.lit(""))
-    point = (plan.where(F.col("variable") != "GZ")
-             .select(F.lit("point_value").alias("kind"), F.concat(
-                 F.lit(service_url + "?service=WMS&version=1.3.0&request=GetFeatureInfo&layers="), layer_q,
-                 F.lit("&query_layers="), layer_q, F.lit("&crs=EPSG:4326&bbox="), bbox,
-                 F.lit(f"&width={w}&height={h}&info_format=text/plain&time="), time_q,
-                 F.lit("&i="), F.col("pix_i").cast("string"), F.lit("&j="), F.col("pix_j").cast("string"), level_q)
-                 .alias("url")))
-    coverage = lambda layer, extra: F.concat(
-        F.lit(service_url + "?service=WCS&version=2.0.1&request=GetCoverage&coverageId="), layer,
-        F.lit("&subset=Lat("), F.col("south").cast("string"), F.lit(","), F.col("north").cast("string"),
-        F.lit(")&subset=Long("), F.col("west").cast("string"), F.lit(","), F.col("east").cast("string"),
-        F.lit(")&subset=time(%22"), time_q, F.lit("%22)"), extra)
-    raster = (plan.where(F.col("variable") == "GZ")
-              .select(F.lit("raster").alias("kind"),
-                      coverage(layer_q, F.lit(f"&format=image/tiff&size=x({w}),y({h})")).alias("url")))
-    levels = sorted(STANDARD_LEVELS)
-    column = (plan.where(F.col("variable") != "GZ")
-              .withColumn("_base", F.regexp_replace("layer_name", r"([.]\d+(\.3h)?|_\d+(mb)?)$", ""))
-              .select(F.lit("column").alias("kind"),
-                      coverage(F.url_encode("_base"),
-                               F.lit(f"&format=application/x-netcdf&subset=pressure({levels[0]},{levels[-1]})"))
-                      .alias("url")))
-    return obs.unionByName(sfx).unionByName(point).unionByName(raster).unionByName(column).distinct()
+    observed = F.format_string(OBSERVED_URL, F.date_format(t, "yyyy-MM-dd"), F.date_format(t, "HH"),
+                               F.col("wmo_id").cast("string"))
+    station = F.format_string(STATION_FORECAST_URL, F.date_format(t, "yyyyMMdd"), F.date_format(t, "HH"),
+                              F.upper("station_code"))
+    files_wanted = (routed.where(F.col("source").isin("observed", "station_forecast"))
+                    .select(F.col("source").alias("kind"),
+                            F.when(F.col("source") == "observed", observed).otherwise(station).alias("url")))
+    return files_wanted.unionByName(planned_addresses(plan, service_url)).distinct()
 
 
 # ---------------------------------------------------------------------------
@@ -207,15 +197,10 @@ def forecast_verification(profiles: DataFrame, observed: DataFrame, stations: Da
 # ---------------------------------------------------------------------------
 # Jobs over a folder of landed tables.
 
-def _routed_from(spark, base_dir) -> DataFrame:
-    r, st, uf = (read_table(spark, base_dir, n) for n in ("sounding_requests", "stations", "user_files"))
-    return routed_requests(r, st, uf)
-
-
 def run_load_soundings(spark, base_dir):
     requests = [read_table(spark, base_dir, n) for n in ("sounding_requests", "stations", "user_files")]
     return load_soundings(
-        _routed_from(spark, base_dir), request_plans.rejected_requests(*requests),
+        request_plans.routed_from(spark, base_dir), request_plans.rejected_requests(*requests),
         files.user_profiles(read_table(spark, base_dir, "user_files")),
         files.observed_levels(read_table(spark, base_dir, "obs_files")),
         files.forecast_levels(read_table(spark, base_dir, "fx_files")),
@@ -223,7 +208,9 @@ def run_load_soundings(spark, base_dir):
 
 
 def run_fetch_manifest(spark, base_dir):
-    return fetch_manifest(_routed_from(spark, base_dir), catalog.run_sample_request_plan(spark, base_dir))
+    routed = request_plans.routed_from(spark, base_dir)
+    plan = catalog.sample_request_plan(catalog.materialized_layers(spark, base_dir), catalog.gridded_sites(routed))
+    return fetch_manifest(routed, plan)
 
 
 def run_forecast_verification(spark, base_dir):

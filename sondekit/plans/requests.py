@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondekit.constants import CANVAS_PX, MODELS, SAMPLE_BOX_HALF_DEG
@@ -107,6 +107,19 @@ def site_labels(requests: DataFrame, stations: DataFrame, user_files: DataFrame,
     return res.select("request_id", "site_id", "site_prefix", "match_type", "code")
 
 
+def request_time(date_col: str = "date", hour_col: str = "hour") -> Column:
+    """The requested date and hour as a UTC timestamp."""
+    text = F.concat(F.regexp_replace(F.trim(date_col), "-", ""), F.lpad(F.trim(hour_col), 2, "0"))
+    return F.try_to_timestamp(text, F.lit("yyyyMMddHH"))
+
+
+def routed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
+    """Valid requests, one row per model, with location, site id, source and requested time."""
+    cat = station_catalog(stations)
+    routed = rq.route(rq.expand_models(resolved(requests, stations, user_files)))
+    return with_site_ids(routed, cat).withColumn("req_time", request_time())
+
+
 def sample_box_pixels(requests: DataFrame) -> DataFrame:
     """Sample box around each valid point request and the point's pixel on the canvas."""
     m = rq.model_norm()
@@ -131,6 +144,10 @@ def _tables(spark, base_dir, *names):
     return [read_table(spark, base_dir, n) for n in names]
 
 
+def routed_from(spark, base_dir) -> DataFrame:
+    return routed_requests(*_tables(spark, base_dir, "sounding_requests", "stations", "user_files"))
+
+
 def run_request_validation(spark, base_dir):
     r, uf = _tables(spark, base_dir, "sounding_requests", "user_files")
     return request_validation(r, uf)

@@ -118,9 +118,12 @@ def test_point_values_and_freshness(spark):
 
 def test_catalog_freshness(layers, spark):
     lyr, _ = layers
-    rows = {r.model: r for r in catalog.catalog_freshness(lyr, as_of="2024-01-02 05:00:00").collect()}
+    rows = {r.model: r for r in catalog.catalog_freshness(lyr, lyr, as_of="2024-01-02 05:00:00").collect()}
     assert rows["RDPS"].status == "fresh" and rows["RDPS"].catalog_id == "c1"
-    stale = {r.model: r.status for r in catalog.catalog_freshness(lyr, as_of="2024-01-02 05:00:01").collect()}
+    stale = {r.model: r.status for r in catalog.catalog_freshness(lyr, lyr, as_of="2024-01-02 05:00:01").collect()}
     assert stale["RDPS"] == "pending"
-    early = {r.model: r.catalog_id for r in catalog.catalog_freshness(lyr, as_of="2023-12-31 00:00:00").collect()}
+    early = {r.model: r.catalog_id for r in catalog.catalog_freshness(lyr, lyr, as_of="2023-12-31 00:00:00").collect()}
     assert early == {"HRDPS": None, "RDPS": None, "GDPS": None}
+    # A later landing that does not parse still sets the present time.
+    landed = lyr.select("fetched_at").union(spark.createDataFrame([(datetime(2024, 1, 5),)], "fetched_at timestamp"))
+    assert {r.status for r in catalog.catalog_freshness(lyr, landed).collect()} == {"pending"}
