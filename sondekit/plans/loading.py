@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sondekit.constants import CANVAS_PX, MS_KMH, STANDARD_LEVELS
 from sondekit.plans import catalog, forecast
 from sondekit.plans import requests as request_plans
+from sondekit.session import checkpoint_root
 from sondekit.sources import files
 from sondekit.sources.stations import first_station_by, station_catalog
 from sondekit.sources.tables import read_table
@@ -57,6 +58,26 @@ def _source_levels(user_levels: DataFrame, observed: DataFrame, station_fx: Data
     return up.unionByName(ob).unionByName(sf).unionByName(gr)
 
 
+def requested_keys(routed: DataFrame) -> DataFrame:
+    """Routed requests with the key (source, ``_k``, ``_t``) under which their sounding lands."""
+    src = F.col("source")
+    # Samples carry the plain station code, or the coordinates of a point; site_id may add the station's number.
+    key = (F.when(src == "user_file", F.col("input_file"))
+           .when(src == "observed", F.col("wmo_id").cast("string"))
+           .when(src == "station_forecast", F.col("station_code"))
+           .when(src == "gridded", F.concat_ws("|", F.coalesce("station_code", "site_id"), "req_model")))
+    key_time = F.when(src == "user_file", F.lit(NO_TIME).cast("timestamp")).otherwise(F.col("req_time"))
+    return (routed.where(src.isin("user_file", "observed", "station_forecast", "gridded"))
+            .select("request_id", "source", "site_id", F.col("req_model").alias("model"), "req_time",
+                    key.alias("_k"), key_time.alias("_t")))
+
+
+def requested_only(landed: DataFrame, routed: DataFrame, source: str, key: Column, time: Column) -> DataFrame:
+    """The landed rows of soundings that some request asks of ``source``, so that no others are parsed."""
+    wanted = requested_keys(routed).where(F.col("source") == source).select("_k", "_t")
+    return landed.join(wanted, (key.cast("string") == F.col("_k")) & (time == F.col("_t")), "left_semi")
+
+
 def load_soundings(routed: DataFrame, rejected: DataFrame, user_levels: DataFrame, observed: DataFrame,
                    station_fx: DataFrame, profiles: DataFrame) -> DataFrame:
     """Canonical levels of every request from the source its route names, and what became of the others.
@@ -66,16 +87,7 @@ def load_soundings(routed: DataFrame, rejected: DataFrame, user_levels: DataFram
     stacked under one key (source, key text, key time), so requests meet their levels in a single equi-join, and a
     hot key is split by adaptive skew-join handling.  Of several runs for one sounding the latest run id counts.
     """
-    src = F.col("source")
-    # Samples carry the plain station code, or the coordinates of a point; site_id may add the station's number.
-    key = (F.when(src == "user_file", F.col("input_file"))
-           .when(src == "observed", F.col("wmo_id").cast("string"))
-           .when(src == "station_forecast", F.col("station_code"))
-           .when(src == "gridded", F.concat_ws("|", F.coalesce("station_code", "site_id"), "req_model")))
-    key_time = F.when(src == "user_file", F.lit(NO_TIME).cast("timestamp")).otherwise(F.col("req_time"))
-    r = (routed.where(src.isin("user_file", "observed", "station_forecast", "gridded"))
-         .select("request_id", "source", "site_id", F.col("req_model").alias("model"), "req_time",
-                 key.alias("_k"), key_time.alias("_t")))
+    r = requested_keys(routed)
     newest = F.max("run_id").over(Window.partitionBy("site_id", "model", "init_time"))
     profiles = profiles.withColumn("_newest", newest).where("run_id = _newest")
     joined = r.join(_source_levels(user_levels, observed, station_fx, profiles), ["source", "_k", "_t"], "left")
@@ -198,13 +210,20 @@ def forecast_verification(profiles: DataFrame, observed: DataFrame, stations: Da
 # Jobs over a folder of landed tables.
 
 def run_load_soundings(spark, base_dir):
-    requests = [read_table(spark, base_dir, n) for n in ("sounding_requests", "stations", "user_files")]
+    requests, stations, uploads, observed, station_fx, samples = (
+        read_table(spark, base_dir, name)
+        for name in ("sounding_requests", "stations", "user_files", "obs_files", "fx_files", "model_samples"))
+    # Every source is cut to the requests, so they are resolved once and kept in the shared checkpoint folder.
+    checkpoint_root(spark)
+    routed = request_plans.routed_requests(requests, stations, uploads).checkpoint()
+    run = F.concat_ws("|", "site_id", "model")
     return load_soundings(
-        request_plans.routed_from(spark, base_dir), request_plans.rejected_requests(*requests),
-        files.user_profiles(read_table(spark, base_dir, "user_files")),
-        files.observed_levels(read_table(spark, base_dir, "obs_files")),
-        files.forecast_levels(read_table(spark, base_dir, "fx_files")),
-        forecast.profiles_from(spark, base_dir))
+        routed, request_plans.rejected_requests(requests, stations, uploads),
+        files.user_profiles(requested_only(uploads, routed, "user_file", F.col("file_path"),
+                                           F.lit(NO_TIME).cast("timestamp"))),
+        files.observed_levels(requested_only(observed, routed, "observed", *files.observed_path_parts())),
+        files.forecast_levels(requested_only(station_fx, routed, "station_forecast", *files.forecast_path_parts())),
+        forecast.forecast_profiles(requested_only(samples, routed, "gridded", run, F.col("init_time"))))
 
 
 def run_fetch_manifest(spark, base_dir):

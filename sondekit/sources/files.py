@@ -89,20 +89,21 @@ def _data_lines(files: DataFrame, header_line: int, first_data_line: int, keep:
 # Observed soundings.
 
 
+def observed_path_parts() -> tuple[Column, Column]:
+    """WMO id and valid time in an observed file's path."""
+    date, hour, wmo_id = (F.regexp_extract("file_path", OBSERVED_PATH, i) for i in (1, 2, 3))
+    return wmo_id.try_cast("int"), F.try_to_timestamp(F.concat_ws(" ", date, hour), F.lit("yyyy-MM-dd HH"))
+
+
 def observed_lines(obs_files: DataFrame) -> DataFrame:
     """Typed cells of every data line of the latest landing of each observed file (nothing dropped)."""
     latest = latest_landing(obs_files)
     lines = _data_lines(latest, 0, 1, ["file_path", "landed_at"])
     typed = [parse_decimal(_cell(F.col("cells"), F.col("header"), name)).alias(col)
              for name, col in OBSERVED_HEADER.items()]
-    path = F.col("file_path")
-    valid_time = F.try_to_timestamp(F.concat_ws(" ", F.regexp_extract(path, OBSERVED_PATH, 1),
-                                                F.regexp_extract(path, OBSERVED_PATH, 2)),
-                                    F.lit("yyyy-MM-dd HH"))
+    wmo_id, valid_time = observed_path_parts()
     return lines.select(
-        "file_path",
-        F.regexp_extract(path, OBSERVED_PATH, 3).try_cast("int").alias("wmo_id"),
-        valid_time.alias("valid_time"),
+        "file_path", wmo_id.alias("wmo_id"), valid_time.alias("valid_time"),
         F.col("line_pos").cast("long").alias("level_ord"),
         *typed, "landed_at")
 
@@ -130,6 +131,12 @@ def observed_drop_counts(obs_files: DataFrame) -> DataFrame:
 # Station forecasts (long form).
 
 
+def forecast_path_parts() -> tuple[Column, Column]:
+    """Station code and init time in a station-forecast file's path."""
+    date, hour, code = (F.regexp_extract("file_path", FORECAST_PATH, i) for i in (1, 2, 3))
+    return F.upper(code), F.try_to_timestamp(F.concat_ws(" ", date, hour), F.lit("yyyyMMdd HH"))
+
+
 def forecast_cells(fx_files: DataFrame) -> DataFrame:
     """One row per cell line of the latest landing of each station-forecast file.
 
@@ -139,14 +146,11 @@ def forecast_cells(fx_files: DataFrame) -> DataFrame:
     latest = latest_landing(fx_files)
     lines = _data_lines(latest, 1, 3, ["file_path"])
     cell = lambda name: _cell(F.col("cells"), F.col("header"), name)
-    path = F.col("file_path")
-    init_time = F.try_to_timestamp(F.concat_ws(" ", F.regexp_extract(path, FORECAST_PATH, 1),
-                                               F.regexp_extract(path, FORECAST_PATH, 2)),
-                                   F.lit("yyyyMMdd HH"))
+    station_code, init_time = forecast_path_parts()
     hour = parse_decimal(cell("Fcst_Hr"))
     return lines.select(
         "file_path",
-        F.upper(F.regexp_extract(path, FORECAST_PATH, 3)).alias("station_code"),
+        station_code.alias("station_code"),
         init_time.alias("init_time"),
         F.when(hour == F.floor(hour), hour.cast("int")).alias("forecast_hour"),
         parse_decimal(cell("Level")).alias("pressure_hpa"),
