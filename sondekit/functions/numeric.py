@@ -29,16 +29,6 @@ def is_finite(c) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
-def finite_or_null(c) -> Column:
-    x = _col(c)
-    return F.when(is_finite(x), x)
-
-
-def nan_to_null(c) -> Column:
-    x = _col(c)
-    return F.when(~F.isnan(x), x)
-
-
 def cube_value(c) -> Column:
     """Cube rule: only finite values above the nodata floor are kept."""
     x = _col(c)

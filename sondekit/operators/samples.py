@@ -55,12 +55,6 @@ def quality_control(levels: DataFrame) -> DataFrame:
             .withColumn("reject_reason", reject_reason()))
 
 
-def surface_elevation(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:
-    """Each sounding's latest terrain sample (NULL when missing or nodata)."""
-    return (latest_samples_wide(samples.where(F.col("pressure_hpa").isNull() & (F.col("variable") == "GZ")), keys)
-            .select(*keys, F.col("gz").alias("surface_elev_m")))
-
-
 def attach_surface_elevation(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:
     """Assembled levels with the sounding's terrain sample repeated on every level.
 

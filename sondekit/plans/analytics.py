@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sondekit.constants import FORECAST_KEY, STEP_H, WINDOW_H
 from sondekit.functions.numeric import latest_first_order, sample_value
 from sondekit.plans import forecast
-from sondekit.sources.landed import latest_landing
 from sondekit.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
@@ -161,11 +160,6 @@ def duplicate_file_report(obs_files: DataFrame, fx_files: DataFrame) -> DataFram
             .where(F.col("landings") > 1))
 
 
-def landed_versions(files: DataFrame) -> DataFrame:
-    """Latest landing of each path (the version every ingest uses)."""
-    return latest_landing(files)
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of landed tables.
 

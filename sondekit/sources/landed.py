@@ -1,4 +1,4 @@
-"""Landed files: latest version per path, and lines of a whole-file text column."""
+"""Landed files: the latest version of each path."""
 
 from __future__ import annotations
 
@@ -18,25 +18,3 @@ def latest_landing(files: DataFrame, path_col: str = "file_path", time_col: str
     return (files.groupBy(path_col)
             .agg(F.max(F.struct(F.col(time_col).alias("t"), F.col(content_col).alias("c"))).alias("_latest"))
             .select(path_col, F.col("_latest.t").alias(time_col), F.col("_latest.c").alias(content_col)))
-
-
-def split_lines(content) -> "F.Column":
-    """Lines of a text, split on LF or CRLF."""
-    c = F.col(content) if isinstance(content, str) else content
-    return F.split(c, "\r?\n")
-
-
-def explode_lines(df: DataFrame, content_col: str = "content", keep=()) -> DataFrame:
-    """One row per line with its 0-based position in the file."""
-    return df.select(*keep, F.posexplode(split_lines(content_col)).alias("line_no", "line"))
-
-
-def csv_cells(line) -> "F.Column":
-    c = F.col(line) if isinstance(line, str) else line
-    return F.split(c, ",", -1)
-
-
-def cell_by_name(cells, header, name: str) -> "F.Column":
-    """Cell of a split line whose header names it; NULL if the header lacks the column."""
-    pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))

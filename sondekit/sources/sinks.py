@@ -22,6 +22,7 @@ CSV_COLUMNS = (
     ("wind direction_degree", "wind_dir_deg"),
     ("wind speed_kmh", "wind_speed_kmh"),
     ("geopotential height_dm", "height_m"),
+    ("model_surface_elev_dm", "surface_elev_m"),
     ("forecast_hour", "forecast_hour"),
 )
 
@@ -30,15 +31,17 @@ def write_soundings(levels: DataFrame, path: str, fmt: str = "parquet",
                     partition_by: tuple[str, ...] = ("model", "init_date")) -> None:
     """Write sounding levels partitioned by model and init date; only the partitions written are replaced.
 
-    ``fmt="csv"`` writes a header with the upload column names (heights in
-    metres, wind in km/h), readable again by the user-profile reader.
+    ``fmt="csv"`` writes a header with the upload column names and the model's
+    surface elevation (all heights in metres, wind in km/h), readable again by
+    the user-profile reader.
     """
     out = levels.withColumn("init_date", F.date_format("init_time", "yyyyMMdd"))
     if fmt == "csv":
         if "wind_speed_kmh" not in out.columns:
             out = out.withColumn("wind_speed_kmh", F.col("wind_speed_ms") * F.lit(MS_KMH))
         out = out.select(*partition_by, *[F.col(src).alias(name) for name, src in CSV_COLUMNS])
-    writer = (out.repartition(*partition_by).sortWithinPartitions(*partition_by)
+    # Rebalancing keeps few files a partition, yet splits a partition too large for one task.
+    writer = (out.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     if fmt == "csv":
         writer.option("header", True).csv(path)
@@ -49,7 +52,10 @@ def write_soundings(levels: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a result table as Parquet, replacing only the partitions present in ``df``."""
+    """Write a result table as Parquet, replacing only the partitions present in ``df``.
+
+    Without partition columns the whole table is replaced.
+    """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 
-from sondekit.plans import forecast
+from sondekit.plans import forecast, observed
 from sondekit.sources import files
-from sondekit.sources.sinks import read_landed_folder, write_soundings
+from sondekit.sources.sinks import read_landed_folder, write_soundings, write_table
 
 
 def test_csv_soundings_round_trip(spark, small_dir):
@@ -23,6 +24,9 @@ def test_csv_soundings_round_trip(spark, small_dir):
                   for r in profiles.collect())
     assert got == want
     assert landed.where("file_path like 'model=RDPS/%'").count() == landed.count()
+    elevations = lambda df, column: sorted(str(r[0]) for r in df.select(df[column].cast("double")).collect())
+    written = spark.read.option("header", True).csv(out)
+    assert elevations(written, "model_surface_elev_dm") == elevations(profiles, "surface_elev_m")
 
 
 def test_parquet_soundings_keep_partitions(spark, small_dir):
@@ -34,3 +38,14 @@ def test_parquet_soundings_keep_partitions(spark, small_dir):
     assert {"model", "init_date"} <= set(back.columns)
     with pytest.raises(ValueError):
         write_soundings(profiles, out, fmt="xml")
+
+
+@pytest.mark.parametrize("write, column", [
+    (observed.write_observed_levels, "valid_time"), (observed.write_forecast_levels, "init_time"),
+    (lambda df, path: write_table(df, path, ("site",)), "valid_time")])
+def test_writers_replace_only_the_partitions_they_write(spark, write, column):
+    out = tempfile.mkdtemp(prefix="levels-")
+    rows = lambda *r: spark.createDataFrame(r, f"{column} timestamp, site string, temp_c double")
+    write(rows((datetime(2024, 1, 1), "a", 1.0), (datetime(2024, 1, 2), "b", 2.0)), out)
+    write(rows((datetime(2024, 1, 2), "b", 3.0)), out)
+    assert sorted((r["site"], r["temp_c"]) for r in spark.read.parquet(out).collect()) == [("a", 1.0), ("b", 3.0)]
