@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import tiktoken
+import tokenizers
 
 # How byte-level BPE cuts a text before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# ``tiktoken`` keeps a step to go back to for every white-space character of a run, and fails at a million.
+LONG_RUN = 500_000
+LONG_BLANK = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 
 
 def default_tokenizer() -> str:
@@ -32,9 +37,17 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     signs = _byte_of_sign()
     ranks = {bytes(signs[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> tokenizers.Tokenizer:
+    """The same tokenizer run by its own library, which takes white space of any length."""
+    return tokenizers.Tokenizer.from_file(path)
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     """All ids of a text; a special token's own string gives that token's id.  Null reads as empty."""
+    if text and len(text) >= LONG_RUN and LONG_BLANK.search(text):
+        return load_tokenizer(encoding.name).encode(text, add_special_tokens=False).ids
     return encoding.encode(text, allowed_special="all") if text else []

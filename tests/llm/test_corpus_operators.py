@@ -161,3 +161,15 @@ def test_token_ids_equal_those_of_the_tokenizers_library(odd):
     other = tokenizers.Tokenizer.from_file(path)
     texts = [row["text"] or "" for row in odd.collect()] + ["end<|endoftext|> it's  two   blanks\r\n\n don't 12,5 "]
     assert [encode(load_encoding(path), t) for t in texts] == [other.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_white_space_of_any_length_is_encoded(blank):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoding = load_encoding(default_tokenizer())
+    text = "before" + blank * 1_500_000 + "after <|endoftext|>"
+    ids = encode(encoding, text)
+    assert encoding.decode(ids) == text
+    assert ids[-1] == encode(encoding, "<|endoftext|>")[0]
+    assert ids[:1000] == encode(encoding, "before" + blank * 400_000 + "after")[:1000]
