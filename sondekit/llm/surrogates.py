@@ -43,7 +43,11 @@ DIGITS = re.compile(r"""(?<![\w.])(?:
     (?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
   | (?P<card>\d(?:[ -]?\d){12,18}(?![\w-]))
   | (?P<ssn>\d{3}-\d\d-\d{4}(?![\w-]))
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)[ .-]?)?\d{2,12}(?:[ .-]\d{2,5}){0,4}(?![\w])))""", re.X | re.A)
+  | (?P<phone>(?:
+        \+(?!\d+\.\d+[ ]\d+\.\d)\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{1,5}[ ]?/)?(?:[ .-]?\d){4,12}  # not decimals in a row
+      | \(\d{1,5}\)(?:[ ]?/)?(?:[ .-]?\d){4,12}
+      | 0\d{1,5}(?:[ ]?/[ ]?|[ .-])\d(?:[ .-]?\d){4,11}
+      | \d{2,12}(?:[ .-]\d{2,12}){0,4})(?!\w)))""", re.X | re.A)
 IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
 TITLED = re.compile(rf"(?<!\w)(?:{TITLES})\.? +{CAPITALISED}(?: {CAPITALISED})?(?!\w)")
@@ -145,8 +149,9 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "iban") for m in IBAN.finditer(text)]
     for m in DIGITS.finditer(text):
         n = sum(c.isdigit() for c in m[0])
-        if m.lastgroup != "phone" or 7 <= n <= 15 and m[0][0] in "+(" or (
-                10 <= n <= 15 and not m[0].isdigit() and not DATE.match(m[0])):
+        # With a country or area code in front seven digits make a number, after a leading 0 nine, else ten.
+        if m.lastgroup != "phone" or n >= 7 and m[0][0] in "+(" or (
+                10 - (m[0][0] == "0") <= n <= 15 and not m[0].isdigit() and not DATE.match(m[0])):
             found.append((*m.span(), m.lastgroup))
     found += [(*m.span(), "name") for m in TITLED.finditer(text)]
     for m in CAPITALISED_RUN.finditer(text):  # a common first name with the word after it

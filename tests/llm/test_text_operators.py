@@ -62,6 +62,24 @@ def test_surrogates_stay_distinct_and_keep_their_kind():
     assert surrogates.surrogate("phone", "+1 (017) 555-7713", "key")[:4] == "+1 ("
 
 
+@pytest.mark.parametrize("number", [
+    # Made-up numbers in German, French, British and American writing.
+    "+49 30 1234567", "+49 (0)30 1234567", "+49 30 / 1234567", "030 1234567", "030/1234567", "030 123456", "(030) 1234567",
+    "+33 6 12 34 56 78", "+33.6.12.34.56.78", "06 12 34 56 78", "+33 (0)6 12 34 56 78",
+    "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "(020) 7946 0958", "+44 7700 900123",
+    "+1 (017) 555-7713", "212-555-0199", "+1.2125550199", "+493012345678"])
+def test_whole_phone_numbers_are_found(number):
+    text = f"Call {number}, or write."
+    assert [(text[a:b], kind) for a, b, kind in surrogates.entities(text)] == [(number, "phone")]
+    assert surrogates.surrogate("phone", number, "key") != number
+
+
+@pytest.mark.parametrize("text", ["on 01.02.2024 10.30", "at 2024-01-15 12", "from +12.5 13.7 14.2 to 9", "01/02/2024 12", "1234567 people",
+                                  "+5 to 10"])
+def test_other_numbers_are_no_phone_numbers(text):
+    assert surrogates.entities(text) == []
+
+
 def test_personal_data_is_replaced_alike_in_every_document(spark, odd, empty):
     # Made-up contact data.
     texts = ["Write to jo.doe@mail.example.com or +1 (212) 555-0199.", "jo.doe@mail.example.com wrote from 10.1.2.3"]
