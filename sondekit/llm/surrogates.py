@@ -19,17 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sondekit.llm.first_names import FIRST_NAMES
 from sondekit.sources.tables import read_table
 
 KINDS = ("email", "iban", "ip", "card", "ssn", "phone", "name")
 DEFAULT_KEY = "sondekit"
 
-# Common first names by gender and script.
-FIRST_NAMES = (
-    "anna maria julia laura sarah emma sophie claire marie elena lucia carmen isabel mary linda susan karen lisa nancy emily".split(),
-    "john james robert michael david peter paul thomas martin hans pierre jean luis carlos jose juan mark daniel lucas simon".split(),
-    "анна мария елена ольга наталья ирина татьяна светлана екатерина юлия".split(),
-    "иван сергей алексей дмитрий андрей михаил николай владимир павел олег".split())
 NAME_LISTS = {name: names for names in FIRST_NAMES for name in names}
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Г-н|Г-жа"
 
@@ -49,9 +44,16 @@ DIGITS = re.compile(r"""(?<![\w.])(?:
       | 0\d{1,5}(?:[ ]?/[ ]?|[ .-])\d(?:[ .-]?\d){4,11}
       | \d{2,12}(?:[ .-]\d{2,12}){0,4})(?!\w)))""", re.X | re.A)
 IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
-CAPITALISED = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
+CAPITALISED = r"(?:[^\W\d_a-zà-ÿа-яα-ωά-ώ]['’])?[^\W\d_a-zà-ÿа-яα-ωά-ώ][^\W\d_]+(?:-[^\W\d_a-zà-ÿа-яα-ωά-ώ][^\W\d_]+)*"
+INITIAL = r"[^\W\d_a-zà-ÿа-яα-ωά-ώ]\."
 TITLED = re.compile(rf"(?<!\w)(?:{TITLES})\.? +{CAPITALISED}(?: {CAPITALISED})?(?!\w)")
-CAPITALISED_RUN = re.compile(rf"(?<!\w){CAPITALISED}(?: {CAPITALISED})+(?!\w)")
+CAPITALISED_RUN = re.compile(rf"(?<!\w){CAPITALISED}(?: {INITIAL})*(?: {CAPITALISED})+(?!\w)")
+# What announces a name; after the second kind often stands something else, so there a name has two words or more.
+CUED = re.compile(rf"""(?<!\w)(?:
+    (?:(?:[Ff]ull|[Ff]irst|[Ll]ast)[ ])?[Nn]ame|[Ss]urname|Vorname|Nachname|Nom|Prénom|Nombre|Apellidos?|Nome|Cognome|Имя|Фамилия|ФИО
+        )[ ]?:[ ]*(?P<name>{CAPITALISED}(?:[ ](?:{INITIAL}|{CAPITALISED})){{0,3}})(?!\w)
+  | (?<!\w)(?:[Cc]ontact(?:[ ][Pp]erson)?|[Aa]uthor|Attn|Kontakt|Ansprechpartner(?:in)?|Autore?|Auteur|Contacto|Контакт|Автор
+        )[ ]?:[ ]*(?P<person>{CAPITALISED}(?:[ ]{INITIAL})*(?:[ ]{CAPITALISED}){{1,3}})(?!\w)""", re.X)
 DATE = re.compile(r"\d{4}-\d\d-\d\d(?!\d)|\d\d?[.-]\d\d?[.-]\d{4}(?!\d)", re.A)
 
 
@@ -130,7 +132,7 @@ def surrogate(kind: str, text: str, key: str) -> str:
     if kind == "name":
         title = re.match(rf"(?:{TITLES})\.? +", text)
         start = title.end() if title else 0
-        return text[:start] + " ".join(_name_part(word, key) for word in text[start:].split(" "))
+        return text[:start] + re.sub(r"[^ -]+", lambda word: _name_part(word[0], key), text[start:])
     if kind == "email":  # the top-level domain stays
         body, dot, top = text.rpartition(".")
         return (in_case_of(reshaped(body.lower(), key), body) if len(body.lower()) == len(body) else reshaped(body, key)) + dot + top
@@ -154,12 +156,19 @@ def entities(text: str) -> list[tuple[int, int, str]]:
                 10 - (m[0][0] == "0") <= n <= 15 and not m[0].isdigit() and not DATE.match(m[0])):
             found.append((*m.span(), m.lastgroup))
     found += [(*m.span(), "name") for m in TITLED.finditer(text)]
-    for m in CAPITALISED_RUN.finditer(text):  # a common first name with the word after it
-        start, words = m.start(), m[0].split(" ")
-        for word, following in zip(words, words[1:]):
-            if word.lower() in NAME_LISTS:
-                found.append((start, start + len(word) + 1 + len(following), "name"))
-            start += len(word) + 1
+    found += [(*m.span(m.lastgroup), "name") for m in CUED.finditer(text)] if ":" in text else []
+    for m in CAPITALISED_RUN.finditer(text):  # common first names and initials with the word after them
+        start, first = m.start(), None
+        for word in m[0].split(" "):
+            end = start + len(word)
+            if word.partition("-")[0].lower() in NAME_LISTS or first is not None and word.endswith("."):
+                first = start if first is None else first
+                if end == m.end() and first < start:
+                    found.append((first, end, "name"))
+            elif first is not None:
+                found.append((first, end, "name"))
+                first = None
+            start = end + 1
     kept, end = [], 0
     for a, b, kind in sorted(found, key=lambda x: (x[0], KINDS.index(x[2]))):
         if a >= end:

@@ -74,9 +74,27 @@ def test_whole_phone_numbers_are_found(number):
     assert surrogates.surrogate("phone", number, "key") != number
 
 
-@pytest.mark.parametrize("text", ["on 01.02.2024 10.30", "at 2024-01-15 12", "from +12.5 13.7 14.2 to 9", "01/02/2024 12", "1234567 people",
+@pytest.mark.parametrize("text, name", [
+    # Made-up people.
+    ("so Jennifer Wilson said", "Jennifer Wilson"), ("that William H. Brown came", "William H. Brown"),
+    ("mit Jürgen Müller-Lang dort", "Jürgen Müller-Lang"), ("chez Jean-Pierre Dubois hier", "Jean-Pierre Dubois"),
+    ("con Juan Carlos Ortega ayer", "Juan Carlos Ortega"), ("это Виктория Петрова там", "Виктория Петрова"),
+    ("by Kevin O'Hara now", "Kevin O'Hara"), ("with William James today", "William James"),
+    ("Name: Xanthor Quibble, 40", "Xanthor Quibble"), ("Name: Xanthor", "Xanthor"), ("Contact: Xanthor Quibble", "Xanthor Quibble")])
+def test_names_without_a_title_are_found(text, name):
+    assert [(text[a:b], kind) for a, b, kind in surrogates.entities(text)] == [(name, "name")]
+    new = surrogates.surrogate("name", name, "key")
+    assert not set(name.split()) & set(new.split())
+
+
+def test_each_first_name_stands_in_one_list():
+    names = [name for names in surrogates.FIRST_NAMES for name in names]
+    assert len(set(names)) == len(names)
+
+
+@pytest.mark.parametrize("text", ["Contact: Sales", "The Old Mill", "on 01.02.2024 10.30", "at 2024-01-15 12", "from +12.5 13.7 14.2 to 9", "01/02/2024 12", "1234567 people",
                                   "+5 to 10"])
-def test_other_numbers_are_no_phone_numbers(text):
+def test_other_words_and_numbers_stay(text):
     assert surrogates.entities(text) == []
 
 
