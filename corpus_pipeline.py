@@ -36,8 +36,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target shares of the domains ask for."""
-    return mixing.mix(docs, mixing.label_domains(read_table(spark, sf_dir, "labels")))
+    """Documents as often as the target shares of the domains ask for; what is left of the poor ones is not repeated."""
+    return mixing.mix(docs, mixing.label_domains(read_table(spark, sf_dir, "labels")), capped=("poor",))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

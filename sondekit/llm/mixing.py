@@ -84,11 +84,12 @@ def rate_of(domains: Column, steps: list[list[float]]) -> Column:
     return rate
 
 
-def fit_rates(scored: DataFrame, shares: list[float], whole: int) -> list[list[float]]:
+def fit_rates(scored: DataFrame, shares: list[float], whole: int, capped: tuple[int, ...] = ()) -> list[list[float]]:
     """Steps after which the expected tokens of the domains stand as ``shares``, with domain ``whole`` as large as it is.
 
     ``scored`` has ``tokens`` and ``domains``, and should be cheap to read again.  Errors are measured against
     a domain's tokens at rate 1, which makes 1 the right step length.  A domain without tokens is left out.
+    ``capped`` domains get no more tokens than they have, even where their share asks for more.
     """
     def expected(steps: list[list[float]]) -> np.ndarray:
         taken = F.col("tokens") * rate_of(F.col("domains"), steps)
@@ -100,6 +101,8 @@ def fit_rates(scored: DataFrame, shares: list[float], whole: int) -> list[list[f
     if not held[whole]:
         return []
     wanted, steps = np.array(shares) / shares[whole] * first[whole], []
+    for k in capped:
+        wanted[k] = min(wanted[k], first[k])
     while len(steps) < MAX_STEPS and np.abs(now - wanted)[held].sum() > TOLERANCE * wanted.sum():
         steps.append(np.where(held, (now - wanted) / np.where(held, first, 1), 0).tolist())
         now = expected(steps)
@@ -107,12 +110,12 @@ def fit_rates(scored: DataFrame, shares: list[float], whole: int) -> list[list[f
 
 
 def mixing_columns(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS,
-                   whole: str = "clean") -> tuple[DataFrame, list[list[float]], Column]:
+                   whole: str = "clean", capped: tuple[str, ...] = ()) -> tuple[DataFrame, list[list[float]], Column]:
     """The scored documents (``doc_id``, ``tokens``, ``domains``), the fitted steps, and the domains of a ``text`` column."""
     names = list(targets)
     domains = posteriors(F.col("text"), *learn_domains(documents, labelled, names))
     scored = cut(documents.select("doc_id", token_count(F.col("text")).alias("tokens"), domains.alias("domains")))
-    return scored, fit_rates(scored, list(targets.values()), names.index(whole)), domains
+    return scored, fit_rates(scored, list(targets.values()), names.index(whole), tuple(map(names.index, capped))), domains
 
 
 def copies(rate: Column) -> Column:
@@ -133,9 +136,12 @@ def rate_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str,
                          rate.alias("rate"), copies(rate).alias("copies"))
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, whole: str = "clean") -> DataFrame:
-    """``documents`` with each row as often as its rate says, in the same columns."""
-    _, steps, domains = mixing_columns(documents, labelled, targets, whole)
+def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, whole: str = "clean",
+        capped: tuple[str, ...] = ()) -> DataFrame:
+    """``documents`` with each row as often as its rate says, in the same columns.
+
+    A domain in ``capped`` may shrink to its target but is never repeated to reach it."""
+    _, steps, domains = mixing_columns(documents, labelled, targets, whole, capped)
     times = copies(rate_of(F.col("_domains"), steps))
     return (documents.withColumn("_domains", domains)
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), times)))

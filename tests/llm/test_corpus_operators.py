@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sondekit.llm import mixing, packing, sharding, simhash, topk
 from sondekit.llm.components import connected_components
 from sondekit.llm.tokens import default_tokenizer, encode, load_encoding
@@ -78,6 +79,19 @@ def test_mixing_meets_the_targets(spark, odd, empty):
     assert mixing.mix(empty, labelled, targets, "sea").count() == 0
 
 
+def test_the_pipeline_does_not_repeat_the_poor_documents_left(spark, tmp_path):
+    # Made-up documents: four poor ones, 0.2 % of all, and enough toxic ones.
+    r = random.Random(8)
+    words = {"clean": "wave tide ship port".split(), "toxic": "bile venom spite scorn".split(), "poor": "%%% $$$ ### |||".split()}
+    kinds = ["poor"] * 4 + ["toxic"] * 60 + ["clean"] * 1936
+    documents = spark.createDataFrame([(i, " ".join(r.choices(words[k], k=40))) for i, k in enumerate(kinds)], "doc_id long, text string")
+    labels = [(i, int(k == "toxic"), int(k != "poor")) for i, k in enumerate(kinds)]
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    mixed = corpus_pipeline.mix_domains(spark, documents, str(tmp_path))
+    assert mixed.where("doc_id < 4").count() <= 4
+    assert mixed.where("doc_id >= 64").count() == pytest.approx(1936, rel=0.01)
+
+
 @pytest.mark.parametrize("low, high", [(-9, 9), (-2, 2), (10 ** 8, 10 ** 9)])
 def test_top_k_equals_scoring_every_row(spark, monkeypatch, low, high):
     monkeypatch.setattr(topk, "LANE_ROWS", 150)
