@@ -2,13 +2,16 @@
 
 Three patterns always count.  Beside them, every long run of key-like characters that mixes letters
 and digits is a candidate.  A character-level convolutional network reads the candidate with the
-text around it.  It learns from findings that carry a verdict, its scores are calibrated on
+text around it.  It learns keys from what the patterns find, shown without the keyword before them,
+and harmless runs from host names, paths and numbered words.  Its scores are calibrated on
 findings it did not see, and the threshold is the highest that still keeps a set recall there.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +30,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 ASSIGNED_CHARS = 8
+# Host names, paths and words with numbers: every part between signs is a word, a number, or a word and a short number.
+HARMLESS = re.compile(r"[+/_.=-]*(?:(?:[A-Za-z]{1,20}\d{0,4}|\d{1,8}[a-z]{0,2})(?:[+/_.=-]+|$))+")
 
 # What the network reads: the end of the text before the candidate, its beginning, and the text after it.
 BEFORE, INSIDE, AFTER = 24, 40, 8
@@ -134,19 +139,42 @@ def fit(windows: list[str], verdicts: np.ndarray, recall: float = RECALL, seed:
         model.slope -= 0.5 * (error * raw).mean() / (1 + (raw * raw).mean())
         model.shift -= 0.5 * error.mean()
     secret = np.sort(model.scores([w for w, t, v in zip(windows, test, verdicts) if t and v]))
-    model.threshold = max(0.5, float(secret[int(len(secret) * (1 - recall))]))
+    model.threshold = float(secret[int(len(secret) * (1 - recall))])
     return model
 
 
+def in_all_letters(key: str) -> str:
+    """A key of the same length and signs from all letters and digits, always the same one for a key."""
+    chosen = random.Random(key)
+    return "".join(chosen.choice(string.ascii_letters + string.digits) if c.isalnum() else c for c in key)
+
+
+def verdicts(text: str) -> list[tuple[str, int]]:
+    """Windows of a text to learn from, with 1 for a secret and 0 for a harmless run; all other candidates are left out.
+
+    A secret is shown without its keyword, as keys with one are found anyway, and once more in all letters, as many
+    known keys are hexadecimal and others are not."""
+    known, rows, done = pattern_spans(text), [], 0
+    for start, end, kind in known:
+        if start >= done:
+            value = ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
+            if candidates(value) == [(0, len(value))] and not HARMLESS.fullmatch(value):
+                end += kind == "assign" and text.startswith(('"', "'"), end)  # the opening quote goes with the keyword
+                before, after = text[max(0, start - BEFORE):start], text[end:end + AFTER]
+                rows += [(window(before + key + after, len(before), len(before) + len(key)), 1)
+                         for key in (value, in_all_letters(value))]
+        done = max(done, end)
+    return rows + [(window(text, a, b), 0) for a, b in candidates(text)
+                   if HARMLESS.fullmatch(text, a, b) and not any(x < b and a < y for x, y, _ in known)]
+
+
 def findings(documents: DataFrame) -> DataFrame:
-    """Candidates of whole texts with a verdict: ``window`` and ``secret``, 1 where a fixed pattern covers it."""
+    """What whole texts give to learn from: ``window`` and ``secret``, 1 for a secret and 0 for a harmless run."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in filter(None, batch.column(0).to_pylist()):
-                if runs := candidates(text):
-                    known = pattern_spans(text)
-                    rows += [(window(text, a, b), int(any(x < b and a < y for x, y, _ in known))) for a, b in runs]
+                rows += verdicts(text)
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.int64())], names=["window", "secret"])
 
