@@ -42,12 +42,14 @@ def passage_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, first = np.cumsum(lengths) - lengths, np.cumsum(passages) - passages
     counts = np.zeros((passages.sum(), BUCKETS), np.float32)
     if len(codes):
-        next_codes = np.concatenate([codes[1:], codes[-1:]])
-        third = np.concatenate([codes[2:], codes[-2:]])[:len(codes)]
+        at = np.arange(len(codes)) - np.repeat(starts, lengths)
+        left = np.repeat(lengths, lengths) - at
+        # Behind the end of a text stands 0, whatever text comes next.
+        next_codes = np.where(left > 1, np.roll(codes, -1), np.uint32(0))
+        third = np.where(left > 2, np.roll(codes, -2), np.uint32(0))
         hashed = codes * np.uint32(2654435761) ^ next_codes * np.uint32(2246822519) ^ third * np.uint32(3266489917)
         hashed ^= hashed >> np.uint32(15)
         hashed *= np.uint32(739982445)
-        at = np.arange(len(codes)) - np.repeat(starts, lengths)
         cell = (np.repeat(first, lengths) + at // PASSAGE_CHARS) * BUCKETS + (hashed >> np.uint32(23)).astype(np.int64)
         counts = np.bincount(cell, minlength=counts.size).reshape(counts.shape).astype(np.float32)
     return np.minimum(255, np.sqrt(counts) * 8).astype(np.uint8), passages

@@ -153,6 +153,28 @@ def test_the_network_learns_what_stands_before_a_key(spark, odd, empty):
     assert secrets.corpus_model(empty) is None
 
 
+def test_keys_without_a_keyword_are_found():
+    # Made-up credentials in made-up text.
+    r = random.Random(9)
+    prose = lambda: " ".join(r.choices("the river runs past old mills and quiet farms".split(), k=6))
+    harmless = lambda: r.choice(("mail{}.example.com", "/usr/share/doc/part{}", "chapter-{}-of-the-book")).format(r.randrange(99))
+    texts = [f'{prose()} token = "{r.getrandbits(160):040x}" {prose()} {harmless()} {prose()}' for _ in range(600)]
+    rows = [row for text in texts for row in secrets.verdicts(text)]
+    model = secrets.fit([w for w, _ in rows], np.array([v for _, v in rows]))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = [start + "".join(r.choices(letters, k=36)) for start in ("ghp_", "wJa7") for _ in range(50)]
+    found = [secrets.all_spans(f"{prose()} {key} {prose()}", model) for key in keys]
+    assert np.mean([len(x) == 1 and x[0][2] == "model" for x in found]) > 0.9
+    assert np.mean([bool(secrets.all_spans(f"{prose()} {harmless()} {prose()}", model)) for _ in range(100)]) < 0.05
+
+
+def test_a_text_is_encoded_alike_alone_and_between_others():
+    texts = ["", "a", "ab", "abc", "x" * 513, "漢", "the sea"]
+    together, passages = quality.passage_counts(texts)
+    alone = np.concatenate([quality.passage_counts([t])[0] for t in texts])
+    assert (together == alone).all() and passages.sum() == len(alone)
+
+
 def test_quality_is_learned_from_passages_and_holds_on_unseen_documents(spark, odd, empty):
     # Made-up documents: poor ones hold some passages of signs among good prose.
     r = random.Random(3)
