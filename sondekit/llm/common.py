@@ -36,3 +36,11 @@ def number_within(kept: DataFrame, group: str, into: str) -> DataFrame:
             .join(cells, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_cell") == F.col("_of")))
             .withColumn(into, F.col("_first") + F.col("_place"))
             .select(*kept.columns, into))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes for ``df`` to have no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
