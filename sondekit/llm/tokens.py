@@ -51,3 +51,12 @@ def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     if text and len(text) >= LONG_RUN and LONG_BLANK.search(text):
         return load_tokenizer(encoding.name).encode(text, add_special_tokens=False).ids
     return encoding.encode(text, allowed_special="all") if text else []
+
+
+def encode_plain(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """All ids of a text, in which a special token's own string is ordinary text."""
+    if len(text) >= LONG_RUN and LONG_BLANK.search(text):
+        tokenizer = tokenizers.Tokenizer.from_file(encoding.name)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
+    return encoding.encode_ordinary(text)
