@@ -1,9 +1,7 @@
 """Sounding requests: validation, location matching, domain check, model expansion and routing.
 
-Each rule is a column expression evaluated on every request; the station
-dimension is broadcast: it is a list of a few hundred rows, and
-``station_catalog`` refuses a list beyond its size bound, so every lookup
-table derived from it (at most one row per station) is bounded too.
+Each rule is a column expression evaluated on every request.  Stations are found through one table that is
+keyed by WMO number, code and 0.1 degree cell, of which a request uses one.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondekit.constants import MODEL_DOMAINS, MODELS, REQUEST_HOURS
-from sondekit.sources.stations import first_station_by
+from sondekit.operators.diagnostics import fixed_text
 
 # Request rules, in the order they are tested; the first broken one tags the request.
 REQUEST_RULES = ("bad_kind", "bad_hour", "bad_model", "file_not_found", "bad_station_id", "no_location",
@@ -75,63 +73,54 @@ def validate(requests: DataFrame, user_files: DataFrame, as_of: Column | None =
     return req.withColumn("reject_reason", reason).drop("_known_path")
 
 
-def _id_keys(sid) -> tuple[Column, Column]:
-    """Lookup keys of a station id: a WMO number when all digits, else an upper-cased code."""
-    digits = sid.rlike(r"^[0-9]+$")
-    return F.when(digits, sid.try_cast("long")), F.when(~digits & (F.length(sid) > 0), F.upper(sid))
+# What a station can be looked up by, in the order of ``station_lookup``'s keys.
+LOOKUPS = ("wmo", "code", "cell")
 
 
-def _cell_key(lat: Column, lon: Column) -> Column:
-    """The 0.1 degree cell of a point (coordinates times 10, rounded half to even); NULL without both."""
-    cell = F.struct(F.rint(lat * 10).cast("long").alias("cell_lat"), F.rint(lon * 10).cast("long").alias("cell_lon"))
-    return F.when(lat.isNotNull() & lon.isNotNull(), cell)
+def _lookup_key(kind: str, *parts: Column) -> Column:
+    """Key text of one kind of lookup; NULL if any part is."""
+    return F.concat(F.lit(kind), *(F.concat(F.lit(" "), part.cast("string")) for part in parts))
 
 
-def _with_lookups(requests: DataFrame, catalog: DataFrame, wmo: Column | None = None, code: Column | None = None,
-                  cell: Column | None = None) -> DataFrame:
-    """Left-joins the first station by WMO id (``w_``), by code (``c_``) and by 0.1 degree cell (``p_``).
+def id_key(station_id: Column) -> Column:
+    """Lookup key of a station id: a WMO number when all digits, else a code in any case."""
+    digits = station_id.rlike(r"^[0-9]+$")
+    return (F.when(digits, _lookup_key("wmo", station_id.try_cast("long")))
+            .when(F.length(station_id) > 0, _lookup_key("code", F.upper(station_id))))
 
-    Only the lookups whose key is given are joined.  A request whose key is
-    NULL meets no station.
-    """
-    req = requests
-    if wmo is not None:
-        by_wmo = _prefixed(first_station_by(catalog, "wmo_id", "_wmo_key"), "_wmo_key", "w_")
-        req = req.withColumn("_id_wmo", wmo).join(by_wmo, F.col("_id_wmo") == F.col("_wmo_key"), "left")
-    if code is not None:
-        by_code = _prefixed(first_station_by(catalog, "code_upper", "_code_key"), "_code_key", "c_")
-        req = (req.withColumn("_id_code", code)
-               .join(by_code, F.col("_id_code") == F.col("_code_key"), "left"))
-    if cell is not None:
-        cells = catalog.withColumn("_cell", F.struct("cell_lat", "cell_lon"))
-        by_cell = _prefixed(first_station_by(cells, "_cell", "_cell_key"), "_cell_key", "p_").drop("p__cell")
-        req = (req.withColumn("_req_cell", cell)
-               .join(by_cell, F.col("_req_cell") == F.col("_cell_key"), "left"))
-    return req
 
+def cell_key(lat: Column, lon: Column) -> Column:
+    """Lookup key of the 0.1 degree cell of a point (coordinates times 10, rounded half to even)."""
+    return _lookup_key("cell", F.rint(lat * 10).cast("long"), F.rint(lon * 10).cast("long"))
 
-def match_by_id(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """First station by WMO number (all-digit ids) or by code, ignoring case.
 
-    Adds match_type ('wmo', 'code' or 'none') and the matched station's
-    columns prefixed ``stn_``.
-    """
-    wmo, code = _id_keys(F.trim("station_id"))
-    req = _with_lookups(requests, catalog, wmo=wmo, code=code)
-    hit_w, hit_c = F.col("w_line_no").isNotNull(), F.col("c_line_no").isNotNull()
-    matched = [F.when(hit_w, F.col(f"w_{c}")).when(hit_c, F.col(f"c_{c}")).alias(f"stn_{c}") for c in catalog.columns]
-    return req.select(*requests.columns, F.when(hit_w, "wmo").when(hit_c, "code").otherwise("none").alias("match_type"),
-                      *matched)
+def station_lookup(catalog: DataFrame) -> DataFrame:
+    """The first station by file line for every WMO number, code and 0.1 degree cell: ``_key`` and ``stn_`` columns."""
+    keys = F.array_compact(F.array(_lookup_key("wmo", F.col("wmo_id")), _lookup_key("code", F.col("code_upper")),
+                                   _lookup_key("cell", F.col("cell_lat"), F.col("cell_lon"))))
+    station = F.struct(*catalog.columns)
+    return (catalog.select(F.explode(keys).alias("_key"), station.alias("_s"))
+            .groupBy("_key").agg(F.min_by("_s", "_s.line_no").alias("_s"))
+            .select("_key", *(F.col(f"_s.{c}").alias(f"stn_{c}") for c in catalog.columns)))
 
 
-def match_by_point(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """First station (by file line) in the request's 0.1 degree cell; columns prefixed ``stn_``."""
-    req = _with_lookups(requests, catalog, cell=_cell_key(F.col("lat"), F.col("lon")))
-    return req.select(*requests.columns, *[F.col(f"p_{c}").alias(f"stn_{c}") for c in catalog.columns])
+def match_station(requests: DataFrame, catalog: DataFrame, key: Column) -> DataFrame:
+    """Each request with the ``stn_`` columns of the station its key finds, and ``match_type``: the kind of key, or 'none'."""
+    found = F.when(F.col("stn_line_no").isNotNull(), F.substring_index("_wanted", " ", 1)).otherwise("none")
+    # Requests without a key get one of their own, which keeps them from meeting in one task.
+    wanted = F.coalesce(key, F.concat(F.lit("- "), F.col("request_id")))
+    return (requests.withColumn("_wanted", wanted).join(station_lookup(catalog), F.col("_wanted") == F.col("_key"), "left")
+            .withColumn("match_type", found).drop("_wanted", "_key"))
 
 
-def _prefixed(df: DataFrame, keep: str, prefix: str) -> DataFrame:
-    return df.select(keep, *[F.col(c).alias(prefix + c) for c in df.columns if c != keep])
+def match_by_id(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """First station by WMO number (all-digit ids) or by code, ignoring case."""
+    return match_station(requests, catalog, id_key(F.trim("station_id")))
+
+
+def match_by_point(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """First station (by file line) in the request's 0.1 degree cell."""
+    return match_station(requests, catalog, cell_key(F.col("lat"), F.col("lon")))
 
 
 def domain_box(model: Column, lat: Column, lon: Column) -> Column:
@@ -144,36 +133,30 @@ def domain_box(model: Column, lat: Column, lon: Column) -> Column:
 
 
 def requested_models() -> Column:
-    """The models a valid request asks for: all three for ALL, one otherwise; none for obs."""
+    """The models a valid request asks for: all three for ALL, one otherwise; none for obs or an invalid request."""
     m = model_norm()
-    return (F.when(kind_norm() == "obs", F.array(F.lit(None).cast("string")))
+    return (F.when((kind_norm() == "obs") | F.col("reject_reason").isNotNull(), F.array(F.lit(None).cast("string")))
             .when(m == "ALL", F.array(*[F.lit(x) for x in MODELS]))
             .otherwise(F.array(m)))
 
 
-def resolve(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+def resolve(checked: DataFrame, catalog: DataFrame) -> DataFrame:
     """Location of each valid request: a station, an unmatched point label, or a user file.
 
-    One pass over the requests: each is left-joined to the three station
-    lookups, with the lookup keys set only for the mode that uses them.
+    A request has one location, hence one key, so a single join finds its station.
     """
-    mode = F.col("mode")
-    wmo, code = _id_keys(F.trim("station_id"))
-    req = _with_lookups(valid, catalog, wmo=F.when(mode == "station", wmo), code=F.when(mode == "station", code),
-                        cell=F.when(mode == "point", _cell_key(F.col("lat"), F.col("lon"))))
-    hit_w, hit_c, hit_p = (F.col(f"{x}_line_no").isNotNull() for x in ("w", "c", "p"))
-    match_type = (F.when(mode == "station", F.when(hit_w, "wmo").when(hit_c, "code").otherwise("none"))
-                  .when(mode == "point", F.when(hit_p, "cell").otherwise("point"))
-                  .when(mode == "file", "file"))
-    stn = [F.when(hit_w, F.col(f"w_{c}")).when(hit_c, F.col(f"c_{c}")).when(hit_p, F.col(f"p_{c}")).alias(f"stn_{c}")
-           for c in catalog.columns]
-    both = req.select(*valid.columns, match_type.alias("match_type"), *stn)
+    mode, valid = F.col("mode"), F.col("reject_reason").isNull()
+    key = (F.when(valid & (mode == "station"), id_key(F.trim("station_id")))
+           .when(valid & (mode == "point"), cell_key(F.col("lat"), F.col("lon"))))
+    both = match_station(checked, catalog, key)
+    match_type = (F.when((mode == "point") & (F.col("match_type") == "none"), "point").when(mode == "file", "file")
+                  .when(mode.isin("station", "point"), F.col("match_type")))
     matched = F.col("stn_line_no").isNotNull()
     point_unmatched = (F.col("mode") == "point") & ~matched
     is_file = F.col("mode") == "file"
-    label = F.format_string("Point %.2fN, %.2fE", F.bround("lat", 2), F.bround("lon", 2))
+    label = F.format_string("Point %sN, %sE", fixed_text("lat", 2), fixed_text("lon", 2))
     out = both.select(
-        *valid.columns, "match_type",
+        *checked.columns, match_type.alias("match_type"),
         F.col("stn_station_ord").alias("station_ord"),
         F.when(matched, F.col("stn_iata_code")).when(point_unmatched, UNKNOWN_CODE).when(is_file, "FILE").alias("code"),
         F.when(matched, F.col("stn_wmo_id")).when(point_unmatched, F.lit(UNKNOWN_WMO)).when(is_file, F.lit(0))
@@ -192,9 +175,9 @@ def resolve(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     return out.withColumn("in_domain", in_domain)
 
 
-def expand_models(valid: DataFrame) -> DataFrame:
-    """One row per requested model (model NULL for observations)."""
-    return valid.withColumn("req_model", F.explode(requested_models()))
+def expand_models(checked: DataFrame) -> DataFrame:
+    """One row per requested model (model NULL for observations and invalid requests)."""
+    return checked.withColumn("req_model", F.explode(requested_models()))
 
 
 def route(expanded_resolved: DataFrame) -> DataFrame:
@@ -203,7 +186,8 @@ def route(expanded_resolved: DataFrame) -> DataFrame:
     in_box = F.coalesce(domain_box(m, F.col("res_lat"), F.col("res_lon")), F.lit(False))
     station_found = (F.col("match_type") != "none") & F.coalesce(F.col("code") != UNKNOWN_CODE, F.lit(True))
     obs_ok = F.col("wmo_id").isNotNull() & (F.col("wmo_id") != UNKNOWN_WMO)
-    src = (F.when(F.col("mode") == "file", "user_file")
+    src = (F.when(F.col("reject_reason").isNotNull(), "rejected")
+           .when(F.col("mode") == "file", "user_file")
            .when((F.col("mode") == "station") & (F.col("match_type") == "none"), "rejected")
            .when(kind_norm() == "obs", F.when(obs_ok, "observed").otherwise("rejected"))
            .when((m == "RDPS") & station_found & F.col("station_ord").isNotNull(), "station_forecast")

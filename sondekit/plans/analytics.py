@@ -21,8 +21,8 @@ HOUR_US = 3_600_000_000
 MIXING_PERCENTILES = (0.1, 0.5, 0.9)
 PERCENTILE_ACCURACY = 1000
 
-# Relative standard deviation of the distinct-site estimate.
-DISTINCT_SITES_RSD = 0.02
+# Relative standard deviation of the distinct-site estimate: five of them are the 5 % that a count may be off.
+DISTINCT_SITES_RSD = 0.01
 
 # A run is late when its first sample landed more than this many hours after init time.
 LATE_AFTER_H = 24.0
@@ -51,6 +51,31 @@ def latest_run_per_valid_time(summary: DataFrame, cols: list[str]) -> DataFrame:
             .agg(*[F.max_by(c, order).alias(c) for c in cols]))
 
 
+def inversion_periods(summary: DataFrame, step_h: int = STEP_H) -> DataFrame:
+    """Unbroken periods of inversion per site and model, across forecast runs, and when each breaks up.
+
+    Soundings with an inversion belong to one period while each is at most a forecast step after the last.
+    ``breakup_time`` is the first sounding after the period if it follows within a step, else NULL: then the
+    end is unknown.
+    """
+    latest = latest_run_per_valid_time(summary, ["inv_base_m", "inv_strength_c", "warming_c", "ventilation_index"])
+    series = Window.partitionBy("site_id", "model").orderBy("valid_time")
+    capped = F.col("inv_base_m").isNotNull()
+    near = lambda earlier, later: F.coalesce(_hours_between(later, earlier) <= step_h, F.lit(False))
+    before = F.lag(F.when(capped, F.col("valid_time"))).over(series)
+    after = F.lead("valid_time").over(series)
+    starts = (capped & ~near(before, F.col("valid_time"))).cast("int")
+    period = F.sum("_starts").over(series.rowsBetween(Window.unboundedPreceding, 0))
+    return (latest.withColumn("_starts", starts).withColumn("_next", F.when(near(F.col("valid_time"), after), after))
+            .withColumn("_period", period).where(capped)
+            .groupBy("site_id", "model", "_period")
+            .agg(F.min("valid_time").alias("first_valid_time"), F.max("valid_time").alias("last_valid_time"),
+                 F.max_by("_next", "valid_time").alias("breakup_time"), F.count("*").alias("soundings"),
+                 F.max("inv_strength_c").alias("max_strength_c"), F.max("warming_c").alias("max_warming_c"),
+                 F.min("ventilation_index").alias("min_ventilation_index"))
+            .drop("_period"))
+
+
 def site_daily_ventilation(summary: DataFrame) -> DataFrame:
     """Worst, best and mean ventilation per site, model and valid date, with the share of inversions."""
     latest = latest_run_per_valid_time(summary, ["ventilation_index", "inv_base_m"])
@@ -193,3 +218,7 @@ def run_coverage_report(spark, base_dir):
 
 def run_duplicate_file_report(spark, base_dir):
     return duplicate_file_report(read_table(spark, base_dir, "obs_files"), read_table(spark, base_dir, "fx_files"))
+
+
+def run_inversion_periods(spark, base_dir):
+    return inversion_periods(forecast.summary(forecast.profiles_from(spark, base_dir)))

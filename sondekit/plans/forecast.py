@@ -20,6 +20,7 @@ from sondekit.operators import parcel as parcel_ops
 from sondekit.operators.diagnostics import boundary_layer_summary
 from sondekit.operators.samples import (assemble_levels, attach_surface_elevation, latest_samples_wide,
                                         quality_control)
+from sondekit.sources.sinks import export_profiles
 from sondekit.sources.stations import station_catalog
 from sondekit.sources.tables import read_table
 from sondekit.operators.vertical import (interpolate_heights, sounding_window, whole_sounding,
@@ -59,19 +60,24 @@ def level_rejects(samples: DataFrame) -> DataFrame:
 
 def forecast_profiles(samples: DataFrame) -> DataFrame:
     """Quality-checked forecast soundings with heights above the lowest level and lead hours."""
-    kept = checked_levels(samples).where(F.col("pressure_hpa").isNull() | F.col("reject_reason").isNull())
+    return profiles_of(checked_levels(samples))
+
+
+def profiles_of(checked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Soundings of the levels that passed the check, with the ``carry`` columns of their rows."""
+    kept = checked.where(F.col("pressure_hpa").isNull() | F.col("reject_reason").isNull())
     first_valid = F.min(F.when(F.col("pressure_hpa").isNotNull(), F.col("valid_time"))).over(_run_window())
     terrain = F.max(F.when(F.col("pressure_hpa").isNull(), F.col("gz"))).over(_sounding_all())
     lead_us = F.unix_micros("valid_time") - F.unix_micros("_first_valid")
     levels = (kept.withColumn("_first_valid", first_valid)
               .withColumn("surface_elev_m", terrain)
               .where(F.col("pressure_hpa").isNotNull())
-              .select(*K, F.floor(lead_us / F.lit(3_600_000_000)).cast("int").alias("forecast_hour"),
+              .select(*K, *carry, F.floor(lead_us / F.lit(3_600_000_000)).cast("int").alias("forecast_hour"),
                       "pressure_hpa", F.col("tt").alias("temp_c"), "dewpoint_c",
                       F.col("wspd").alias("wind_speed_ms"),
                       normalize_direction(F.col("wspd"), F.col("wdir")).alias("wind_dir_deg"),
                       "surface_elev_m"))
-    return with_hypsometric_height(levels, K).select(*PROFILE_COLUMNS)
+    return with_hypsometric_height(levels, K).select(*PROFILE_COLUMNS, *carry)
 
 
 def summary(profiles: DataFrame) -> DataFrame:
@@ -416,3 +422,8 @@ def run_surface_elevation_attach(spark, base_dir):
 
 def run_level_rejects(spark, base_dir):
     return level_rejects(read_table(spark, base_dir, "model_samples"))
+
+
+def run_profile_export(spark, base_dir):
+    """Every forecast sounding in the columns of exchanged profile files, heights in decametres."""
+    return export_profiles(profiles_from(spark, base_dir), FORECAST_KEY, height_unit="dam")

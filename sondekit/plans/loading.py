@@ -58,14 +58,20 @@ def _source_levels(user_levels: DataFrame, observed: DataFrame, station_fx: Data
     return up.unionByName(ob).unionByName(sf).unionByName(gr)
 
 
+def sampled_site(site: Column, lat: str, lon: str) -> Column:
+    """A site together with its place, to a hundredth of a degree."""
+    return F.concat_ws("@", site, *(F.rint(F.col(c) * 100).cast("long").cast("string") for c in (lat, lon)))
+
+
 def requested_keys(routed: DataFrame) -> DataFrame:
     """Routed requests with the key (source, ``_k``, ``_t``) under which their sounding lands."""
     src = F.col("source")
     # Samples carry the plain station code, or the coordinates of a point; site_id may add the station's number.
+    # Stations may share a code, so the place counts too.
     key = (F.when(src == "user_file", F.col("input_file"))
            .when(src == "observed", F.col("wmo_id").cast("string"))
            .when(src == "station_forecast", F.col("station_code"))
-           .when(src == "gridded", F.concat_ws("|", F.coalesce("station_code", "site_id"), "req_model")))
+           .when(src == "gridded", F.concat_ws("|", sampled_site(F.coalesce("station_code", "site_id"), "res_lat", "res_lon"), "req_model")))
     key_time = F.when(src == "user_file", F.lit(NO_TIME).cast("timestamp")).otherwise(F.col("req_time"))
     return (routed.where(src.isin("user_file", "observed", "station_forecast", "gridded"))
             .select("request_id", "source", "site_id", F.col("req_model").alias("model"), "req_time",
@@ -85,7 +91,7 @@ def load_soundings(routed: DataFrame, rejected: DataFrame, user_levels: DataFram
     ``status`` is ``loaded`` on level rows.  A request whose source has not landed yet has one row ``waiting``, a
     rejected one (``request_id``, ``reason``) one row ``rejected``; their level columns are NULL.  All sources are
     stacked under one key (source, key text, key time), so requests meet their levels in a single equi-join, and a
-    hot key is split by adaptive skew-join handling.  Of several runs for one sounding the latest run id counts.
+    hot key is split by adaptive skew-join handling.  The site of gridded ``profiles`` is a ``sampled_site``.  Of several runs for one sounding the latest run id counts.
     """
     r = requested_keys(routed)
     newest = F.max("run_id").over(Window.partitionBy("site_id", "model", "init_time"))
@@ -215,10 +221,12 @@ def run_load_soundings(spark, base_dir):
         for name in ("sounding_requests", "stations", "user_files", "obs_files", "fx_files", "model_samples"))
     # Every source is cut to the requests, so they are resolved once and kept in the shared checkpoint folder.
     checkpoint_root(spark)
-    routed = request_plans.routed_requests(requests, stations, uploads).checkpoint()
+    placed = request_plans.placed_requests(requests, stations, uploads).checkpoint()
+    routed = placed.where(F.col("reason").isNull())
+    samples = samples.withColumn("site_id", sampled_site(F.col("site_id"), "lat", "lon"))
     run = F.concat_ws("|", "site_id", "model")
     return load_soundings(
-        routed, request_plans.rejected_requests(requests, stations, uploads),
+        routed, request_plans.rejections(placed),
         files.user_profiles(requested_only(uploads, routed, "user_file", F.col("file_path"),
                                            F.lit(NO_TIME).cast("timestamp"))),
         files.observed_levels(requested_only(observed, routed, "observed", *files.observed_path_parts())),

@@ -15,6 +15,7 @@ from sondekit.functions import thermo
 from sondekit.operators.diagnostics import boundary_layer_summary
 from sondekit.operators.vertical import derive_heights
 from sondekit.sources import files
+from sondekit.sources.stations import first_station_by, station_catalog
 from sondekit.sources.tables import read_table
 
 OBSERVED_KEY = ["file_path"]
@@ -66,6 +67,24 @@ def station_forecast_summary(levels: DataFrame) -> DataFrame:
         "mixdown_class")
 
 
+def product_catalog(levels: DataFrame, stations: DataFrame) -> DataFrame:
+    """Index row per observed sounding: its station, title and product names.
+
+    The station is the first in the list with the file's WMO id.  Without one, or without a code, the WMO id
+    stands for the site.
+    """
+    station = first_station_by(station_catalog(stations), "wmo_id", "_wmo").select(
+        "_wmo", "iata_code", F.col("name").alias("station_name"), "lat", "lon", "elev_m")
+    site = F.coalesce(F.when(F.length(F.trim("iata_code")) > 0, F.col("iata_code")), F.col("wmo_id").cast("string"))
+    date, hour = F.date_format("valid_time", "yyyyMMdd"), F.date_format("valid_time", "HH")
+    files_ = levels.groupBy("file_path").agg(F.first("wmo_id").alias("wmo_id"), F.first("valid_time").alias("valid_time"))
+    return (files_.join(station, F.col("wmo_id") == F.col("_wmo"), "left").withColumn("site", site)
+            .select("file_path", "wmo_id", "valid_time", "site", "station_name", "lat", "lon", "elev_m",
+                    F.format_string("Observed Skew-T for %s valid %s %sUTC", F.coalesce("station_name", "site"), date, hour).alias("title"),
+                    F.format_string("%s_obs_%s_%sUTC_skewT", "site", date, hour).alias("product_name"))
+            .withColumn("zoom_product_name", F.concat("product_name", F.lit("_loweratmos"))))
+
+
 def write_observed_levels(levels: DataFrame, path: str) -> None:
     """Levels table partitioned by observation date; only the dates written are replaced."""
     (levels.withColumn("obs_date", F.to_date("valid_time"))
@@ -121,3 +140,7 @@ def run_station_forecast_duplicates(spark, base_dir):
 
 def run_rejected_user_files(spark, base_dir):
     return files.rejected_user_files(read_table(spark, base_dir, "user_files"))
+
+
+def run_observed_product_catalog(spark, base_dir):
+    return product_catalog(files.observed_levels(read_table(spark, base_dir, "obs_files")), read_table(spark, base_dir, "stations"))

@@ -60,18 +60,24 @@ def request_routing(requests: DataFrame, stations: DataFrame, user_files: DataFr
     return routed(requests, stations, user_files, as_of).select("request_id", F.col("req_model").alias("model"), "source")
 
 
+def outcomes(requests: DataFrame, stations: DataFrame, user_files: DataFrame, as_of=None) -> DataFrame:
+    """Every request, one row per model, with its location and source, and the ``reason`` if nothing serves it."""
+    routed_all = rq.route(rq.expand_models(rq.resolve(validation(requests, user_files, as_of), station_catalog(stations))))
+    unserved = (F.when((F.col("mode") == "station") & (F.col("match_type") == "none"), "station_not_found")
+                .when(rq.kind_norm() == "fx", "outside_domain").otherwise("no_wmo_id"))
+    return routed_all.withColumn("reason", F.coalesce("reject_reason", F.when(F.col("source") == "rejected", unserved)))
+
+
+def rejections(outcome: DataFrame) -> DataFrame:
+    """The first reason, in the order of the models, of every request that is not served in full."""
+    model_rank = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("req_model")), F.lit(0))
+    return (outcome.where(F.col("reason").isNotNull())
+            .groupBy("request_id").agg(F.min_by("reason", model_rank).alias("reason")))
+
+
 def rejected_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame, as_of=None) -> DataFrame:
     """Every request that cannot be served, with the first reason."""
-    invalid = (validation(requests, user_files, as_of).where(F.col("reject_reason").isNotNull())
-               .select("request_id", F.col("reject_reason").alias("reason")))
-    r = routed(requests, stations, user_files, as_of).where(F.col("source") == "rejected")
-    reason = (F.when((F.col("mode") == "station") & (F.col("match_type") == "none"), "station_not_found")
-              .when(rq.kind_norm() == "fx", "outside_domain")
-              .otherwise("no_wmo_id"))
-    model_rank = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("req_model")), F.lit(0))
-    first = (r.withColumn("reason", reason)
-             .groupBy("request_id").agg(F.min_by("reason", model_rank).alias("reason")))
-    return invalid.unionByName(first)
+    return rejections(outcomes(requests, stations, user_files, as_of))
 
 
 def with_site_ids(res: DataFrame, cat: DataFrame) -> DataFrame:
@@ -113,11 +119,15 @@ def request_time(date_col: str = "date", hour_col: str = "hour") -> Column:
     return F.try_to_timestamp(text, F.lit("yyyyMMddHH"))
 
 
+def placed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
+    """The ``outcomes`` with site id and requested time."""
+    return (with_site_ids(outcomes(requests, stations, user_files), station_catalog(stations))
+            .withColumn("req_time", request_time()))
+
+
 def routed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
     """Valid requests, one row per model, with location, site id, source and requested time."""
-    cat = station_catalog(stations)
-    routed = rq.route(rq.expand_models(resolved(requests, stations, user_files)))
-    return with_site_ids(routed, cat).withColumn("req_time", request_time())
+    return placed_requests(requests, stations, user_files).where(F.col("reject_reason").isNull())
 
 
 def sample_box_pixels(requests: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Planned point forecasts and the landed answers to their point-value requests."""
+"""Planned point forecasts: soundings from landed grid columns or from the answers to point-value requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondekit.constants import FORECAST_KEY, LEVEL_VARIABLES, RUN_KEY, STANDARD_LEVELS
+from sondekit.functions.numeric import cube_value
+from sondekit.operators.samples import latest_samples_wide, quality_control
 from sondekit.plans.catalog import point_values
-from sondekit.plans.forecast import forecast_profiles
+from sondekit.plans.forecast import forecast_profiles, profiles_of
 from sondekit.sources.tables import read_table
 
 
@@ -41,6 +44,57 @@ def response_soundings(planned: DataFrame, requests: DataFrame, responses: DataF
         "dewpoint_c", "wind_speed_ms", "wind_dir_deg", "surface_elev_m", "height_m")
 
 
+def _nearest(values: Column, wanted: Column) -> Column:
+    """The value of an array closest to the wanted one; a tie goes to the larger."""
+    return F.array_min(F.transform(values, lambda v: F.struct(F.abs(v - wanted).alias("away"), (-v).alias("minus"))))["minus"] * -1
+
+
+def column_samples(planned: DataFrame, cells: DataFrame, levels: tuple[int, ...] = STANDARD_LEVELS) -> DataFrame:
+    """One sample per variable and wanted level from the landed grid columns, in the form of landed model samples.
+
+    On each axis of a cube the value nearest the forecast's point, or the wanted level, is taken, ties going to
+    the larger.  Only the cell where the three meet counts, whatever it holds: there may be none, or one without
+    a usable value.  The axes come from windows over the cube, which the cells' own shuffle serves.
+    """
+    cube = Window.partitionBy("forecast_id", "valid_time", "variable")
+    nearest = lambda axis, point: F.min(F.struct(F.abs(F.col(axis) - F.col(point)), -F.col(axis), F.col(axis).alias("at"))).over(cube)["at"]
+    point = planned.select("forecast_id", "site_id", "model", "planned_at", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    met = (cells.where(F.col("variable").isin(*LEVEL_VARIABLES)).join(point, "forecast_id")
+           .withColumn("_at_lat", nearest("lat", "_lat")).withColumn("_at_lon", nearest("lon", "_lon"))
+           .withColumn("_axis", F.collect_set("pressure_hpa").over(cube))
+           .where((F.col("lat") == F.col("_at_lat")) & (F.col("lon") == F.col("_at_lon"))))
+    served = F.filter(F.array(*map(F.lit, levels)),
+                      lambda level: _nearest(F.col("_axis"), level.cast("double")) == F.col("pressure_hpa"))
+    return met.select(
+        F.col("forecast_id").alias("run_id"), "site_id", "model", F.col("planned_at").alias("init_time"), "valid_time", "variable",
+        F.explode(served).alias("pressure_hpa"), cube_value("value").alias("value"), F.lit(0).cast("long").alias("sample_id"),
+        F.col("planned_at").alias("fetched_at"))
+
+
+def best_soundings(planned: DataFrame, requests: DataFrame, responses: DataFrame, cells: DataFrame) -> DataFrame:
+    """Levels of every planned forecast, keyed like forecast soundings, with their ``source``.
+
+    A sounding comes from its grid column if any level of that passes the check, else from responses, never
+    from both.  The terrain height is always the response's.
+    """
+    samples = (answered_samples(planned, requests, responses).withColumn("source", F.lit("response"))
+               .unionByName(column_samples(planned, cells).withColumn("source", F.lit("column"))))
+    checked = quality_control(latest_samples_wide(samples, (*FORECAST_KEY, "source")))
+    usable = F.col("pressure_hpa").isNotNull() & F.col("reject_reason").isNull() & (F.col("source") == "column")
+    has_column = F.max(usable).over(Window.partitionBy(*FORECAST_KEY))
+    # One shuffle by run serves this window and all that follow.
+    chosen = (checked.repartition(*RUN_KEY).withColumn("_column", has_column)
+              .where(F.col("pressure_hpa").isNull() | ((F.col("source") == "column") == F.col("_column"))))
+    return profiles_of(chosen, ("source",))
+
+
+def point_forecasts(planned: DataFrame, requests: DataFrame, responses: DataFrame, cells: DataFrame) -> DataFrame:
+    """The best forecast sounding for every planned point, model and valid time, one row per level."""
+    return best_soundings(planned, requests, responses, cells).select(
+        F.col("run_id").alias("forecast_id"), "site_id", "model", "valid_time", "source", "forecast_hour", "pressure_hpa",
+        "temp_c", "dewpoint_c", "wind_speed_ms", "wind_dir_deg", "surface_elev_m", "height_m")
+
+
 def pending_value_requests(planned: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Point values still to fetch, with the number of requests that wait for each and the failed tries so far.
 
@@ -71,3 +125,7 @@ def run_response_soundings(spark, base_dir):
 
 def run_pending_value_requests(spark, base_dir):
     return pending_value_requests(*_tables(spark, base_dir))
+
+
+def run_point_forecasts(spark, base_dir):
+    return point_forecasts(*_tables(spark, base_dir), read_table(spark, base_dir, "column_cells"))

@@ -17,12 +17,13 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app: str = "sondekit") -> SparkSession:
+                  app: str = "sondekit", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the library's settings.
 
     ``master`` is left to ``spark-submit`` when not given; pass ``local[*]``
     for a local run.  ``shuffle_partitions`` is set only when given, so a
-    cluster keeps its own sizing.
+    cluster keeps its own sizing.  ``checkpoint_dir`` is the shared folder for
+    checkpoints, unless ``spark.checkpoint.dir`` names it already.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -31,6 +32,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -45,18 +48,14 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and state tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
-    unset, a local-mode session gets a fresh folder of its own; a cluster
-    session without the setting is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``, else from the running context.  Where neither
+    names one, a session in a single process makes a folder of its own.  On a cluster
+    that is an error: a folder on one machine would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and state")
-        root = tempfile.mkdtemp(prefix="sondekit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not root and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and state")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="sondekit-checkpoints-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")

@@ -27,6 +27,21 @@ CSV_COLUMNS = (
 )
 
 
+HEIGHT_UNITS = {"m": 1.0, "dam": 10.0}
+
+
+def export_profiles(levels: DataFrame, keys: tuple[str, ...] = (), height_unit: str = "m") -> DataFrame:
+    """Levels under the column names of exchanged profile files, after their ``keys``.
+
+    Heights are in metres, as the upload reader takes them, or in decametres (``dam``), as the column names
+    say.  Levels without pressure, temperature or dew point are left out.
+    """
+    kmh = F.col("wind_speed_kmh") if "wind_speed_kmh" in levels.columns else F.col("wind_speed_ms") * F.lit(MS_KMH)
+    scaled = {"wind_speed_kmh": kmh, **{c: F.col(c) / F.lit(HEIGHT_UNITS[height_unit]) for c in ("height_m", "surface_elev_m")}}
+    return (levels.dropna(subset=["pressure_hpa", "temp_c", "dewpoint_c"])
+            .select(*keys, *(scaled.get(source, F.col(source)).alias(name) for name, source in CSV_COLUMNS)))
+
+
 def write_soundings(levels: DataFrame, path: str, fmt: str = "parquet",
                     partition_by: tuple[str, ...] = ("model", "init_date")) -> None:
     """Write sounding levels partitioned by model and init date; only the partitions written are replaced.
@@ -37,9 +52,7 @@ def write_soundings(levels: DataFrame, path: str, fmt: str = "parquet",
     """
     out = levels.withColumn("init_date", F.date_format("init_time", "yyyyMMdd"))
     if fmt == "csv":
-        if "wind_speed_kmh" not in out.columns:
-            out = out.withColumn("wind_speed_kmh", F.col("wind_speed_ms") * F.lit(MS_KMH))
-        out = out.select(*partition_by, *[F.col(src).alias(name) for name, src in CSV_COLUMNS])
+        out = export_profiles(out, partition_by)
     # Rebalancing keeps few files a partition, yet splits a partition too large for one task.
     writer = (out.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))

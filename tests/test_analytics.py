@@ -96,3 +96,24 @@ def test_late_audit_counts_all_copies(spark):
     got = analytics.late_sample_audit(spark.createDataFrame(rows, schema)).collect()
     assert [(r.run_id, r.delay_h, r.refetched) for r in got] == [(7, 30.0, 4)]
     assert got[0].last_fetch == late + timedelta(hours=1)
+
+
+def test_distinct_sites_stay_within_five_percent_in_every_group(spark):
+    samples = spark.range(1_500_000).selectExpr("concat('m', id % 1500) AS model", "timestamp '2024-01-01' AS valid_time",
+                                                "concat('site ', id) AS site_id")
+    off = analytics.distinct_sites_daily(samples).selectExpr("max(abs(sites - 1000)) AS worst").first()["worst"]
+    assert off <= 50
+
+
+def test_inversion_periods_follow_each_other_without_a_gap(spark):
+    # Hours with an inversion (True) or without; each starts a run of its own, and an older run says otherwise.
+    hours = {0: True, 3: True, 6: False, 9: True, 15: True, 18: True, 21: True, 48: False, 51: True}
+    schema = ("run_id long, site_id string, model string, init_time timestamp, valid_time timestamp, inv_base_m double, "
+              "inv_strength_c double, warming_c double, ventilation_index double")
+    row = lambda run, h, capped: (run, "A", "RDPS", T0 + timedelta(hours=run), T0 + timedelta(hours=h), 10.0 if capped else None,
+                                  float(h) if capped else None, 1.0, 100.0 - h)
+    rows = [row(2, h, capped) for h, capped in hours.items()] + [row(1, h, not capped) for h, capped in hours.items()]
+    found = analytics.inversion_periods(spark.createDataFrame(rows, schema)).orderBy("first_valid_time").collect()
+    at = lambda t: None if t is None else int((t - T0).total_seconds() // 3600)
+    assert [(at(r.first_valid_time), at(r.last_valid_time), at(r.breakup_time), r.soundings, r.max_strength_c, r.min_ventilation_index)
+            for r in found] == [(0, 3, 6, 2, 3.0, 97.0), (9, 9, None, 1, 9.0, 91.0), (15, 21, None, 3, 21.0, 79.0), (51, 51, None, 1, 51.0, 49.0)]

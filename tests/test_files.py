@@ -122,3 +122,20 @@ def test_file_ingest_on_landed_tables(spark, small_dir):
     fx = files.forecast_levels(read_table(spark, small_dir, "fx_files"))
     fkeys = fx.select("file_path", "forecast_hour", "pressure_hpa")
     assert fkeys.distinct().count() == fkeys.count()
+
+
+def test_observed_product_names(spark):
+    levels = spark.createDataFrame([("a", 71119, datetime(2024, 1, 5, 12)), ("a", 71119, datetime(2024, 1, 5, 12)),
+                                    ("b", 71000, datetime(2024, 1, 6)), ("c", 71001, datetime(2024, 1, 6))],
+                                   "file_path string, wmo_id int, valid_time timestamp")
+    # Two stations share a WMO id, and one has a blank code.
+    stations = spark.createDataFrame(
+        [(3, 1.0, 2.0, 5, 5, "Later", "ca", "AB", None, "CLAT", 71119), (2, 3.0, 4.0, 6, 6, "Stony Plain", "ca", "AB", "y", "cwse", 71119),
+         (4, 5.0, 6.0, None, 7, "Blank", "ca", "AB", None, " ", 71001)],
+        "line_no long, lat double, lon double, elev_m int, rdps_elev_m int, name string, country string, prov string, "
+        "upperair_obs string, iata_code string, wmo_id int")
+    rows = observed_plans.product_catalog(levels, stations).orderBy("file_path").collect()
+    assert [(r.site, r.station_name, r.lat) for r in rows] == [("cwse", "Stony Plain", 3.0), ("71000", None, None), ("71001", "Blank", 5.0)]
+    assert rows[0].product_name == "cwse_obs_20240105_12UTC_skewT" and rows[0].zoom_product_name == "cwse_obs_20240105_12UTC_skewT_loweratmos"
+    assert rows[0].title == "Observed Skew-T for Stony Plain valid 20240105 12UTC"
+    assert rows[1].title == "Observed Skew-T for 71000 valid 20240106 00UTC"

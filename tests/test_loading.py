@@ -12,17 +12,21 @@ NOON = datetime(2024, 1, 5, 12)
 
 def test_every_request_is_loaded_waiting_or_rejected(spark):
     routed = spark.createDataFrame([
-        (1, "user_file", "up.csv", None, None, "HRDPS", "up.csv", NOON), (2, "observed", None, 71119, None, "HRDPS", "CWSE", NOON),
-        (3, "station_forecast", None, None, "CYXX", "HRDPS", "CYXX", NOON), (4, "gridded", None, None, "CYVR", "HRDPS", "CYVR#7", NOON),
-        (5, "gridded", None, None, "CYYC", "HRDPS", "CYYC", NOON)],
-        "request_id long, source string, input_file string, wmo_id int, station_code string, req_model string, site_id string, req_time timestamp")
+        (1, "user_file", "up.csv", None, None, "HRDPS", "up.csv", NOON, 0.0, 0.0),
+        (2, "observed", None, 71119, None, "HRDPS", "CWSE", NOON, 53.5, -114.1),
+        (3, "station_forecast", None, None, "CYXX", "HRDPS", "CYXX", NOON, 49.0, -122.4),
+        (4, "gridded", None, None, "CYVR", "HRDPS", "CYVR#7", NOON, 49.19, -123.18),
+        # Another station with the same code: the samples are not taken there.
+        (5, "gridded", None, None, "CYVR", "HRDPS", "CYVR#9", NOON, 43.74, -59.51)],
+        "request_id long, source string, input_file string, wmo_id int, station_code string, req_model string, site_id string, req_time timestamp, "
+        "res_lat double, res_lon double")
     level = "pressure_hpa double, temp_c double, dewpoint_c double, wind_dir_deg double, height_m double"
     values = (850.0, 1.0, 0.0, 90.0, 1500.0)
     uploads = spark.createDataFrame([("up.csv", None, *values, 36.0)], f"file_path string, forecast_hour int, {level}, wind_speed_kmh double")
     observed = spark.createDataFrame([(71119, NOON, *values, 10.0)], f"wmo_id int, valid_time timestamp, {level}, wind_speed_ms double")
     stations = spark.createDataFrame([("CYXX", NOON, NOON, 0, *values, 36.0)],
                                      f"station_code string, init_time timestamp, valid_time timestamp, forecast_hour int, {level}, wind_speed_kmh double")
-    profiles = spark.createDataFrame([(run, "CYVR", "HRDPS", NOON, NOON, 0, *values, float(run)) for run in (8, 9)],
+    profiles = spark.createDataFrame([(run, "CYVR@4919@-12318", "HRDPS", NOON, NOON, 0, *values, float(run)) for run in (8, 9)],
                                      f"run_id long, site_id string, model string, init_time timestamp, valid_time timestamp, forecast_hour int, {level}, wind_speed_ms double")
     rejected = spark.createDataFrame([(6, "bad_date")], "request_id long, reason string")
     rows = load_soundings(routed, rejected, uploads, observed, stations, profiles).orderBy("request_id").collect()

@@ -92,3 +92,10 @@ def test_sample_box_centres_the_point(spark):
     req, _, _ = _frames(spark)
     boxes = rp.sample_box_pixels(req).collect()
     assert boxes and all((b.pix_x, b.pix_y) == (25, 25) for b in boxes)
+
+
+def test_a_point_label_rounds_the_stored_number(spark):
+    # 49.135 is stored just below itself, so two decimals give 49.13; 0.125 is stored exactly and goes to the even digit.
+    req = spark.createDataFrame([(1, T0, "fx", "2024-01-19", "12", "GDPS", None, 49.135, 0.125, None, False)], REQ_SCHEMA)
+    _, stn, uf = _frames(spark)
+    assert rp.request_resolution(req, stn, uf).first()["name"] == f"Point {49.135:.2f}N, {0.125:.2f}E" == "Point 49.13N, 0.12E"

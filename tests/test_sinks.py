@@ -9,7 +9,7 @@ import pytest
 
 from sondekit.plans import forecast, observed
 from sondekit.sources import files
-from sondekit.sources.sinks import read_landed_folder, write_soundings, write_table
+from sondekit.sources.sinks import export_profiles, read_landed_folder, write_soundings, write_table
 
 
 def test_csv_soundings_round_trip(spark, small_dir):
@@ -49,3 +49,14 @@ def test_writers_replace_only_the_partitions_they_write(spark, write, column):
     write(rows((datetime(2024, 1, 1), "a", 1.0), (datetime(2024, 1, 2), "b", 2.0)), out)
     write(rows((datetime(2024, 1, 2), "b", 3.0)), out)
     assert sorted((r["site"], r["temp_c"]) for r in spark.read.parquet(out).collect()) == [("a", 1.0), ("b", 3.0)]
+
+
+@pytest.mark.parametrize("unit, height, ground", [("m", 1500.0, 720.0), ("dam", 150.0, 72.0)])
+def test_exported_heights_in_either_unit(spark, unit, height, ground):
+    rows = [("a", 850, 1.0, 0.5, 90.0, 10.0, 1500.0, 720.0, 6), ("a", 700, 1.0, None, 90.0, 10.0, 3000.0, 720.0, 6)]
+    levels = spark.createDataFrame(rows, "site string, pressure_hpa int, temp_c double, dewpoint_c double, wind_dir_deg double, "
+                                         "wind_speed_ms double, height_m double, surface_elev_m double, forecast_hour int")
+    exported = export_profiles(levels, ("site",), unit)
+    assert exported.columns[1:] == ["pressure_hPa", "temperature_C", "dew point temperature_C", "wind direction_degree",
+                                    "wind speed_kmh", "geopotential height_dm", "model_surface_elev_dm", "forecast_hour"]
+    assert [tuple(r) for r in exported.collect()] == [("a", 850, 1.0, 0.5, 90.0, 36.0, height, ground, 6)]
