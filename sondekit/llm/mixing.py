@@ -10,11 +10,13 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondekit.llm.common import cut
+from sondekit.llm.common import cut, free_name
 from sondekit.sources.tables import read_table
 
 BUCKETS = 32768
@@ -23,7 +25,10 @@ TRAINING_DOCUMENTS = 20_000
 # Shares of all tokens that each domain should have.
 TARGETS = {"clean": 0.97, "toxic": 0.02, "poor": 0.01}
 TOLERANCE = 1e-4
-MAX_STEPS = 60
+# Steps without a better fit after which the best possible rates are found, even if targets are out of reach.
+PATIENCE = 5
+
+log = logging.getLogger(__name__)
 
 
 def word_buckets(text: Column) -> Column:
@@ -89,7 +94,8 @@ def fit_rates(scored: DataFrame, shares: list[float], whole: int, capped: tuple[
 
     ``scored`` has ``tokens`` and ``domains``, and should be cheap to read again.  Errors are measured against
     a domain's tokens at rate 1, which makes 1 the right step length.  A domain without tokens is left out.
-    ``capped`` domains get no more tokens than they have, even where their share asks for more.
+    ``capped`` domains get no more tokens than they have, even where their share asks for more.  Where no rates meet
+    the targets, as with domains that cannot be told apart, the best fit is kept and the rest of the error logged.
     """
     def expected(steps: list[list[float]]) -> np.ndarray:
         taken = F.col("tokens") * rate_of(F.col("domains"), steps)
@@ -103,10 +109,16 @@ def fit_rates(scored: DataFrame, shares: list[float], whole: int, capped: tuple[
     wanted, steps = np.array(shares) / shares[whole] * first[whole], []
     for k in capped:
         wanted[k] = min(wanted[k], first[k])
-    while len(steps) < MAX_STEPS and np.abs(now - wanted)[held].sum() > TOLERANCE * wanted.sum():
+    off = lambda tokens: np.abs(tokens - wanted)[held].sum() / wanted.sum()
+    least, kept = off(now), 0
+    while least > TOLERANCE and len(steps) < kept + PATIENCE:
         steps.append(np.where(held, (now - wanted) / np.where(held, first, 1), 0).tolist())
         now = expected(steps)
-    return steps
+        if off(now) < 0.999 * least:
+            least, kept = off(now), len(steps)
+    if least > TOLERANCE:
+        log.warning("no rates meet the targets: %.3g of all tokens stay in the wrong domain", least)
+    return steps[:kept]
 
 
 def mixing_columns(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS,
@@ -142,10 +154,10 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = T
 
     A domain in ``capped`` may shrink to its target but is never repeated to reach it."""
     _, steps, domains = mixing_columns(documents, labelled, targets, whole, capped)
-    times = copies(rate_of(F.col("_domains"), steps))
-    return (documents.withColumn("_domains", domains)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), times)))
-            .where("_copy > 0").select(documents.columns))
+    own, copy = free_name(documents, "domains"), free_name(documents, "copy")
+    times = copies(rate_of(F.col(own), steps))
+    return (documents.withColumn(own, domains).withColumn(copy, F.explode(F.sequence(F.lit(0), times)))
+            .where(F.col(copy) > 0).select(documents.columns))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Labels exist for whole documents, while what makes a text bad may sit in a few p
 passage is encoded from its hashed character trigrams; a gated attention layer, learned from the
 document labels alone, weighs the passages; the weighted sum of their encodings gives the score.
 Encoding and scoring run on whole texts in Spark tasks.  The weights are fitted on the driver to
-a bounded sample of labelled documents, of which only the compact trigram counts are collected.
+a bounded sample of labelled documents and their passages, of which only trigram counts are collected.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sondekit.llm.common import free_name
 from sondekit.sources.tables import read_table
 
 PASSAGE_CHARS = 512
@@ -25,6 +26,8 @@ HIDDEN = 24
 ATTENTION = 16
 # Labelled documents that the weights are fitted to, about; labelled tables of any size are sampled to it.
 TRAINING_DOCUMENTS = 8000
+# Passages of a labelled document that the weights are fitted to; of a longer one, as many evenly spread ones.
+TRAINING_PASSAGES = 64
 EPOCHS = 12
 ACCEPTED = 0.3
 # Characters encoded together, to bound a task's memory.
@@ -149,6 +152,7 @@ def train(documents: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENT
         for batch in batches:
             for text, quality in zip(batch.column(0), batch.column(1).to_pylist()):
                 counts, _ = passage_counts([text.as_py() or ""])
+                counts = counts[::-(-len(counts) // TRAINING_PASSAGES)]
                 yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()], "quality": [quality]})
 
     rows = (documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
@@ -173,7 +177,8 @@ def score_documents(documents: DataFrame, model: PassageModel, into: str = "scor
 
 def keep_accepted(documents: DataFrame, model: PassageModel, least: float = ACCEPTED) -> DataFrame:
     """The ``documents`` that score ``least`` or more, in the same columns."""
-    return score_documents(documents, model, "_score").where(F.col("_score") >= least).select(documents.columns)
+    score = free_name(documents, "score")
+    return score_documents(documents, model, score).where(F.col(score) >= least).select(documents.columns)
 
 
 def held_out() -> Column:

@@ -33,9 +33,12 @@ ASSIGNED_CHARS = 8
 # Host names, paths and words with numbers: every part between signs is a word, a number, or a word and a short number.
 HARMLESS = re.compile(r"[+/_.=-]*(?:(?:[A-Za-z]{1,20}\d{0,4}|\d{1,8}[a-z]{0,2})(?:[+/_.=-]+|$))+")
 
-# What the network reads: the end of the text before the candidate, its beginning, and the text after it.
+# What the network reads: the end of the text before the candidate, the whole candidate, and the text after it.
+# A short candidate is filled up to ``INSIDE`` characters; of a longer one, training shows that many.
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
+# Characters read at once, to bound memory.
+CHARS_AT_ONCE = 150_000
 ALPHABET, FILTERS, REACH = 48, 16, 5
 # Documents searched for findings to learn from, and findings learned from, about.
 TRAINING_DOCUMENTS = 40_000
@@ -57,15 +60,15 @@ def candidates(text: str) -> list[tuple[int, int]]:
             if not (run := m[0]).isalpha() and any(c.isdigit() for c in run) and any(c.isalpha() for c in run)]
 
 
-def window(text: str, start: int, end: int) -> str:
-    """The candidate in its surroundings, always ``WIDTH`` characters."""
-    return (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:end][:INSIDE].ljust(INSIDE, "\0")
+def window(text: str, start: int, end: int, longest: int | None = None) -> str:
+    """The candidate in its surroundings, ``WIDTH`` characters or more; ``longest`` cuts off the end of a candidate."""
+    return (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:end][:longest].ljust(INSIDE, "\0")
             + text[end:end + AFTER].ljust(AFTER, "\0"))
 
 
 def char_classes(windows: list[str]) -> np.ndarray:
-    """A class for each character, as an array (windows, WIDTH): letters by case-folded letter, digits, signs."""
-    codes = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, WIDTH)
+    """A class for each character of windows of equal length: letters by case-folded letter, digits, signs."""
+    codes = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(windows), -1)
     table = np.zeros(128, np.int64)
     for c in range(1, 128):
         sign = chr(c)
@@ -88,17 +91,35 @@ class SecretModel:
 
     def layers(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Largest activation of each filter within each of the three parts, where it stands, and the raw score."""
-        steps = WIDTH - REACH + 1
+        steps = classes.shape[1] - REACH + 1
         seen = self.filters_0 + sum(self.filters[r][classes[:, r:r + steps]] for r in range(REACH))
-        parts = (slice(0, BEFORE - 2), slice(BEFORE - 2, BEFORE + INSIDE - 2), slice(BEFORE + INSIDE - 2, steps))
+        behind = steps + REACH - 1 - AFTER - 2
+        parts = (slice(0, BEFORE - 2), slice(BEFORE - 2, behind), slice(behind, steps))
         where = np.stack([p.start + seen[:, p].argmax(1) for p in parts], 1)
         top = np.maximum(np.take_along_axis(seen, where.reshape(len(seen), -1, FILTERS), 1), 0)
         return top, where, top.reshape(len(seen), -1) @ self.out + self.out_0
 
+    def raw_score(self, text: str) -> float:
+        """The raw score of one long window: the filters slide over it piece by piece, and the largest activations count."""
+        last, found = len(text) - AFTER, []
+        for start in range(BEFORE, last, CHARS_AT_ONCE):
+            # With its surroundings, a piece has its filters' places right behind those of the piece before.
+            found.append(self.layers(char_classes([text[start - BEFORE:min(start + CHARS_AT_ONCE, last) + AFTER]]))[0][0])
+        top = np.stack([found[0][0], np.max([f[1] for f in found], axis=0), found[-1][2]])
+        return float(top.ravel() @ self.out + self.out_0)
+
     def scores(self, windows: list[str]) -> np.ndarray:
         """Calibrated probability that each candidate is a secret."""
-        parts = [self.layers(char_classes(windows[i:i + 2048]))[2] for i in range(0, len(windows), 2048)]
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate(parts) + self.shift, -50, 50))) if parts else np.zeros(0)
+        raw, by_length = np.zeros(len(windows)), {}
+        for i, text in enumerate(windows):
+            by_length.setdefault(len(text), []).append(i)
+        for length, places in by_length.items():
+            step = CHARS_AT_ONCE // length
+            for at in range(0, len(places), step) if step else ():
+                raw[places[at:at + step]] = self.layers(char_classes([windows[i] for i in places[at:at + step]]))[2]
+            if not step:
+                raw[places] = [self.raw_score(windows[i]) for i in places]
+        return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -50, 50)))
 
 
 def fit(windows: list[str], verdicts: np.ndarray, recall: float = RECALL, seed: int = 3) -> SecretModel | None:
@@ -161,10 +182,10 @@ def verdicts(text: str) -> list[tuple[str, int]]:
             if candidates(value) == [(0, len(value))] and not HARMLESS.fullmatch(value):
                 end += kind == "assign" and text.startswith(('"', "'"), end)  # the opening quote goes with the keyword
                 before, after = text[max(0, start - BEFORE):start], text[end:end + AFTER]
-                rows += [(window(before + key + after, len(before), len(before) + len(key)), 1)
+                rows += [(window(before + key + after, len(before), len(before) + len(key), INSIDE), 1)
                          for key in (value, in_all_letters(value))]
         done = max(done, end)
-    return rows + [(window(text, a, b), 0) for a, b in candidates(text)
+    return rows + [(window(text, a, b, INSIDE), 0) for a, b in candidates(text)
                    if HARMLESS.fullmatch(text, a, b) and not any(x < b and a < y for x, y, _ in known)]
 
 
@@ -190,10 +211,10 @@ def train(labelled: DataFrame, size: int = TRAINING_FINDINGS) -> SecretModel | N
 
 
 def all_spans(text: str, model: SecretModel | None) -> list[tuple[int, int, str]]:
-    """The fixed patterns' spans and, where none of them reaches, the candidates that the model accepts."""
+    """The fixed patterns' spans, and the candidates that the model accepts unless a pattern's span holds them whole."""
     spans = pattern_spans(text)
     if model:
-        runs = [(a, b) for a, b in candidates(text) if not any(x < b and a < y for x, y, _ in spans)]
+        runs = [(a, b) for a, b in candidates(text) if not any(x <= a and b <= y for x, y, _ in spans)]
         scores = model.scores([window(text, a, b) for a, b in runs])
         spans += [(a, b, "model") for (a, b), s in zip(runs, scores) if s >= model.threshold]
         spans.sort(key=lambda x: (x[0], KINDS.index(x[2])))

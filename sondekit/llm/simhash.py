@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sondekit.llm.common import cut
+from sondekit.llm.common import cut, free_name
 from sondekit.llm.components import connected_components
 from sondekit.sources.tables import read_table
 
@@ -81,9 +81,20 @@ def anchors_near(value: Column, width: int, within: int) -> Column:
     return F.transform(F.element_at(choices, own.cast("int") + 1), lambda flip: value.bitwiseXOR(flip.cast("long")))
 
 
-def at_anchors(known: DataFrame, distance: int, home: bool) -> DataFrame:
+def block_count(fingerprints: int, distance: int, crowd: int = CROWD) -> int:
+    """In how many blocks to cut fingerprints: narrow blocks have few anchors in reach, wide ones room for more fingerprints.
+
+    The most blocks whose anchors would stay half empty with evenly spread fingerprints; never fewer than two."""
+    for blocks in range(max(2, distance // 2 + 1), 2, -1):
+        width = 64 // blocks
+        if fingerprints <= (crowd // 2) << width - _syndromes(width)[0]:
+            return blocks
+    return 2
+
+
+def at_anchors(known: DataFrame, distance: int, home: bool, blocks: int) -> DataFrame:
     """``fingerprint`` at each ``cell``, a block with an anchor: the nearest one if ``home``, else all in reach."""
-    blocks, cells, start = max(2, distance // 2 + 1), [], 0
+    cells, start = [], 0
 
     def cell(block: int):
         return lambda anchor: anchor * blocks + block
@@ -110,13 +121,14 @@ def crowd_links(crowded: DataFrame, distance: int) -> DataFrame:
     return met.select(F.col("fingerprint").alias("a"), earlier.alias("b")).where("b is not null").distinct()
 
 
-def links(known: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:
+def links(known: DataFrame, distance: int = DISTANCE, crowd: int = CROWD, blocks: int | None = None) -> DataFrame:
     """Pairs ``a``, ``b`` of different fingerprints that connect all those within ``distance`` bits of each other.
 
     ``known`` has one row for each ``fingerprint``.  ``distance`` must be even."""
     if distance % 2:
         raise ValueError("the bit distance must be even")
-    stored, sent = at_anchors(known, distance, True), at_anchors(known, distance, False)
+    blocks = blocks or block_count(known.count(), distance, crowd)
+    stored, sent = at_anchors(known, distance, True, blocks), at_anchors(known, distance, False, blocks)
     full = cut(stored.groupBy("cell").count().where(F.col("count") > crowd).select("cell"))
     close = F.bit_count(F.col("s.fingerprint").bitwiseXOR(F.col("o.fingerprint"))) <= distance
     pairs = (sent.alias("s").join(stored.join(full, "cell", "left_anti").alias("o"),
@@ -148,7 +160,8 @@ def keep_first(documents: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     Rows that repeat an id count as copies.  A row with a null id cannot be named and stays."""
     kept = group_near(documents, words, distance).where("doc_id = component_id").select("doc_id").distinct()
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last()))
-    named = (documents.join(kept, "doc_id", "left_semi").withColumn("_copy", first).where("_copy = 1")
+    place = free_name(documents, "place")
+    named = (documents.join(kept, "doc_id", "left_semi").withColumn(place, first).where(F.col(place) == 1)
              .select(documents.columns))
     return named.union(documents.where("doc_id is null"))
 

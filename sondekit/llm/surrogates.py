@@ -14,16 +14,19 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
+from secrets import token_hex
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sondekit.llm.common import free_name
 from sondekit.llm.first_names import FIRST_NAMES
 from sondekit.sources.tables import read_table
 
 KINDS = ("email", "iban", "ip", "card", "ssn", "phone", "name")
-DEFAULT_KEY = "sondekit"
+# The session setting that holds the secret key of registered runs.
+KEY_SETTING = "spark.sondekit.surrogates.key"
 
 NAME_LISTS = {name: names for names in FIRST_NAMES for name in names}
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Г-н|Г-жа"
@@ -39,10 +42,11 @@ DIGITS = re.compile(r"""(?<![\w.])(?:
   | (?P<card>\d(?:[ -]?\d){12,18}(?![\w-]))
   | (?P<ssn>\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<phone>(?:
-        \+(?!\d+\.\d+[ ]\d+\.\d)\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{1,5}[ ]?/)?(?:[ .-]?\d){4,12}  # not decimals in a row
+        \+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}
+      | \+(?!1|\d+\.\d+[ ]\d+\.\d)\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{1,5}[ ]?/)?(?:[ .-]?\d){4,12}  # not decimals in a row
       | \(\d{1,5}\)(?:[ ]?/)?(?:[ .-]?\d){4,12}
       | 0\d{1,5}(?:[ ]?/[ ]?|[ .-])\d(?:[ .-]?\d){4,11}
-      | \d{2,12}(?:[ .-]\d{2,12}){0,4})(?!\w)))""", re.X | re.A)
+      | \d{2,12}(?:[ .-]\d{2,12}){0,4})(?!\w|\.\d)))""", re.X | re.A)
 IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 CAPITALISED = r"(?:[^\W\d_a-zà-ÿа-яα-ωά-ώ]['’])?[^\W\d_a-zà-ÿа-яα-ωά-ώ][^\W\d_]+(?:-[^\W\d_a-zà-ÿа-яα-ωά-ώ][^\W\d_]+)*"
 INITIAL = r"[^\W\d_a-zà-ÿа-яα-ωά-ώ]\."
@@ -177,7 +181,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
-def replace_personal_data(documents: DataFrame, key: str = DEFAULT_KEY, count: str = "entities") -> DataFrame:
+def replace_personal_data(documents: DataFrame, key: str, count: str = "entities") -> DataFrame:
     """``documents`` with surrogates in ``text``, and in column ``count`` how many entities of each kind were replaced.
 
     Whole texts are read.  A null text stays null and an empty one empty, with no entities.  Keep ``key`` secret:
@@ -197,12 +201,17 @@ def replace_personal_data(documents: DataFrame, key: str = DEFAULT_KEY, count: s
             rows.append((text if not parts else "".join([*parts, text[done:]]), *counts.values()))
         return pd.DataFrame(rows, columns=["text", *KINDS])
 
-    made = documents.withColumn("_made", replaced(F.col("text").cast("string")))
-    return (made.withColumn("text", F.col("_made.text"))
-            .withColumn(count, F.struct(*(F.col(f"_made.{k}") for k in KINDS))).drop("_made"))
+    made = free_name(documents, "replaced")
+    return (documents.withColumn(made, replaced(F.col("text").cast("string"))).withColumn("text", F.col(f"{made}.text"))
+            .withColumn(count, F.struct(*(F.col(f"{made}.{k}") for k in KINDS))).drop(made))
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key in the session's ``KEY_SETTING``; without one a new random key, so surrogates agree within a run only."""
+    return spark.conf.get(KEY_SETTING, None) or token_hex(32)
 
 
 def run_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and the number of entities of each kind."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(documents).select("doc_id", "text", *(F.col(f"entities.{k}").alias(f"n_{k}") for k in KINDS))
+    return replace_personal_data(documents, session_key(spark)).select("doc_id", "text", *(F.col(f"entities.{k}").alias(f"n_{k}") for k in KINDS))

@@ -47,6 +47,16 @@ def load_pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[b
     return model, [bytes.fromhex(m[1]) if (m := BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
 
 
+@lru_cache(maxsize=2)
+def token_sizes(tokenizer: str) -> np.ndarray:
+    """How many bytes each id of a byte-level BPE file stands for."""
+    encoding = load_encoding(tokenizer)
+    sizes = np.zeros(encoding.n_vocab, np.int64)
+    for token in encoding.token_byte_values():
+        sizes[encoding.encode_single_token(token)] = len(token)
+    return sizes
+
+
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For each value of ``short`` the place of the first value of ``long`` that is not below it; both ascend."""
     low = np.arange(len(short)) * len(long) // max(len(short), 1)
@@ -89,15 +99,20 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (far, near, closes, common) if swap else (near, far, common, closes)
 
 
-def written_groups(a: np.ndarray, b: np.ndarray, a_closes: np.ndarray, b_closes: np.ndarray) -> str:
-    """The ids of each group as ``a1,a2|b1;a3|b2,b3``."""
+@lru_cache(maxsize=4)
+def marked_numbers(count: int, mark: str) -> np.ndarray:
+    """The numbers below ``count`` as text, each with ``mark`` behind it."""
+    return np.array([f"{i}{mark}" for i in range(count)], object)
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, a_closes: np.ndarray, b_closes: np.ndarray, vocabulary: int) -> str:
+    """The ids of each group as ``a1,a2|b1;a3|b2,b3``; all ids are below ``vocabulary``."""
     out = np.empty(len(a) + len(b), object)
     a_after, b_after = np.flatnonzero(a_closes) + 1, np.concatenate([[0], np.flatnonzero(b_closes) + 1])
     for ids, closes, before, end in ((a, a_closes, b_after, "|"), (b, b_closes, a_after, ";")):
-        group = np.cumsum(closes) - closes
-        place = np.arange(len(ids)) + before[group]
-        names, marks = list(map(str, ids.tolist())), np.where(closes, end, ",").tolist()
-        out[place] = list(map(str.__add__, names, marks))
+        place = np.arange(len(ids)) + before[np.cumsum(closes) - closes]
+        out[place] = marked_numbers(vocabulary, ",")[ids]
+        out[place[closes]] = marked_numbers(vocabulary, end)[ids[closes]]
     return "".join(out.tolist())[:-1]
 
 
@@ -115,18 +130,18 @@ def _linker(tokenizer: str, pieces: str, digest: bool):
 
     def link(texts: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
         encoding, (model, b_bytes) = load_encoding(tokenizer), load_pieces(pieces)
+        a_sizes, b_sizes = token_sizes(tokenizer), np.array(list(map(len, b_bytes)))
+        vocabulary = max(encoding.n_vocab, len(b_bytes))
         rows, linked, of = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row, text in enumerate(texts):
             raw = f" {text}".encode("utf-8", "replace")
             a, b = (encode_plain(encoding, f" {text}"), model.encode(text)) if text else ([], [])
-            a_parts, b_parts = encoding.decode_tokens_bytes(a), [b_bytes[i] for i in b]
-            if not text or b"".join(a_parts) != raw or b"".join(b_parts) != raw:
+            if not text or encoding.decode_bytes(a) != raw or b"".join(map(b_bytes.__getitem__, b)) != raw:
                 rows.append((0, 0, 0, 0, ""))
                 continue
             a, b = np.array(a, np.int64), np.array(b, np.int64)
-            ends = [np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) for parts in (a_parts, b_parts)]
-            at_a, at_b, a_closes, b_closes = align(*ends)
-            groups = written_groups(a, b, a_closes, b_closes)
+            at_a, at_b, a_closes, b_closes = align(np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b]))
+            groups = written_groups(a, b, a_closes, b_closes, vocabulary)
             rows.append((len(a), len(b), int(a_closes.sum()), len(at_a),
                          hashlib.sha256(groups.encode()).hexdigest() if digest else groups))
             linked.append(a[at_a] << 32 | b[at_b])

@@ -18,10 +18,22 @@ from pyspark.sql import functions as F
 
 from sondekit.sources.tables import read_table
 
+# Terms that block a page alone: English, then German, French, Spanish, Italian and Portuguese.
 STRICT_TERMS = ("adult", "casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "spam", "viagra",
-                "warez", "xxx")
+                "warez", "xxx",
+                "erotik", "kasino", "pornos", "spielhalle",
+                "adulte", "pornographie",
+                "pornografia", "putas",
+                "incontri", "scommesse",
+                "acompanhantes", "cassino")
+# Terms of which several together do, in the same languages.
 SOFT_TERMS = ("ads", "banner", "bet", "bets", "bonus", "cams", "cheap", "crack", "discount", "free", "jackpot", "keygen",
-              "loan", "loans", "pills", "poker", "promo", "sex", "slots", "torrent", "track", "tracker", "win")
+              "loan", "loans", "pills", "poker", "promo", "sex", "slots", "torrent", "track", "tracker", "win",
+              "billig", "gewinn", "gratis", "kostenlos", "kredit", "rabatt", "werbung", "wetten",
+              "gagner", "gratuit", "pari", "remise",
+              "apuestas", "descuento", "ganar", "oferta", "prestamo", "sexo",
+              "offerta", "prestito", "sconto", "sesso", "vincere",
+              "apostas", "desconto", "emprestimo", "ganhar")
 SOFT_HITS = 2
 
 # Verdicts by host and path; the longest rule that fits an address decides it.
@@ -70,6 +82,14 @@ def longest_rule(rules: dict[str, list[tuple[str, str]]], host: str, path: str)
     return max(fitting, key=lambda x: len(x[0]), default=None)
 
 
+def vocabulary(terms: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The ``strict`` and ``soft`` terms of a table with ``term`` and ``strict``, as ``judge_urls`` takes them.
+
+    The list of terms goes to every task, so it should be one that people keep.  Null and empty terms are left out."""
+    rows = terms.where(F.length("term") > 0).select("term", F.coalesce("strict", F.lit(False)).alias("strict")).distinct().collect()
+    return {kind: tuple(sorted(r["term"] for r in rows if r["strict"] == (kind == "strict"))) for kind in ("strict", "soft")}
+
+
 def judge_urls(pages: DataFrame, rules=RULES, strict=STRICT_TERMS, soft=SOFT_TERMS, soft_hits: int = SOFT_HITS) -> DataFrame:
     """One row per page: its host and path, the rule that fits or null, and the verdict.
 

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sondekit.llm.common import free_name
+
 GRAM = 16
 WINDOW = 32
 BASE = 0x9E3779B97F4A7C15
@@ -87,7 +89,8 @@ def add_fingerprints(documents: DataFrame, columns: dict[str, str], pairs: dict[
             rows.append([written(found[c]) for c in columns.values()] + [likeness(found[a], found[b]) for a, b in pairs.values()])
         return pd.DataFrame(rows, columns=[k.split()[0] for k in kinds])
 
-    with_all = documents.withColumn("_made", made(*(F.col(c).cast("string") for c in texts)))
+    all_made = free_name(documents, "made")
+    with_all = documents.withColumn(all_made, made(*(F.col(c).cast("string") for c in texts)))
     names = [*columns, *pairs]
     kept = [c for c in documents.columns if c not in names]
-    return with_all.select(*kept, *(F.col(f"_made.{k.split()[0]}").alias(n) for k, n in zip(kinds, names)))
+    return with_all.select(*kept, *(F.col(f"{all_made}.{k.split()[0]}").alias(n) for k, n in zip(kinds, names)))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 import corpus_pipeline
 from sondekit.llm import mixing, packing, sharding, simhash, topk
@@ -30,8 +33,12 @@ def reachable(values: list[int], distance: int) -> dict[int, int]:
     return least
 
 
-@pytest.mark.parametrize("crowd, distance", [(10 ** 9, 4), (8, 4), (10 ** 9, 2)])
-def test_all_close_fingerprints_are_linked(spark, crowd, distance):
+def test_wide_blocks_for_many_fingerprints():
+    assert [simhash.block_count(n, 4) for n in (0, 10 ** 6, 10 ** 8, 10 ** 10)] == [3, 3, 2, 2]
+
+
+@pytest.mark.parametrize("crowd, distance, blocks", [(10 ** 9, 4, None), (8, 4, 3), (10 ** 9, 2, None), (10 ** 9, 4, 2), (8, 4, 2)])
+def test_all_close_fingerprints_are_linked(spark, crowd, distance, blocks):
     r, values = random.Random(crowd + distance), set()
     for center in (r.getrandbits(64) for _ in range(12)):
         for _ in range(25):
@@ -39,7 +46,7 @@ def test_all_close_fingerprints_are_linked(spark, crowd, distance):
             for bit in r.sample(range(64), r.randrange(7)):
                 value ^= 1 << bit
             values.add(value - (value >> 63 << 64))
-    links = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance, crowd)
+    links = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance, crowd, blocks)
     roots = {x["node"]: x["root"] for x in connected_components(links).collect()}
     assert {v: roots.get(v, v) for v in values} == reachable(list(values), distance)
 
@@ -61,6 +68,36 @@ def test_near_copies_of_odd_rows(odd, empty):
     assert simhash.group_near(empty).count() == simhash.keep_first(empty).count() == 0
 
 
+def test_the_fingerprint_counts_the_bits_of_every_shingle():
+    # Hashes of the definition, one shingle at a time.
+    for text in ("", "One", "one two", "A b c d e A b c d", "ß Ä x\ty z\u00a0w v\n" * 9):
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text)) if w]
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text) % 2 ** 64 == bits
+
+
+def test_a_plain_classifier_gives_the_same_domains(spark):
+    # Made-up documents; counts and probabilities by the definition of naive Bayes, word by word.
+    texts = {0: ("a", "sea wave sea"), 1: ("a", "wave port"), 2: ("b", "hill goat"), 3: ("b", "goat path sea"), 4: (None, "Wave  GOAT new"), 5: (None, None)}
+    documents = spark.createDataFrame([(i, t, d) for i, (d, t) in texts.items()], "doc_id long, text string, domain string")
+    rows = {r["doc_id"]: r for r in mixing.rate_documents(documents, documents, {"a": 0.5, "b": 0.5}, "a").collect()}
+    held = {d: [set(t.split()) for own, t in texts.values() if own == d] for d in "ab"}
+    size = {d: sum(map(len, held[d])) + 0.1 * mixing.BUCKETS for d in "ab"}
+    for i, (_, text) in texts.items():
+        words = set((text or "").lower().split()) or {""}
+        odds = {d: math.prod((sum(w in doc for doc in held[d]) + 0.1) / size[d] for w in words) for d in "ab"}
+        assert rows[i]["a"] == pytest.approx(odds["a"] / sum(odds.values()), abs=1e-3)
+
+
+def test_targets_out_of_reach_get_the_best_fit(spark, caplog):
+    # Every document is half of either domain, so no rates can change the shares.
+    scored = spark.createDataFrame([(float(t), [0.5, 0.5]) for t in range(1, 9)], "tokens double, domains array<double>")
+    steps = mixing.fit_rates(scored, [0.9, 0.1], 0)
+    assert "no rates meet the targets" in caplog.text and len(steps) < 100
+
+
 def test_mixing_meets_the_targets(spark, odd, empty):
     # Made-up documents of two topics.
     r, topics = random.Random(4), {"sea": "wave tide ship port".split(), "hill": "rock path goat peak".split()}

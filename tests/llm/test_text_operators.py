@@ -74,6 +74,22 @@ def test_whole_phone_numbers_are_found(number):
     assert surrogates.surrogate("phone", number, "key") != number
 
 
+@pytest.mark.parametrize("text, found", [
+    # Made-up numbers with others right behind them.
+    ("+1 (826) 555-4081 190.137.223.204", ["+1 (826) 555-4081", "190.137.223.204"]),
+    ("+49 30 1234567 190.137.223.204", ["+49 30 1234567", "190.137.223.204"]),
+    ("+1 (212) 555-0199 2024", ["+1 (212) 555-0199"]), ("+1 212 555 0199 12", ["+1 212 555 0199"])])
+def test_a_phone_number_leaves_what_follows(text, found):
+    assert [text[a:b] for a, b, _ in surrogates.entities(text)] == found
+
+
+def test_the_key_comes_from_the_session(spark):
+    assert surrogates.session_key(spark) != surrogates.session_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "from the settings")
+    assert surrogates.session_key(spark) == "from the settings"
+    spark.conf.unset(surrogates.KEY_SETTING)
+
+
 @pytest.mark.parametrize("text, name", [
     # Made-up people.
     ("so Jennifer Wilson said", "Jennifer Wilson"), ("that William H. Brown came", "William H. Brown"),
@@ -101,13 +117,13 @@ def test_other_words_and_numbers_stay(text):
 def test_personal_data_is_replaced_alike_in_every_document(spark, odd, empty):
     # Made-up contact data.
     texts = ["Write to jo.doe@mail.example.com or +1 (212) 555-0199.", "jo.doe@mail.example.com wrote from 10.1.2.3"]
-    rows = surrogates.replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
     assert rows[0]["entities"]["email"] == rows[0]["entities"]["phone"] == rows[1]["entities"]["ip"] == 1
     assert rows[0]["text"].split()[2] == rows[1]["text"].split()[0] != "jo.doe@mail.example.com"
     assert not any(x in r["text"] for r in rows for x in ("555-0199", "10.1.2.3"))
-    same = surrogates.replace_personal_data(odd, count="score").collect()
+    same = surrogates.replace_personal_data(odd, "key", count="score").collect()
     assert [r["text"] for r in same] == [r["text"] for r in odd.collect()]
-    assert surrogates.replace_personal_data(empty).count() == 0
+    assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
 def test_address_verdicts(spark):
@@ -130,6 +146,22 @@ def test_address_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_terms_from_a_table_against_splitting_addresses(spark):
+    # Made-up terms and addresses; a plain version cuts addresses at everything that is no letter or digit.
+    terms = {"alpha": True, "be": False, "ga": False, "be-ga": False}
+    table = spark.createDataFrame([*terms.items(), ("", True), (None, False), ("ga", False)], "term string, strict boolean")
+    r = random.Random(6)
+    urls = ["http://x.org/" + "".join(r.choices(["alpha", "be", "ga", "-", "/", "é", "1", "BE"], k=r.randrange(7))) for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {x["page_id"]: x for x in url_filter.judge_urls(pages, **url_filter.vocabulary(table)).collect()}
+    for i, url in enumerate(urls):
+        marked = "".join(c if c.isalnum() else f" {c} " for c in url.lower())
+        hits = {t for t in terms if f" {' - '.join(t.split('-'))} " in f" {marked} ".replace("  ", " ")}
+        strict, soft = sum(terms[t] for t in hits), sum(not terms[t] for t in hits)
+        assert (found[i]["strict_hits"], found[i]["soft_hits"]) == (strict, soft), url
+        assert found[i]["verdict"] == ("block" if strict or soft >= 2 else "allow")
+
+
 def test_pattern_spans_count_code_points_and_drop_short_values():
     # Made-up credentials.
     text = "😀 password=short token: 'abcdefgh' " + "AKIA" + "B2" * 6 + " " + "0a" * 16 + " secret=token:abcdefgh"
@@ -153,6 +185,19 @@ def test_the_network_learns_what_stands_before_a_key(spark, odd, empty):
     assert secrets.corpus_model(empty) is None
 
 
+def test_the_whole_candidate_is_read(monkeypatch):
+    # Made-up runs: what makes the secret stands far behind the first 40 characters.
+    r = random.Random(4)
+    runs = ["".join(r.choices("abc123", k=30)) + ("Q9Q9Q9" if i % 2 else "b2b2b2") for i in range(400)]
+    model = secrets.fit([secrets.window(run, 0, len(run), secrets.INSIDE) for run in runs], np.arange(400) % 2)
+    long = [("a1b2c3" * 5000)[:n] + end + "c3" * 50 for n in (60, 700, 20_000) for end in ("b2b2b2", "Q9Q9Q9")]
+    windows = [secrets.window(f"{run} end", 0, len(run)) for run in long]
+    scores = model.scores(windows)
+    assert (scores[1::2] > scores[::2] + 0.1).all()
+    monkeypatch.setattr(secrets, "CHARS_AT_ONCE", 90)
+    assert model.scores(windows) == pytest.approx(scores)
+
+
 def test_keys_without_a_keyword_are_found():
     # Made-up credentials in made-up text.
     r = random.Random(9)
