@@ -1,9 +1,9 @@
 """Decoded forecast grids and raster tiles: missing-value rules and sampling at points.
 
 Points never pair with every cell.  A station finds its cubes through an
-equi-join on 1-degree bins of the cube's extent, then snaps to the nearest
-value of each cube axis (a join on ``cube_id`` against the cube's few axis
-values), and only then joins the cells on the exact grid point.
+equi-join on 1-degree bins of their extents, snaps to the nearest value of
+each of a cube's sorted axes by binary search, and only then joins the cells
+on the exact grid point.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ CANVAS_SIZE = 50
 # Bin size (degrees) used to find the cubes that may cover a point.
 COVER_BIN_DEG = 1.0
 
+# An axis has fewer than 2 ** (AXIS_BITS + 1) values.
+AXIS_BITS = 19
+
 
 def nodata_masking(cells: DataFrame) -> DataFrame:
     """Both missing-value rules side by side: exactly -1000 survives only the raster rule."""
@@ -53,58 +56,47 @@ def _bins(low: Column, high: Column) -> Column:
     return F.sequence(F.floor(low / COVER_BIN_DEG).cast("long"), F.floor(high / COVER_BIN_DEG).cast("long"))
 
 
-def cube_extents(cells: DataFrame) -> DataFrame:
-    """One row per cube: its model, times, variable and latitude and longitude ranges."""
-    return cells.groupBy("cube_id").agg(
-        F.first("model").alias("model"), F.first("init_time").alias("init_time"),
-        F.first("valid_time").alias("valid_time"), F.first("variable").alias("variable"),
-        F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
-        F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"))
-
-
-def covering_cubes(points: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Each point with every cube whose latitude and longitude ranges contain it (edges included)."""
-    ext = cube_extents(cells)
-    ext_bins = ext.select("*", F.explode(_bins(F.col("lat_min"), F.col("lat_max"))).alias("_blat")) \
-        .select("*", F.explode(_bins(F.col("lon_min"), F.col("lon_max"))).alias("_blon"))
-    pts = points.select(*keys, "lat", "lon",
-                        F.floor(F.col("lat") / COVER_BIN_DEG).cast("long").alias("_blat"),
-                        F.floor(F.col("lon") / COVER_BIN_DEG).cast("long").alias("_blon"))
-    inside = (F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
-              & F.col("lon").between(F.col("lon_min"), F.col("lon_max")))
-    return (pts.join(ext_bins, ["_blat", "_blon"]).where(inside)
-            .select(*keys, "lat", "lon", "cube_id", "model", "init_time", "valid_time", "variable"))
-
-
-def _nearest_axis(pairs: DataFrame, cells: DataFrame, keys: list[str], axis: str) -> DataFrame:
-    """The cube's axis value nearest the point's coordinate; a tie goes to the larger value.
-
-    The cube's distinct axis values (copies collapse in a partial aggregate)
-    are stacked with the points it covers and ordered along the axis; the
-    nearest value is the closer of the largest one at or below the point and
-    the smallest one at or above it, both window results.  No point is paired
-    with every value of the axis.
-    """
-    values = (cells.select("cube_id", F.col(axis).alias("_c")).distinct()
-              .select(*[F.lit(None).alias(k) for k in keys], "cube_id", "_c", F.lit(True).alias("_is_axis")))
-    pts = pairs.select(*keys, "cube_id", F.col(axis).alias("_c"), F.lit(False).alias("_is_axis"))
-    axis_value = F.when(F.col("_is_axis"), F.col("_c"))
-    below = F.max(axis_value).over(Window.partitionBy("cube_id").orderBy(F.asc("_c")))
-    above = F.min(axis_value).over(Window.partitionBy("cube_id").orderBy(F.desc("_c")))
-    stacked = (pts.unionByName(values.select(*pts.columns)).withColumn("_below", below).withColumn("_above", above)
-               .where(~F.col("_is_axis")))
-    x, lo, hi = F.col("_c"), F.col("_below"), F.col("_above")
-    nearest = F.when(lo.isNull(), hi).when(hi.isNull(), lo).when(hi - x <= x - lo, hi).otherwise(lo)
-    return stacked.select(*keys, "cube_id", nearest.alias(f"grid_{axis}"))
+def cube_axes(cells: DataFrame) -> DataFrame:
+    """One row per cube: its model, times and variable, its sorted ``lats`` and ``lons``, and their ``extent``.
+
+    Equal values collapse before the shuffle, so an axis is as long as the grid is wide, whatever its cells."""
+    corner = F.struct(F.array_min("lats").alias("south"), F.array_max("lats").alias("north"),
+                      F.array_min("lons").alias("west"), F.array_max("lons").alias("east"))
+    return (cells.groupBy("cube_id")
+            .agg(*(F.first(c).alias(c) for c in ("model", "init_time", "valid_time", "variable")),
+                 F.sort_array(F.collect_set("lat")).alias("lats"), F.sort_array(F.collect_set("lon")).alias("lons"))
+            .withColumn("extent", corner))
+
+
+def covering_cubes(points: DataFrame, cubes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each point with every cube whose latitude and longitude ranges contain it (edges included).
+
+    A model's cubes share few extents.  A point meets those through the 1-degree bins they touch, and then
+    the cubes of the extents it lies in."""
+    e = F.col("extent")
+    extents = (cubes.select("extent").distinct()
+               .withColumn("_blat", F.explode(_bins(e["south"], e["north"]))).withColumn("_blon", F.explode(_bins(e["west"], e["east"]))))
+    placed = points.select(*keys, "lat", "lon", *(F.floor(F.col(c) / COVER_BIN_DEG).cast("long").alias(f"_b{c}") for c in ("lat", "lon")))
+    inside = F.col("lat").between(e["south"], e["north"]) & F.col("lon").between(e["west"], e["east"])
+    return (placed.join(extents, ["_blat", "_blon"]).where(inside).select(*keys, "lat", "lon", "extent")
+            .join(cubes, "extent").drop("extent"))
+
+
+def nearest_on_axis(axis: Column, x: Column) -> Column:
+    """The value of a sorted array nearest ``x``, by binary search; a tie goes to the larger value."""
+    strides = F.array(*(F.lit(1 << k) for k in range(AXIS_BITS, -1, -1)))
+    # How many values are at or below x: strides are added as long as the value there is.
+    below = F.aggregate(strides, F.lit(0), lambda n, stride: F.when(
+        F.coalesce(F.get(axis, n + stride - 1) <= x, F.lit(False)), n + stride).otherwise(n))
+    low, high = F.get(axis, below - 1), F.get(axis, below)
+    return F.when(low.isNull() | (high - x <= x - low), high).otherwise(low)
 
 
 def sample_grid_nearest(points: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
     """Values of every covering cube at the grid point nearest each point, one row per level."""
-    pairs = covering_cubes(points, cells, keys)
-    near_lat = _nearest_axis(pairs, cells, keys, "lat")
-    near_lon = _nearest_axis(pairs, cells, keys, "lon")
-    snapped = (pairs.join(near_lat, [*keys, "cube_id"]).join(near_lon, [*keys, "cube_id"])
-               .select(*keys, "cube_id", "model", "init_time", "valid_time", "variable", "grid_lat", "grid_lon"))
+    snapped = covering_cubes(points, cube_axes(cells), keys).select(
+        *keys, "cube_id", "model", "init_time", "valid_time", "variable",
+        *(nearest_on_axis(F.col(f"{c}s"), F.col(c)).alias(f"grid_{c}") for c in ("lat", "lon")))
     grid = cells.select("cube_id", F.col("lat").alias("grid_lat"), F.col("lon").alias("grid_lon"), "pressure_hpa",
                         "value")
     return (snapped.join(grid, ["cube_id", "grid_lat", "grid_lon"])
@@ -164,10 +156,13 @@ def level_samples(samples: DataFrame) -> DataFrame:
 
 
 def prefer_source(primary: DataFrame, fallback: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``primary`` for soundings it has, else rows of ``fallback``; never a mix."""
-    have = primary.select(*keys).distinct()
-    return (primary.withColumn("source", F.lit("column"))
-            .unionByName(fallback.join(have, keys, "left_anti").withColumn("source", F.lit("level"))))
+    """Rows of ``primary`` for soundings it has, else rows of ``fallback``; never a mix.
+
+    Both are stacked and each sounding says which source it has, so neither is computed twice."""
+    both = (primary.withColumn("source", F.lit("column")).unionByName(fallback.withColumn("source", F.lit("level"))))
+    from_column = F.col("source") == "column"
+    return (both.withColumn("_has", F.max(from_column).over(Window.partitionBy(*keys)))
+            .where(from_column == F.col("_has")).drop("_has"))
 
 
 # ---------------------------------------------------------------------------

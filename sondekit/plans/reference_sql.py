@@ -11,8 +11,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str, columns: tuple[str, ...] = ("*",)) -> str:
+    """The SQL of a job, for these of its columns only if given."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return text if columns == ("*",) else f"SELECT {', '.join(columns)} FROM (\n{text}\n)"
 
 
 def available() -> list[str]:

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sondekit.constants import FORECAST_KEY
 from sondekit.plans import forecast
-from sondekit.plans.reference_sql import reference_sql
 from sondekit.streaming.tables import FILES_PER_BATCH, run_folder, stream_path
 
 SAMPLE_SCHEMA = ("sample_id long, run_id long, site_id string, model string, init_time timestamp, "
@@ -26,9 +25,6 @@ SAMPLE_SCHEMA = ("sample_id long, run_id long, site_id string, model string, ini
 STREAM_SUMMARY_COLUMNS = (*FORECAST_KEY, "mixing_height_m", "transport_wind_ms", "ventilation_index", "inv_base_m",
                           "inv_top_m", "mixdown_class")
 
-# What the table holds once every sample has been seen: the batch job's columns of the same names.
-SUMMARY_SQL = f"SELECT {', '.join(STREAM_SUMMARY_COLUMNS)} FROM (\n{reference_sql('boundary_layer_summary')}\n)"
-
 
 def batch_log(spark: SparkSession, batch_id: int, table_dir: str) -> tuple[DataFrame, DataFrame]:
     """The samples that a batch logged, and all logged samples of the same init dates up to that batch."""
