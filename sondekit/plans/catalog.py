@@ -289,12 +289,14 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
     The newest usable catalog per model gives the times and layer names.
     """
     spark = layers.sparkSession
-    newest = newest_catalog_per_model(layers)
-    layers_newest = layers.join(newest.select("catalog_id").distinct(), "catalog_id", "left_semi")
+    # One row per model, needed in several places: found once, it also prunes the layers before any join.
+    found = newest_catalog_per_model(layers).collect()
+    newest = F.broadcast(spark.createDataFrame(found, "model string, catalog_id string"))
+    layers_newest = layers.where(F.col("catalog_id").isin([r["catalog_id"] for r in found]))
     times = select_valid_times(model_time_axis(layers_newest)).join(newest, ["catalog_id", "model"], "left_semi")
     choice = choose_layers(variable_layers(isobaric_layers(layers_newest))).join(newest, ["catalog_id", "model"],
                                                                                  "left_semi")
-    var_map = spark.createDataFrame(list(PLAN_VARIABLES.items()), "variable string, layer_variable string")
+    var_map = F.broadcast(spark.createDataFrame(list(PLAN_VARIABLES.items()), "variable string, layer_variable string"))
     naming = (level_layer_names(choice).withColumnRenamed("variable", "layer_variable")
               .join(var_map, "layer_variable")
               .select("catalog_id", "model", "variable", F.col("pressure_hpa").cast("int").alias("pressure_hpa"),
@@ -310,8 +312,11 @@ def sample_request_plan(layers: DataFrame, sites: DataFrame) -> DataFrame:
              .withColumn("_point_text", point_text(F.col("lat"), F.col("lon"),
                                                    [F.col(c) for c in ("south", "west", "north", "east")])))
     timed = times.withColumn("time_iso", F.date_format("valid_time", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    planned = (boxed.join(timed, "model")
-               .join(requests_per_time, ["catalog_id", "model"]))
+    # Each row becomes 45 requests, so the rows are spread first: by their present size they would share few tasks.
+    # What they are joined with has 45 rows for each model.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    planned = (boxed.join(timed, "model").repartition(parts, "site_id", "valid_time")
+               .join(F.broadcast(requests_per_time), ["catalog_id", "model"]))
     level_in_key = F.when(F.col("level_dim").isNotNull(), F.col("pressure_hpa"))
     key = request_key(F.col("layer_name"), F.col("time_iso"), F.col("_point_text"), level_in_key)
     return planned.select("site_id", "model", "catalog_id", "valid_time", "time_iso", "variable", "pressure_hpa",
