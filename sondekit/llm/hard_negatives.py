@@ -1,34 +1,28 @@
 """Hard negatives: rows of another label that score nearly as high with an anchor as its own positives.
 
-The score of two vectors of whole numbers is their inner product.  Rows are dealt into lanes of bounded
-size, alike rows together, and each lane is packed into an R-tree by sort-tile-recursive order: a box
-holds the greatest and least value of every coordinate, and so bounds every score below it.  An anchor
-takes a lane's leaves from a queue by falling upper bound.  It skips boxes outside its score window and
-stops where no bound reaches the k-th score it has, so nothing that could enter the result is missed.
-
-An anchor first searches the lane it lies in.  The k-th score found there goes with it to all other
-lanes, which send back only rows that can still count.
+The score of two vectors of whole numbers is their inner product.  Rows lie in lanes of bounded size (see
+``lanes``), and each lane is packed into an R-tree by sort-tile-recursive order: a box holds the greatest and
+least value of every coordinate, and so bounds every score below it.  An anchor takes a lane's leaves from a
+queue by falling upper bound.  It skips boxes outside its score window and stops where no bound reaches the
+k-th score it has, so nothing that could enter the result is missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondekit.llm import lanes
 from sondekit.llm.common import cut
 
-LANE_ROWS = 65536
 LEAF_ROWS = 64
 FAN_OUT = 32
 # Anchors that search together, to keep the gathered leaves within a few MB.
 ANCHOR_STEP = 128
-# Rows that show along which coordinates lanes are cut; they change the speed, never the result.
-SAMPLE_ROWS = 4096
 NOTHING = -(2 ** 62)
 
 FOUND = "anchor_id long, positive_id long, high long, vec_id long, score long"
@@ -129,16 +123,14 @@ class Tree:
         return best_ids, best
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1)
+def _build(rows: pa.Table) -> Tree:
+    return Tree(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), lanes.matrix(rows["v"]))
 
 
-def _searcher(k: int, same: bool):
-    """A function over rows sorted by lane, a lane's own rows before the anchors that search it."""
-
-    def answers(tree: Tree, table: pa.Table) -> pa.RecordBatch:
-        asked, windows = _matrix(table["v"]), table["windows"].combine_chunks()
+def _answerer(k: int, same: bool):
+    """A function that searches a lane's tree for the windows of a table of anchors."""
+    def answer(tree: Tree, table: pa.Table) -> pa.RecordBatch:
+        asked, windows = lanes.matrix(table["v"]), table["windows"].combine_chunks()
         owner = np.repeat(np.arange(table.num_rows), np.diff(windows.offsets.to_numpy()))
         positive, low, high = (windows.flatten().field(name).to_numpy() for name in ("positive_id", "low", "high"))
         ids, labels = table["vec_id"].to_numpy(), table["label"].to_numpy()
@@ -155,66 +147,25 @@ def _searcher(k: int, same: bool):
         names = [field.split()[0] for field in FOUND.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*out)], names)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, held, tree = None, [], None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            keys = np.stack([table[name].to_numpy() for name in ("terms", "lane", "asking")], axis=1)
-            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
-            for start, end in zip(starts, starts[1:]):
-                if start == end:
-                    continue
-                part = table.slice(start, end - start)
-                if lane != tuple(keys[start, :2]):
-                    lane, held, tree = tuple(keys[start, :2]), [], None
-                if not keys[start, 2]:
-                    held.append(part)
-                elif held or tree:
-                    if held:
-                        rows = pa.concat_tables(held)
-                        held, tree = [], Tree(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["v"]))
-                    yield answers(tree, part)
-
-    return search
-
-
-def _search(rows: DataFrame, asked: DataFrame, lanes: int, k: int, same: bool) -> DataFrame:
-    """What each anchor's windows find in the lane it is sent to."""
-    cell = ["terms", "lane", "asking", "vec_id", "label", "v", "windows"]
-    none = F.lit(None).cast(asked.schema["windows"].dataType)
-    both = (rows.withColumn("asking", F.lit(0)).withColumn("windows", none).select(cell)
-            .union(asked.withColumn("asking", F.lit(1)).select(cell)))
-    return (both.repartition(lanes, "terms", "lane").sortWithinPartitions("terms", "lane", "asking")
-            .mapInArrow(_searcher(k, same), FOUND))
-
-
-def _best(rows: DataFrame, asked: DataFrame, lanes: int, k: int, same: bool) -> DataFrame:
+    return answer
+
+
+def _best(rows: DataFrame, asked: DataFrame, count: int, k: int, same: bool) -> DataFrame:
     """The ``k`` best rows of every window with their ``rank``: first from the anchor's own lane, then from all others."""
-    first = cut(_search(rows, asked, lanes, k, same))
+    visit = lambda anchors: lanes.search(rows, anchors, count, _build, _answerer(k, same), FOUND)
+    first = cut(visit(asked))
     window = ["anchor_id", "positive_id"]
     reached = (first.groupBy(*window).agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") == k)
                .groupBy("anchor_id").agg(F.map_from_entries(F.collect_list(F.struct("positive_id", "kth"))).alias("kth")))
     raised = F.transform("windows", lambda w: w.withField("low", F.greatest(w["low"], F.try_element_at("kth", w["positive_id"]))))
-    others = F.filter(F.sequence(F.lit(0), F.lit(lanes - 1)), lambda lane: lane != F.col("lane"))
     onward = (asked.join(reached, F.col("vec_id") == F.col("anchor_id"), "left").withColumn("windows", raised)
-              .withColumn("lane", F.explode(others)))
+              .drop("anchor_id", "kth"))
     rank = F.row_number().over(Window.partitionBy(*window).orderBy(F.desc("score"), "vec_id"))
-    return first.union(_search(rows, onward, lanes, k, same)).withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-def _dealt(vectors: DataFrame, rows: int, lanes: int) -> DataFrame:
-    """``vectors`` in lanes of about equal size, rows on the same side of the widest coordinates' medians together."""
-    every = max(1, rows // SAMPLE_ROWS)
-    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(every)) == 0).select("v").limit(2 * SAMPLE_ROWS).collect()
-    size = max((len(r["v"]) for r in sample), default=0)
-    seen = np.array([r["v"] for r in sample if len(r["v"]) == size], float).reshape(-1, size or 1)
-    widest = np.argsort(-seen.std(0), kind="stable")[:lanes.bit_length()] if size else []
-    sides = [F.coalesce(F.get("v", F.lit(int(i))) >= float(np.median(seen[:, i])), F.lit(False)).cast("int") for i in widest]
-    return vectors.repartitionByRange(lanes, "terms", *sides, "vec_id").withColumn("lane", F.spark_partition_id())
+    return first.union(visit(lanes.elsewhere(onward, count))).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negatives: int = 5,
-                   low_percent: int = 80, lane_rows: int = LANE_ROWS) -> DataFrame:
+                   low_percent: int = 80, lane_rows: int = lanes.LANE_ROWS) -> DataFrame:
     """``anchor_id``, ``positive_id``, ``rank``, ``negative_id``, ``positive_score`` and ``negative_score``.
 
     ``vectors`` holds ``vec_id``, ``label`` and ``v``, whole numbers all; ``anchor`` says which rows are anchors.
@@ -227,17 +178,15 @@ def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negat
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("v") > 0)
               & F.forall("v", lambda x: x.isNotNull()))
     one = cut(vectors.where(usable).groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "v")).alias("row"))
-              .select("vec_id", "row.*", F.size("row.v").alias("terms")))
-    rows = one.count()
-    dealt = cut(_dealt(one, rows, max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-rows // lane_rows))))
-    lanes = 1 + (dealt.agg(F.max("lane")).first()[0] or 0)
+              .select("vec_id", "row.*"))
+    dealt, count = lanes.in_lanes(one, lane_rows)
     everything = F.struct(F.lit(0).cast("long").alias("positive_id"), F.lit(NOTHING // 2).alias("low"), F.lit(-NOTHING // 2).alias("high"))
     anchors = dealt.where(anchor).withColumn("windows", F.array(everything))
-    liked = cut(_best(dealt, anchors, lanes, positives, same=True))
+    liked = cut(_best(dealt, anchors, count, positives, same=True))
     least = F.ceil(F.col("score") * low_percent / 100).cast("long")
     windows = (liked.groupBy("anchor_id")
                .agg(F.collect_list(F.struct(F.col("vec_id").alias("positive_id"), least.alias("low"), F.col("score").alias("high"))).alias("windows")))
     asked = dealt.join(windows, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
-    return _best(dealt, asked, lanes, negatives, same=False).select(
+    return _best(dealt, asked, count, negatives, same=False).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), F.col("high").alias("positive_score"),
         F.col("score").alias("negative_score"))

@@ -1,7 +1,7 @@
 """Exact highest-scoring neighbours of a query set, pruning whole blocks of rows by score bounds.
 
-The score of two integer vectors is their inner product, each dimension being a term.  Rows are
-dealt into lanes of bounded size and every batch of queries visits every lane.  In a lane, rows
+The score of two integer vectors is their inner product, each dimension being a term.  Rows lie in
+lanes of bounded size that every query visits, its own first (see ``lanes``).  In a lane, rows
 are put in an order that keeps alike rows together and cut into blocks, each with a forward index
 (its rows) and the greatest and least value of each term.  A query's bound for a block is the sum
 of what each term can add at most.  It takes the blocks by falling bound and stops at the first
@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sondekit.llm import lanes
+from sondekit.llm.common import cut
 from sondekit.sources.tables import read_table
 
-LANE_ROWS = 65536
-QUERY_BATCH = 8192
 BLOCK_ROWS = 64
 # Queries scored together, to keep the gathered blocks within a few MB.
 QUERY_STEP = 128
@@ -42,46 +42,54 @@ def locality_order(rows: np.ndarray) -> np.ndarray:
     return np.lexsort((-scores.max(1), scores.argmax(1)))
 
 
-def best_in_lane(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores, shaped (queries, k), of each query's best rows here; ties go to the smaller id."""
-    order = locality_order(rows)
-    n_blocks = -(-len(rows) // BLOCK_ROWS)
-    # The last block is filled up with copies of its last row, which are never scored.
-    order = np.concatenate([order, np.full(n_blocks * BLOCK_ROWS - len(rows), order[-1])])
-    real = (np.arange(len(order)) < len(rows)).reshape(n_blocks, BLOCK_ROWS)
-    block_ids, blocks = ids[order].reshape(n_blocks, BLOCK_ROWS), rows[order].reshape(n_blocks, BLOCK_ROWS, -1)
-    top, low = blocks.max(1), blocks.min(1)
-    best_ids = np.zeros((len(queries), k), np.int64)
-    best = np.full((len(queries), k), NOTHING, rows.dtype)
-    for at in range(0, len(queries), QUERY_STEP):
-        part = slice(at, at + QUERY_STEP)
-        q, own = queries[part], query_ids[part]
-        bounds = np.maximum(q, 0) @ top.T + np.minimum(q, 0) @ low.T
-        visits = np.argsort(-bounds, axis=1, kind="stable")
-        active = np.arange(len(q))
-        for step in range(n_blocks):
-            block = visits[active, step]
-            going = bounds[active, block] >= best[at + active, -1]
-            active, block = active[going], block[going]
-            if not len(active):
-                break
-            scores = np.matmul(blocks[block], q[active, :, None])[..., 0]
-            found = block_ids[block]
-            scores[~real[block] | (found == own[active, None])] = NOTHING
-            found = np.concatenate([best_ids[at + active], found], axis=1)
-            scores = np.concatenate([best[at + active], scores], axis=1)
-            keep = np.lexsort((found, -scores), axis=1)[:, :k]
-            best_ids[at + active] = np.take_along_axis(found, keep, 1)
-            best[at + active] = np.take_along_axis(scores, keep, 1)
-    return best_ids, best
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
-
-
-def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+class Blocks:
+    """A lane's rows in blocks of alike ones, each with the greatest and least value of every term."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray):
+        order = locality_order(rows.astype(np.float64))
+        # The last block is filled up with copies of its last row, which are never scored.
+        short = -len(order) % BLOCK_ROWS
+        self.real = (np.arange(len(order) + short) < len(order)).reshape(-1, BLOCK_ROWS)
+        order = np.concatenate([order, np.full(short, order[-1])])
+        self.ids, self.rows = ids[order].reshape(-1, BLOCK_ROWS), rows[order].reshape(-1, BLOCK_ROWS, rows.shape[1])
+        self.top, self.low = self.rows.max(1), self.rows.min(1)
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores, shaped (queries, k), of each query's best rows that score ``least`` or more; ties go to the smaller id."""
+        exact = float(np.abs(self.rows).max()) * float(np.abs(queries).max()) * queries.shape[1] < 2 ** 52
+        kind = np.float64 if exact else np.int64  # both exact, the first much faster
+        self.rows, self.top, self.low = (x.astype(kind, copy=False) for x in (self.rows, self.top, self.low))
+        rows, queries, need = self.rows, queries.astype(kind), least.astype(kind)
+        best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NOTHING, kind)
+        for at in range(0, len(queries), QUERY_STEP):
+            part = slice(at, at + QUERY_STEP)
+            q, own = queries[part], query_ids[part]
+            bounds = np.maximum(q, 0) @ self.top.T + np.minimum(q, 0) @ self.low.T
+            visits = np.argsort(-bounds, axis=1, kind="stable")
+            active = np.arange(len(q))
+            for step in range(len(rows)):
+                block = visits[active, step]
+                going = bounds[active, block] >= need[at + active]
+                active, block = active[going], block[going]
+                if not len(active):
+                    break
+                scores = np.matmul(rows[block], q[active, :, None])[..., 0]
+                found = self.ids[block]
+                scores[~self.real[block] | (found == own[active, None]) | (scores < need[at + active, None])] = NOTHING
+                found = np.concatenate([best_ids[at + active], found], axis=1)
+                scores = np.concatenate([best[at + active], scores], axis=1)
+                keep = np.lexsort((found, -scores), axis=1)[:, :k]
+                best_ids[at + active] = np.take_along_axis(found, keep, 1)
+                best[at + active] = np.take_along_axis(scores, keep, 1)
+                need[at + active] = np.maximum(need[at + active], best[at + active, -1])
+        return best_ids, best
+
+
+def _build(rows: pa.Table) -> Blocks:
+    return Blocks(rows["vec_id"].to_numpy(), lanes.matrix(rows["v"]))
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, lane_rows: int = lanes.LANE_ROWS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows for each query.
 
     Both tables hold ``vec_id`` and ``v``, an array of whole numbers.  Rows with a null id or
@@ -89,35 +97,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     counts once, vectors of another length are no candidates, and ties go to the smaller id.
     Fewer candidates than ``k`` give fewer rows.
     """
-    spark = vectors.sparkSession
-    vectors = vectors.where(F.col("v").isNotNull() & F.col("vec_id").isNotNull() & (F.size("v") > 0))
-    queries = (queries.where(F.col("v").isNotNull() & F.col("vec_id").isNotNull() & (F.size("v") > 0))
-               .groupBy("vec_id").agg(F.min("v").alias("v")))
-    lanes = max(2 * spark.sparkContext.defaultParallelism, -(-vectors.count() // LANE_ROWS))
-    batches = max(1, -(-queries.count() // QUERY_BATCH))
-
-    def dealt(df: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-        return df.select("vec_id", "v", F.size("v").alias("terms"),
-                         F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).alias(own),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_parts - 1).cast("long"))).alias(other))
-
-    def score(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        out = [np.zeros(0, np.int64)] * 3
-        if rows.num_rows and asked.num_rows:
-            x, q = _matrix(rows), _matrix(asked)
-            if float(np.abs(x).max()) * float(np.abs(q).max()) * x.shape[1] < 2 ** 52:
-                x, q = x.astype(np.float64), q.astype(np.float64)  # still exact, and much faster
-            ids, best = best_in_lane(rows["vec_id"].to_numpy(), x, asked["vec_id"].to_numpy(), q, k)
-            asked_ids = np.repeat(asked["vec_id"].to_numpy(), k)
-            real = best.ravel() > NOTHING
-            out = [asked_ids[real], ids.ravel()[real], best.ravel()[real].astype(np.int64)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), out)))
-
-    cell = ("terms", "lane", "batch")
-    found = (dealt(vectors, "lane", lanes, "batch", batches).groupBy(*cell)
-             .cogroup(dealt(queries, "batch", batches, "lane", lanes).groupBy(*cell)).applyInArrow(score, RESULT))
+    usable = F.col("v").isNotNull() & F.col("vec_id").isNotNull() & (F.size("v") > 0)
+    rows, count = lanes.in_lanes(vectors.where(usable).select("vec_id", "v"), lane_rows)
+
+    def answer(blocks: Blocks, asked: pa.Table) -> pa.RecordBatch:
+        ids, best = blocks.best(asked["vec_id"].to_numpy(), lanes.matrix(asked["v"]), asked["least"].to_numpy(), k)
+        real = best > NOTHING
+        query_ids = np.broadcast_to(asked["vec_id"].to_numpy()[:, None], best.shape)
+        return pa.RecordBatch.from_arrays([pa.array(query_ids[real]), pa.array(ids[real]), pa.array(best[real].astype(np.int64))],
+                                          ["query_id", "vec_id", "score"])
+
+    visit = lambda asked: lanes.search(rows, asked, count, _build, answer, RESULT)
+    # A query that is no row itself starts in any lane.
+    homes = rows.groupBy("vec_id", "terms").agg(F.min("lane").alias("lane"))
+    asked = (queries.where(usable).groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("terms", F.size("v"))
+             .join(homes, ["vec_id", "terms"], "left")
+             .withColumn("lane", F.coalesce("lane", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")))
+             .withColumn("least", F.lit(NOTHING // 2)))
+    first = cut(visit(asked))
+    reached = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") == k)
+    onward = (asked.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("least", F.greatest("least", "kth"))
+              .select(asked.columns))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return (first.union(visit(lanes.elsewhere(onward, count))).withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

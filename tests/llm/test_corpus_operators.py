@@ -130,15 +130,13 @@ def test_the_pipeline_does_not_repeat_the_poor_documents_left(spark, tmp_path):
 
 
 @pytest.mark.parametrize("low, high", [(-9, 9), (-2, 2), (10 ** 8, 10 ** 9)])
-def test_top_k_equals_scoring_every_row(spark, monkeypatch, low, high):
-    monkeypatch.setattr(topk, "LANE_ROWS", 150)
-    monkeypatch.setattr(topk, "QUERY_BATCH", 7)
+def test_top_k_equals_scoring_every_row(spark, low, high):
     r = np.random.default_rng(1)
     vectors = r.integers(low, high, (500, 6))
     vectors[100:220] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows + [(900, None), (None, [1] * 6), (901, []), (902, [5])], "vec_id long, v array<long>")
-    found = topk.top_k(table, table.where("vec_id % 20 = 0 or vec_id = 902"), 5).orderBy("query_id", "rank").collect()
+    found = topk.top_k(table, table.where("vec_id % 20 = 0 or vec_id = 902"), 5, lane_rows=40).orderBy("query_id", "rank").collect()
     expected = []
     for q in range(0, 500, 20):
         scores = vectors @ vectors[q]
@@ -146,6 +144,12 @@ def test_top_k_equals_scoring_every_row(spark, monkeypatch, low, high):
         expected += [(q, n + 1, i, scores[i]) for n, i in enumerate(best)]
     assert [tuple(x) for x in found] == expected
     assert topk.top_k(table.limit(0), table, 5).count() == 0
+    # Queries that are no rows themselves.
+    strangers = spark.createDataFrame([(2000 + i, vectors[i].tolist()) for i in (1, 150)], "vec_id long, v array<long>")
+    for i in (1, 150):
+        scores = vectors @ vectors[i]
+        assert [x["vec_id"] for x in topk.top_k(table, strangers, 5).where(f"query_id = {2000 + i}").orderBy("rank").collect()] == \
+            np.lexsort((np.arange(500), -scores))[:5].tolist()
 
 
 @pytest.mark.parametrize("cells, hot", [(4, 0), (64, 200), (16384, 40)])
