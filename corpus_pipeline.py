@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, folder of the tables) and returns the documents it leaves, in the
 same columns; the last returns packed sequences.  ``run`` writes every stage's result to the shared
-checkpoint folder and reads it back, so a lost executor never sends the job back to the start.
+checkpoint folder and reads it back, so a lost executor never sends the job back to the start.  Only the
+last stage's result stays there.
 """
 
 from __future__ import annotations
@@ -54,10 +55,22 @@ STAGES = [
 ]
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote, on whatever file system it is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+    """All stages over the ``documents`` table.
+
+    A null or empty text is scored by the quality model like any other and, where it is kept, shares one
+    fingerprint with all texts without words, so at most one of them stays.  An empty table gives no pieces.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), f"{checkpoint_root(spark)}/corpus-{uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs
