@@ -9,7 +9,7 @@ neighbouring hashes the smallest is marked, the rightmost one on ties.  Two text
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,13 +81,15 @@ def add_fingerprints(documents: DataFrame, columns: dict[str, str], pairs: dict[
     texts = list(dict.fromkeys([*columns.values(), *(c for pair in pairs.values() for c in pair)]))
     kinds = [f"f{i} string" for i in range(len(columns))] + [f"p{i} double" for i in range(len(pairs))]
 
-    @F.pandas_udf(f"struct<{', '.join(k.replace(' ', ': ') for k in kinds)}>")
-    def made(*given: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(f"struct<{', '.join(k.replace(' ', ': ') for k in kinds)}>")
+    def made(*given: pa.Array) -> pa.Array:
         rows = []
-        for row in zip(*(s.fillna("") for s in given)):
-            found = {c: marks(t, gram, window) for c, t in zip(texts, row)}
+        for row in zip(*given):  # one row's texts at a time become Python strings
+            found = {c: marks(t.as_py() or "", gram, window) for c, t in zip(texts, row)}
             rows.append([written(found[c]) for c in columns.values()] + [likeness(found[a], found[b]) for a, b in pairs.values()])
-        return pd.DataFrame(rows, columns=[k.split()[0] for k in kinds])
+        types = [pa.string() if k.endswith("string") else pa.float64() for k in kinds]
+        return pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [()] * len(kinds), types)],
+                                          [k.split()[0] for k in kinds])
 
     all_made = free_name(documents, "made")
     with_all = documents.withColumn(all_made, made(*(F.col(c).cast("string") for c in texts)))
