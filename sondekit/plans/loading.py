@@ -192,13 +192,12 @@ def observed_at_levels(levels: DataFrame, targets=STANDARD_LEVELS) -> DataFrame:
 def forecast_verification(profiles: DataFrame, observed: DataFrame, stations: DataFrame) -> DataFrame:
     """Temperature bias, mean absolute and root-mean-square error per model and lead hour.
 
-    Observed soundings are matched to station forecasts through the first
-    station carrying the file's WMO id; both sides
-    meet at standard levels.
+    Observed soundings are matched to forecasts through the first station carrying the file's WMO id, by its
+    code and place (``profiles`` name their site as ``sampled_site`` does); both sides meet at standard levels.
     """
     cat = station_catalog(stations)
     by_wmo = first_station_by(cat, "wmo_id", "_wmo").select(F.col("_wmo").alias("wmo_id"),
-                                                            F.col("code_upper").alias("site_id"))
+                                                            sampled_site(F.col("code_upper"), "lat", "lon").alias("site_id"))
     obs = (observed_at_levels(observed).join(by_wmo, "wmo_id")
            .groupBy("site_id", "valid_time", "pressure_hpa").agg(F.avg("obs_temp_c").alias("obs_temp_c")))
     fc = profiles.select("site_id", "model", "init_time", "valid_time", "pressure_hpa", "temp_c")
@@ -241,6 +240,8 @@ def run_fetch_manifest(spark, base_dir):
 
 
 def run_forecast_verification(spark, base_dir):
-    return forecast_verification(forecast.profiles_from(spark, base_dir),
+    samples = read_table(spark, base_dir, "model_samples")
+    samples = samples.withColumn("site_id", sampled_site(F.col("site_id"), "lat", "lon"))
+    return forecast_verification(forecast.forecast_profiles(samples),
                                  files.observed_levels(read_table(spark, base_dir, "obs_files")),
                                  read_table(spark, base_dir, "stations"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from datetime import datetime, timedelta
 
-from sondekit.plans.loading import load_soundings, observed_at_levels
+import pytest
+
+from sondekit.plans.loading import forecast_verification, load_soundings, observed_at_levels
 from sondekit.sources.files import forecast_duplicate_cells, forecast_levels
 
 NOON = datetime(2024, 1, 5, 12)
@@ -51,3 +54,27 @@ def test_any_variable_given_twice_drops_the_level(spark):
                                   "file_path string, landed_at timestamp, content string")
     assert [r["pressure_hpa"] for r in forecast_levels(files).collect()] == [700]
     assert [(r["variable"], r["copies"]) for r in forecast_duplicate_cells(files).collect()] == [("HR", 2)]
+
+
+def test_errors_of_forecasts_at_the_observed_place(spark):
+    # Two files of one station and hour are averaged; another station has the same code elsewhere.
+    observed = spark.createDataFrame(
+        [(f, wmo, NOON, i, p, t) for f, wmo, warmer in (("a", 71119, 0.0), ("b", 71119, 2.0), ("c", 71000, 50.0))
+         for i, (p, t) in enumerate([(1000.0, 10.0 + warmer), (700.0, -9.0 + warmer)])],
+        "file_path string, wmo_id int, valid_time timestamp, level_ord long, pressure_hpa double, temp_c double")
+    stations = spark.createDataFrame(
+        [(2, 49.02, -122.36, 5, 5, "Here", "ca", "BC", None, "cyxx", 71119), (3, 60.0, -100.0, 5, 5, "Elsewhere", "ca", "NU", None, "CYXX", None)],
+        "line_no long, lat double, lon double, elev_m int, rdps_elev_m int, name string, country string, prov string, "
+        "upperair_obs string, iata_code string, wmo_id int")
+    temps = {(1000, 6): 12.0, (850, 6): 5.0, (700, 6): -8.0, (1000, 30): 8.0, (500, 30): -30.0}
+    rows = [(site, "RDPS", NOON - timedelta(hours=lead), NOON, p, t + off)
+            for site, off in (("CYXX@4902@-12236", 0.0), ("CYXX@6000@-10000", 99.0)) for (p, lead), t in temps.items()]
+    profiles = spark.createDataFrame(rows, "site_id string, model string, init_time timestamp, valid_time timestamp, pressure_hpa int, temp_c double")
+    truth = lambda p: 11.0 - 19.0 * math.log(1000 / p) / math.log(1000 / 700)
+    found = {r["lead_h"]: r for r in forecast_verification(profiles, observed, stations).collect()}
+    assert set(found) == {6, 30}
+    for lead, r in found.items():
+        errors = [t - truth(p) for (p, hours), t in temps.items() if hours == lead and p >= 700]
+        assert (r["pairs"], r["soundings"]) == (len(errors), 1)
+        assert (r["bias_c"], r["mae_c"], r["rmse_c"]) == pytest.approx((
+            sum(errors) / len(errors), sum(map(abs, errors)) / len(errors), math.sqrt(sum(e * e for e in errors) / len(errors))))
