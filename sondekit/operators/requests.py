@@ -6,7 +6,7 @@ keyed by WMO number, code and 0.1 degree cell, of which a request uses one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondekit.constants import MODEL_DOMAINS, MODELS, REQUEST_HOURS
@@ -95,7 +95,10 @@ def cell_key(lat: Column, lon: Column) -> Column:
 
 
 def station_lookup(catalog: DataFrame) -> DataFrame:
-    """The first station by file line for every WMO number, code and 0.1 degree cell: ``_key`` and ``stn_`` columns."""
+    """The first station by file line for every WMO number, code and 0.1 degree cell: ``_key`` and ``stn_`` columns.
+
+    ``stn_shares_code`` says whether another station has the same code."""
+    catalog = catalog.withColumn("shares_code", F.count("*").over(Window.partitionBy("code_upper")) > 1)
     keys = F.array_compact(F.array(_lookup_key("wmo", F.col("wmo_id")), _lookup_key("code", F.col("code_upper")),
                                    _lookup_key("cell", F.col("cell_lat"), F.col("cell_lon"))))
     station = F.struct(*catalog.columns)
@@ -167,7 +170,7 @@ def resolve(checked: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(matched, F.col("stn_lon")).when(point_unmatched, F.col("lon")).when(is_file, F.lit(0.0))
         .alias("res_lon"),
         F.when(matched, F.col("stn_elev_m")).when(point_unmatched | is_file, F.lit(0)).cast("int").alias("elev_m"),
-        F.col("stn_code_upper").alias("station_code"))
+        F.col("stn_code_upper").alias("station_code"), F.col("stn_shares_code").alias("shares_code"))
     located = F.col("res_lat").isNotNull() & F.col("res_lon").isNotNull()
     in_all = F.aggregate(requested_models(), F.lit(True),
                          lambda acc, m: acc & F.coalesce(domain_box(m, F.col("res_lat"), F.col("res_lon")), F.lit(False)))

@@ -80,14 +80,11 @@ def rejected_requests(requests: DataFrame, stations: DataFrame, user_files: Data
     return rejections(outcomes(requests, stations, user_files, as_of))
 
 
-def with_site_ids(res: DataFrame, cat: DataFrame) -> DataFrame:
+def with_site_ids(res: DataFrame) -> DataFrame:
     """Adds ``site_id`` and ``site_prefix`` to resolved requests (see ``site_labels``)."""
-    shared = (cat.groupBy("code_upper").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-              .select(F.col("code_upper").alias("_shared_code")))
-    res = res.join(shared, res.station_code == F.col("_shared_code"), "left")
     coord = F.format_string("%.2f,%.2f", F.bround("res_lat", 2), F.bround("res_lon", 2))
     site_id = (F.when(F.col("mode") == "file", F.col("input_file"))
-               .when(F.col("station_code").isNotNull() & F.col("_shared_code").isNotNull(),
+               .when(F.col("station_code").isNotNull() & F.col("shares_code"),
                      F.concat_ws("#", F.col("station_code"), F.col("station_ord").cast("string")))
                .when(F.col("station_code").isNotNull(), F.col("station_code"))
                .when(F.col("res_lat").isNull(), F.upper(F.trim("station_id")))
@@ -97,7 +94,7 @@ def with_site_ids(res: DataFrame, cat: DataFrame) -> DataFrame:
     prefix = F.coalesce(requested_id, F.when(F.length("code") > 0, F.col("code")),
                         F.when(F.col("res_lat").isNotNull() & F.col("res_lon").isNotNull(),
                                F.concat(strip("res_lat"), strip("res_lon"))), F.lit("site"))
-    return res.withColumn("site_id", site_id).withColumn("site_prefix", prefix).drop("_shared_code")
+    return res.withColumn("site_id", site_id).withColumn("site_prefix", prefix)
 
 
 def site_labels(requests: DataFrame, stations: DataFrame, user_files: DataFrame, as_of=None) -> DataFrame:
@@ -109,7 +106,7 @@ def site_labels(requests: DataFrame, stations: DataFrame, user_files: DataFrame,
     file-name rule: requested id, else code, else both coordinates to one
     decimal without '.' or '-', else 'site'.
     """
-    res = with_site_ids(resolved(requests, stations, user_files, as_of), station_catalog(stations))
+    res = with_site_ids(resolved(requests, stations, user_files, as_of))
     return res.select("request_id", "site_id", "site_prefix", "match_type", "code")
 
 
@@ -121,8 +118,7 @@ def request_time(date_col: str = "date", hour_col: str = "hour") -> Column:
 
 def placed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
     """The ``outcomes`` with site id and requested time."""
-    return (with_site_ids(outcomes(requests, stations, user_files), station_catalog(stations))
-            .withColumn("req_time", request_time()))
+    return with_site_ids(outcomes(requests, stations, user_files)).withColumn("req_time", request_time())
 
 
 def routed_requests(requests: DataFrame, stations: DataFrame, user_files: DataFrame) -> DataFrame:
