@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondekit.constants import FORECAST_KEY
+from sondekit.constants import FORECAST_KEY, RUN_KEY
 from sondekit.functions.numeric import is_finite, latest_first_order, sample_value
 
 # Sample variables folded into one row per sounding level; GZ is the terrain sample.
@@ -24,14 +24,17 @@ def latest_samples_wide(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:
     """One row per sounding and pressure (NULL pressure holds terrain), one column per variable.
 
     ``max_by`` with an ordering that is NULL for other variables picks the
-    latest fetch of each variable in a single hash aggregate; it is partially
-    aggregated before the shuffle.
+    latest fetch of each variable in a single hash aggregate.  Samples land in
+    no order, so a part of a file rarely holds two of one level: they are
+    brought together by forecast run first, and a task aggregates whole
+    levels, not one wide entry per sample read.  ``keys`` must include the run
+    key; windows over a run or a sounding need no further shuffle.
     """
     order = latest_first_order("fetched_at", "sample_id")
     value = sample_value("value")
     aggs = [F.max_by(F.when(F.col("variable") == code, value), F.when(F.col("variable") == code, order)).alias(name)
             for name, code in WIDE_VARIABLES.items()]
-    return samples.groupBy(*keys, "pressure_hpa").agg(*aggs)
+    return samples.repartition(*RUN_KEY).groupBy(*keys, "pressure_hpa").agg(*aggs)
 
 
 def assemble_levels(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:

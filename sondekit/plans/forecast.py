@@ -3,9 +3,8 @@
 ``forecast_profiles`` is the canonical profile table: latest fetch per
 sample, quality-checked levels, terrain, hypsometric heights and lead hours.
 Every per-sounding job below starts from it.  The whole chain plans as one
-aggregate exchange (sounding level) and one window exchange on the run key
-(run_id, site_id, model, init_time), which every later window and per-sounding
-aggregate reuses.
+exchange of the samples on the run key (run_id, site_id, model, init_time),
+which every later window and per-sounding aggregate reuses.
 """
 
 from __future__ import annotations

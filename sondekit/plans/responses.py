@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondekit.constants import FORECAST_KEY, LEVEL_VARIABLES, RUN_KEY, STANDARD_LEVELS
+from sondekit.constants import FORECAST_KEY, LEVEL_VARIABLES, STANDARD_LEVELS
 from sondekit.functions.numeric import cube_value
 from sondekit.operators.samples import latest_samples_wide, quality_control
 from sondekit.plans.catalog import point_values
@@ -82,8 +82,7 @@ def best_soundings(planned: DataFrame, requests: DataFrame, responses: DataFrame
     checked = quality_control(latest_samples_wide(samples, (*FORECAST_KEY, "source")))
     usable = F.col("pressure_hpa").isNotNull() & F.col("reject_reason").isNull() & (F.col("source") == "column")
     has_column = F.max(usable).over(Window.partitionBy(*FORECAST_KEY))
-    # One shuffle by run serves this window and all that follow.
-    chosen = (checked.repartition(*RUN_KEY).withColumn("_column", has_column)
+    chosen = (checked.withColumn("_column", has_column)
               .where(F.col("pressure_hpa").isNull() | ((F.col("source") == "column") == F.col("_column"))))
     return profiles_of(chosen, ("source",))
 

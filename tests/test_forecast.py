@@ -108,9 +108,24 @@ def test_quality_control_rejects_in_order(spark):
 
 def test_summary_plans_one_exchange_per_sounding_grain(spark, small_dir):
     plan = forecast.summary_from(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    # One exchange for the sample aggregate and one for the run window; every later window and the
+    # One exchange of the samples by run; the sample aggregate, every later window and the
     # per-sounding aggregate reuse the run partitioning.
-    assert plan.count("Exchange hashpartitioning") <= 2, plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+# Jobs that start from samples landed in no order.
+SAMPLE_JOBS = [
+    forecast.run_forecast_profiles,
+]
+
+
+@pytest.mark.parametrize("job", SAMPLE_JOBS, ids=lambda job: job.__name__)
+def test_samples_meet_before_they_are_aggregated(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # Below the exchange nearest the table a task would hold one wide entry per sample it reads.
+    before_exchange = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Scan parquet" in before_exchange or "FileScan" in before_exchange, plan
+    assert "Aggregate" not in before_exchange, plan
 
 
 def test_lead_hours_from_first_step(spark):
