@@ -116,6 +116,7 @@ def test_summary_plans_one_exchange_per_sounding_grain(spark, small_dir):
 # Jobs that start from samples landed in no order.
 SAMPLE_JOBS = [
     forecast.run_forecast_profiles,
+    forecast.run_profile_export,
 ]
 
 
