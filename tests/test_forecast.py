@@ -117,6 +117,7 @@ def test_summary_plans_one_exchange_per_sounding_grain(spark, small_dir):
 SAMPLE_JOBS = [
     forecast.run_forecast_profiles,
     forecast.run_profile_export,
+    forecast.run_boundary_layer_summary,
 ]
 
 
