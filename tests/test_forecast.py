@@ -118,6 +118,7 @@ SAMPLE_JOBS = [
     forecast.run_forecast_profiles,
     forecast.run_profile_export,
     forecast.run_boundary_layer_summary,
+    forecast.run_crossover_temperatures,
 ]
 
 
