@@ -119,6 +119,7 @@ SAMPLE_JOBS = [
     forecast.run_profile_export,
     forecast.run_boundary_layer_summary,
     forecast.run_crossover_temperatures,
+    forecast.run_detect_inversions,
 ]
 
 
