@@ -120,6 +120,7 @@ SAMPLE_JOBS = [
     forecast.run_boundary_layer_summary,
     forecast.run_crossover_temperatures,
     forecast.run_detect_inversions,
+    forecast.run_forecast_band_filter,
 ]
 
 
