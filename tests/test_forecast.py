@@ -121,6 +121,7 @@ SAMPLE_JOBS = [
     forecast.run_crossover_temperatures,
     forecast.run_detect_inversions,
     forecast.run_forecast_band_filter,
+    forecast.run_forecast_lead_hours,
 ]
 
 
