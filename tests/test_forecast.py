@@ -122,6 +122,7 @@ SAMPLE_JOBS = [
     forecast.run_detect_inversions,
     forecast.run_forecast_band_filter,
     forecast.run_forecast_lead_hours,
+    forecast.run_hodograph_series,
 ]
 
 
