@@ -123,6 +123,7 @@ SAMPLE_JOBS = [
     forecast.run_forecast_band_filter,
     forecast.run_forecast_lead_hours,
     forecast.run_hodograph_series,
+    forecast.run_level_quality_control,
 ]
 
 
