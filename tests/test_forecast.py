@@ -124,6 +124,7 @@ SAMPLE_JOBS = [
     forecast.run_forecast_lead_hours,
     forecast.run_hodograph_series,
     forecast.run_level_quality_control,
+    forecast.run_level_rejects,
 ]
 
 
