@@ -125,6 +125,7 @@ SAMPLE_JOBS = [
     forecast.run_hodograph_series,
     forecast.run_level_quality_control,
     forecast.run_level_rejects,
+    forecast.run_lifting_condensation_level,
 ]
 
 
