@@ -126,6 +126,7 @@ SAMPLE_JOBS = [
     forecast.run_level_quality_control,
     forecast.run_level_rejects,
     forecast.run_lifting_condensation_level,
+    forecast.run_mixdown_class,
 ]
 
 
