@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sondekit.plans import forecast
+from sondekit.plans import analytics, forecast
 from sondekit.constants import FORECAST_KEY
 
 from . import scalar_soundings as scalar
@@ -127,6 +127,7 @@ SAMPLE_JOBS = [
     forecast.run_level_rejects,
     forecast.run_lifting_condensation_level,
     forecast.run_mixdown_class,
+    analytics.run_mixdown_class_counts,
 ]
 
 
