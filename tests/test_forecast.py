@@ -128,6 +128,7 @@ SAMPLE_JOBS = [
     forecast.run_lifting_condensation_level,
     forecast.run_mixdown_class,
     analytics.run_mixdown_class_counts,
+    analytics.run_model_intercomparison,
 ]
 
 
