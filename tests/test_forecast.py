@@ -129,6 +129,7 @@ SAMPLE_JOBS = [
     forecast.run_mixdown_class,
     analytics.run_mixdown_class_counts,
     analytics.run_model_intercomparison,
+    forecast.run_moisture_stability_columns,
 ]
 
 
