@@ -130,6 +130,7 @@ SAMPLE_JOBS = [
     analytics.run_mixdown_class_counts,
     analytics.run_model_intercomparison,
     forecast.run_moisture_stability_columns,
+    forecast.run_parcel_profile,
 ]
 
 
