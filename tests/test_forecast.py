@@ -131,6 +131,7 @@ SAMPLE_JOBS = [
     analytics.run_model_intercomparison,
     forecast.run_moisture_stability_columns,
     forecast.run_parcel_profile,
+    forecast.run_sample_assembly,
 ]
 
 
