@@ -132,6 +132,7 @@ SAMPLE_JOBS = [
     forecast.run_moisture_stability_columns,
     forecast.run_parcel_profile,
     forecast.run_sample_assembly,
+    analytics.run_site_daily_ventilation,
 ]
 
 
