@@ -133,6 +133,7 @@ SAMPLE_JOBS = [
     forecast.run_parcel_profile,
     forecast.run_sample_assembly,
     analytics.run_site_daily_ventilation,
+    forecast.run_sounding_products,
 ]
 
 
