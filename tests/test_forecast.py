@@ -134,6 +134,7 @@ SAMPLE_JOBS = [
     forecast.run_sample_assembly,
     analytics.run_site_daily_ventilation,
     forecast.run_sounding_products,
+    forecast.run_wind_components,
 ]
 
 
