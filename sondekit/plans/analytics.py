late_sample_audit: combine samples that landed in time before the shuffle

Symptom: the audit of late runs shuffled over ten times the bytes it read, though few runs are late.
Evidence: over 3.67 million samples (0.09 GB) the first aggregate sent on 3,668,691 rows, 119 MB written and read, as samples of one level rarely meet where they are read.
Fix: one sample that landed in time rules its run out, so all of those are combined per run where they are read; only samples that landed late are compared across the shuffle.
Effect: at 1 GB of input CPU 526 -> 279 s, shuffle 1.86 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1851 -> 674 s, shuffle 13.96 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 473 -> 262 s, shuffle 1.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -129,19 +129,25 @@ def distinct_sites_daily(samples: DataFrame, rsd: float = DISTINCT_SITES_RSD) ->
 
 
 def late_sample_audit(samples: DataFrame, late_after_h: float = LATE_AFTER_H) -> DataFrame:
-    """Runs whose first sample landed late, their fetch span, and rows fetched more than once."""
-    per_sample = (samples.groupBy("run_id", "valid_time", "variable", "pressure_hpa")
+    """Runs whose first sample landed late, their fetch span, and rows fetched more than once.
+
+    One sample that landed in time rules its run out, so those of a run are combined where they are read:
+    only samples that landed late are compared with each other across the shuffle.
+    """
+    in_time = F.coalesce(_hours_between(F.col("fetched_at"), F.col("init_time")) <= late_after_h, F.lit(False))
+    if_late = [F.when(~F.col("_in_time"), F.col(c)).alias(c) for c in ("valid_time", "variable", "pressure_hpa")]
+    per_sample = (samples.withColumn("_in_time", in_time).groupBy("run_id", "_in_time", *if_late)
                   .agg(F.count("*").alias("copies"), F.min("fetched_at").alias("first"),
                        F.max("fetched_at").alias("last"), F.first("site_id").alias("site_id"),
                        F.first("model").alias("model"), F.first("init_time").alias("init_time")))
     runs = (per_sample.groupBy("run_id")
             .agg(F.first("site_id").alias("site_id"), F.first("model").alias("model"),
                  F.first("init_time").alias("init_time"), F.min("first").alias("first_fetch"),
-                 F.max("last").alias("last_fetch"),
+                 F.max("last").alias("last_fetch"), F.bool_or("_in_time").alias("_in_time"),
                  F.sum(F.when(F.col("copies") > 1, F.col("copies")).otherwise(F.lit(0))).cast("long")
                  .alias("refetched")))
     delay = _hours_between(F.col("first_fetch"), F.col("init_time")).cast("double")
-    return (runs.withColumn("delay_h", delay).where(F.col("delay_h") > late_after_h)
+    return (runs.where(~F.col("_in_time")).withColumn("delay_h", delay).where(F.col("delay_h") > late_after_h)
             .select("run_id", "site_id", "model", "init_time", "first_fetch", "last_fetch", "delay_h", "refetched"))
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from sondekit.plans import analytics, forecast
+from tests.shuffles import shuffled
 
 SUMMARY = ("run_id long, site_id string, model string, init_time timestamp, valid_time timestamp, "
            "mixing_height_m double, transport_wind_ms double, ventilation_index double, inv_base_m double, "
@@ -98,6 +99,30 @@ def test_late_audit_counts_all_copies(spark):
     assert got[0].last_fetch == late + timedelta(hours=1)
 
 
+def test_late_audit_moves_only_samples_that_landed_late(spark):
+    samples = spark.range(20_000).selectExpr(
+        "id % 20 AS run_id", "'S' AS site_id", "'RDPS' AS model", "timestamp '2024-01-01' AS init_time",
+        "timestamp '2024-01-01' + make_interval(0, 0, 0, 0, int(id / 20)) AS valid_time", "'TT' AS variable", "850 AS pressure_hpa",
+        "timestamp '2024-01-01' + make_interval(0, 0, 0, 0, if(id % 20 = 0, 30, 2)) AS fetched_at")
+    audit = analytics.late_sample_audit(samples)
+    assert shuffled(audit) < 2_000
+    assert [(r.run_id, r.delay_h, r.refetched) for r in audit.collect()] == [(0, 30.0, 0)]
+
+
+def test_late_audit_of_odd_runs(spark):
+    schema = ("run_id long, site_id string, model string, init_time timestamp, valid_time timestamp, variable string, "
+              "pressure_hpa int, fetched_at timestamp")
+    row = lambda run, landed, init=T0, variable="TT": (
+        run, "S", None, init, None, variable, None, None if landed is None else T0 + timedelta(hours=landed))
+    rows = [row(None, 40), row(None, 25), row(None, 25, variable=None),    # samples without a run are one run
+            row(1, 24), row(1, 90), row(1, 90),                            # in time by a hair, whatever follows
+            row(2, None), row(2, 30),                                      # one sample has no landing time
+            row(3, None), row(4, 30, init=None)]                           # nothing to tell the delay from
+    found = {r.run_id: (r.delay_h, r.refetched) for r in analytics.late_sample_audit(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {None: (25.0, 2), 2: (30.0, 2)}
+    assert analytics.late_sample_audit(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_distinct_sites_stay_within_five_percent_in_every_group(spark):
     samples = spark.range(1_500_000).selectExpr("concat('m', id % 1500) AS model", "timestamp '2024-01-01' AS valid_time",
                                                 "concat('site ', id) AS site_id")
