@@ -18,22 +18,34 @@ def oldest_fresh() -> Column:
     return F.col("planned_at") - F.expr("INTERVAL 1 HOUR")
 
 
+def values_with_neighbours(responses: DataFrame) -> DataFrame:
+    """The value of every successful response, and when the responses before and after it landed for the same key."""
+    series = Window.partitionBy("request_key").orderBy("fetched_at")
+    return (point_values(responses.where((F.col("status") == 200) & F.col("fetched_at").isNotNull()))
+            .select("request_key", "fetched_at", "value", F.lag("fetched_at").over(series).alias("_before"),
+                    F.lead("fetched_at").over(series).alias("_after")))
+
+
 def answered_samples(planned: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """One sample per answered request of each planned forecast, in the form of landed model samples.
 
     Of the successful responses to a request, the newest that was fresh at planning time counts, else
-    the first one after it.  One response may serve several forecasts.
+    the first one after it.  One response may serve several forecasts.  The responses next to it tell whether
+    it is the one, so a request meets no others.  ``fetched_at`` ranks the answers to requests for one sample:
+    a response later than planning stands as far before the fresh ones as it came after planning.
     """
-    values = point_values(responses.where(F.col("status") == 200)).select("request_key", "fetched_at", "value")
-    at = F.unix_micros("fetched_at")
-    order = F.when(F.col("fetched_at") > F.col("planned_at"), F.struct(F.lit(0), -at)).otherwise(F.struct(F.lit(1), at))
+    landed, at = F.col("fetched_at"), F.col("planned_at")
+    newest = F.col("_after").isNull() | (F.col("_after") > at)
+    first = (landed <= at) | F.col("_before").isNull() | (F.col("_before") < oldest_fresh())
     level = F.when(F.col("variable") != "GZ", F.col("pressure_hpa"))
-    return (requests.where((F.col("variable") == "GZ") == (F.col("pressure_hpa") == 0)).join(planned, "forecast_id")
-            .join(values, "request_key").where(F.col("fetched_at") >= oldest_fresh())
-            .groupBy("forecast_id", "site_id", "model", "planned_at", "valid_time", "variable", level.alias("pressure_hpa"))
-            .agg(F.max_by("value", order).alias("value"), F.lit(0).cast("long").alias("sample_id"))
-            .withColumnsRenamed({"forecast_id": "run_id", "planned_at": "init_time"})
-            .withColumn("fetched_at", F.col("init_time")))
+    # The site and model are looked up last: they need not travel with each request to its response.
+    return (requests.where((F.col("variable") == "GZ") == (F.col("pressure_hpa") == 0))
+            .join(planned.select("forecast_id", "planned_at"), "forecast_id")
+            .join(values_with_neighbours(responses), "request_key").where((landed >= oldest_fresh()) & newest & first)
+            .join(planned.select("forecast_id", "planned_at", "site_id", "model"), ["forecast_id", "planned_at"])
+            .select(F.col("forecast_id").alias("run_id"), "site_id", "model", at.alias("init_time"), "valid_time", "variable",
+                    level.alias("pressure_hpa"), "value", F.lit(0).cast("long").alias("sample_id"),
+                    F.when(landed > at, oldest_fresh() - (landed - at)).otherwise(landed).alias("fetched_at")))
 
 
 def response_soundings(planned: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
