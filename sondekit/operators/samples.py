time_overlay: lay soundings over each other where they were put together

Symptom: laying each forecast's sounding over the one before it shuffled about three times the bytes read.
Evidence: over 1.8 million rows (0.03 GB) 106 MB were written and read in 6 exchanges; the last, 3 MB, brought a forecast's finished levels together again, though its samples had already met in one task.
Fix: planned forecasts gather their samples by forecast id alone, which names the forecast, so the comparison with the sounding before needs no exchange of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 364 s, shuffle 1.19 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 403 -> 671 MB; at 6 GB of input CPU 1348 -> 1153 s, shuffle 7.45 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 438 -> 370 s, shuffle 1.19 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 436 -> 671 MB.

@@ -20,7 +20,7 @@ WIDE_VARIABLES = {"tt": "TT", "depr": "DEPR", "wspd": "WSPD", "wdir": "WDIR", "g
 REJECT_REASONS = ("bad_temp", "bad_dewpoint", "supersaturated", "bad_wind")
 
 
-def latest_samples_wide(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:
+def latest_samples_wide(samples: DataFrame, keys=FORECAST_KEY, run_key=RUN_KEY) -> DataFrame:
     """One row per sounding and pressure (NULL pressure holds terrain), one column per variable.
 
     ``max_by`` with an ordering that is NULL for other variables picks the
@@ -28,13 +28,15 @@ def latest_samples_wide(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:
     no order, so a part of a file rarely holds two of one level: they are
     brought together by forecast run first, and a task aggregates whole
     levels, not one wide entry per sample read.  ``keys`` must include the run
-    key; windows over a run or a sounding need no further shuffle.
+    key; windows over a run or a sounding need no further shuffle.  Where a part
+    of the run key names the run by itself, ``run_key`` can be that part, and
+    windows over it need no further shuffle either.
     """
     order = latest_first_order("fetched_at", "sample_id")
     value = sample_value("value")
     aggs = [F.max_by(F.when(F.col("variable") == code, value), F.when(F.col("variable") == code, order)).alias(name)
             for name, code in WIDE_VARIABLES.items()]
-    return samples.repartition(*RUN_KEY).groupBy(*keys, "pressure_hpa").agg(*aggs)
+    return samples.repartition(*run_key).groupBy(*keys, "pressure_hpa").agg(*aggs)
 
 
 def assemble_levels(samples: DataFrame, keys=FORECAST_KEY) -> DataFrame:

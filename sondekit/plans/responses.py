@@ -87,11 +87,11 @@ def best_soundings(planned: DataFrame, requests: DataFrame, responses: DataFrame
     """Levels of every planned forecast, keyed like forecast soundings, with their ``source``.
 
     A sounding comes from its grid column if any level of that passes the check, else from responses, never
-    from both.  The terrain height is always the response's.
+    from both.  The terrain height is always the response's.  A forecast's levels are together in one task.
     """
     samples = (answered_samples(planned, requests, responses).withColumn("source", F.lit("response"))
                .unionByName(column_samples(planned, cells).withColumn("source", F.lit("column"))))
-    checked = quality_control(latest_samples_wide(samples, (*FORECAST_KEY, "source")))
+    checked = quality_control(latest_samples_wide(samples, (*FORECAST_KEY, "source"), run_key=("run_id",)))
     usable = F.col("pressure_hpa").isNotNull() & F.col("reject_reason").isNull() & (F.col("source") == "column")
     has_column = F.max(usable).over(Window.partitionBy(*FORECAST_KEY))
     chosen = (checked.withColumn("_column", has_column)

@@ -12,6 +12,7 @@ from sondekit.constants import STANDARD_LEVELS
 from sondekit.plans.overlays import model_overlay, time_overlay
 from sondekit.plans.responses import point_forecasts
 from tests import scalar_soundings
+from tests.shuffles import shuffled
 
 START = datetime(2024, 1, 5, 12)
 VARIABLES = ("TT", "DEPR", "WSPD", "WDIR")
@@ -130,3 +131,8 @@ def test_each_sounding_over_the_one_before_it(tables, made_up):
     assert found.keys() == expected.keys() and len(found) > 20
     for key in found:
         assert found[key] == pytest.approx(expected[key], rel=1e-9, abs=1e-9)
+
+
+def test_laying_soundings_over_each_other_moves_no_levels(tables):
+    levels = point_forecasts(*tables)
+    assert shuffled(time_overlay(levels)) == shuffled(levels)
