@@ -27,7 +27,7 @@ def values_with_neighbours(responses: DataFrame) -> DataFrame:
 
 
 def answered_samples(planned: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """One sample per answered request of each planned forecast, in the form of landed model samples.
+    """One sample per answered request of each planned forecast, like a landed model sample without its place.
 
     Of the successful responses to a request, the newest that was fresh at planning time counts, else
     the first one after it.  One response may serve several forecasts.  The responses next to it tell whether
@@ -38,19 +38,23 @@ def answered_samples(planned: DataFrame, requests: DataFrame, responses: DataFra
     newest = F.col("_after").isNull() | (F.col("_after") > at)
     first = (landed <= at) | F.col("_before").isNull() | (F.col("_before") < oldest_fresh())
     level = F.when(F.col("variable") != "GZ", F.col("pressure_hpa"))
-    # The site and model are looked up last: they need not travel with each request to its response.
     return (requests.where((F.col("variable") == "GZ") == (F.col("pressure_hpa") == 0))
             .join(planned.select("forecast_id", "planned_at"), "forecast_id")
             .join(values_with_neighbours(responses), "request_key").where((landed >= oldest_fresh()) & newest & first)
-            .join(planned.select("forecast_id", "planned_at", "site_id", "model"), ["forecast_id", "planned_at"])
-            .select(F.col("forecast_id").alias("run_id"), "site_id", "model", at.alias("init_time"), "valid_time", "variable",
+            .select(F.col("forecast_id").alias("run_id"), at.alias("init_time"), "valid_time", "variable",
                     level.alias("pressure_hpa"), "value", F.lit(0).cast("long").alias("sample_id"),
                     F.when(landed > at, oldest_fresh() - (landed - at)).otherwise(landed).alias("fetched_at")))
 
 
+def with_place(levels: DataFrame, planned: DataFrame) -> DataFrame:
+    """Adds the site and model of the planned forecast that each row belongs to."""
+    runs = planned.select(F.col("forecast_id").alias("run_id"), F.col("planned_at").alias("init_time"), "site_id", "model")
+    return levels.join(runs, ["run_id", "init_time"])
+
+
 def response_soundings(planned: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Quality-checked forecast soundings of every planned forecast, from its landed responses."""
-    profiles = forecast_profiles(answered_samples(planned, requests, responses))
+    profiles = forecast_profiles(with_place(answered_samples(planned, requests, responses), planned))
     return profiles.select(
         F.col("run_id").alias("forecast_id"), "site_id", "model", "valid_time", "forecast_hour", "pressure_hpa", "temp_c",
         "dewpoint_c", "wind_speed_ms", "wind_dir_deg", "surface_elev_m", "height_m")
@@ -62,7 +66,7 @@ def _nearest(values: Column, wanted: Column) -> Column:
 
 
 def column_samples(planned: DataFrame, cells: DataFrame, levels: tuple[int, ...] = STANDARD_LEVELS) -> DataFrame:
-    """One sample per variable and wanted level from the landed grid columns, in the form of landed model samples.
+    """One sample per variable and wanted level from the landed grid columns, like a landed model sample without its place.
 
     On each axis of a cube the value nearest the forecast's point, or the wanted level, is taken, ties going to
     the larger.  Only the cell where the three meet counts, whatever it holds: there may be none, or one without
@@ -70,7 +74,7 @@ def column_samples(planned: DataFrame, cells: DataFrame, levels: tuple[int, ...]
     """
     cube = Window.partitionBy("forecast_id", "valid_time", "variable")
     nearest = lambda axis, point: F.min(F.struct(F.abs(F.col(axis) - F.col(point)), -F.col(axis), F.col(axis).alias("at"))).over(cube)["at"]
-    point = planned.select("forecast_id", "site_id", "model", "planned_at", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    point = planned.select("forecast_id", "planned_at", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     met = (cells.where(F.col("variable").isin(*LEVEL_VARIABLES)).join(point, "forecast_id")
            .withColumn("_at_lat", nearest("lat", "_lat")).withColumn("_at_lon", nearest("lon", "_lon"))
            .withColumn("_axis", F.collect_set("pressure_hpa").over(cube))
@@ -78,7 +82,7 @@ def column_samples(planned: DataFrame, cells: DataFrame, levels: tuple[int, ...]
     served = F.filter(F.array(*map(F.lit, levels)),
                       lambda level: _nearest(F.col("_axis"), level.cast("double")) == F.col("pressure_hpa"))
     return met.select(
-        F.col("forecast_id").alias("run_id"), "site_id", "model", F.col("planned_at").alias("init_time"), "valid_time", "variable",
+        F.col("forecast_id").alias("run_id"), F.col("planned_at").alias("init_time"), "valid_time", "variable",
         F.explode(served).alias("pressure_hpa"), cube_value("value").alias("value"), F.lit(0).cast("long").alias("sample_id"),
         F.col("planned_at").alias("fetched_at"))
 
@@ -87,11 +91,13 @@ def best_soundings(planned: DataFrame, requests: DataFrame, responses: DataFrame
     """Levels of every planned forecast, keyed like forecast soundings, with their ``source``.
 
     A sounding comes from its grid column if any level of that passes the check, else from responses, never
-    from both.  The terrain height is always the response's.  A forecast's levels are together in one task.
+    from both.  The terrain height is always the response's.  A forecast's levels are together in one task; they
+    get their site and model there, so these don't travel with each sample.
     """
     samples = (answered_samples(planned, requests, responses).withColumn("source", F.lit("response"))
                .unionByName(column_samples(planned, cells).withColumn("source", F.lit("column"))))
-    checked = quality_control(latest_samples_wide(samples, (*FORECAST_KEY, "source"), run_key=("run_id",)))
+    wide = latest_samples_wide(samples, ("run_id", "init_time", "valid_time", "source"), run_key=("run_id",))
+    checked = quality_control(with_place(wide, planned))
     usable = F.col("pressure_hpa").isNotNull() & F.col("reject_reason").isNull() & (F.col("source") == "column")
     has_column = F.max(usable).over(Window.partitionBy(*FORECAST_KEY))
     chosen = (checked.withColumn("_column", has_column)

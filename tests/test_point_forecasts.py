@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from sondekit.constants import STANDARD_LEVELS
 from sondekit.plans.overlays import model_overlay, time_overlay
@@ -136,3 +137,9 @@ def test_each_sounding_over_the_one_before_it(tables, made_up):
 def test_laying_soundings_over_each_other_moves_no_levels(tables):
     levels = point_forecasts(*tables)
     assert shuffled(time_overlay(levels)) == shuffled(levels)
+
+
+def test_samples_move_without_their_site(tables):
+    planned, *others = tables
+    bytes_moved = lambda site: shuffled(point_forecasts(F.broadcast(planned.withColumn("site_id", F.lit(site))), *others), "dataSize")
+    assert bytes_moved("CYXX" * 250) == bytes_moved("CYXX")
